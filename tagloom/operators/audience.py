@@ -62,20 +62,24 @@ def tags_used(cond: Condition) -> set[str]:
     return set().union(*(tags_used(p) for p in cond.parts))
 
 
-def _or(frames: list[DataFrame]) -> DataFrame:
+def _or(frames: list[DataFrame], by: tuple[str, ...]) -> DataFrame:
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f)
-    return stacked.groupBy("bucket").agg(F.bitmap_or_agg("us").alias("us"))
+    return stacked.groupBy(*by).agg(F.bitmap_or_agg("us").alias("us"))
 
 
-def evaluate(index: DataFrame, cond: Condition) -> DataFrame:
-    """The audience as ``(bucket, us)`` over an index of ``(tag_code, tag_value, bucket, us)``."""
+def evaluate(index: DataFrame, cond: Condition, by: tuple[str, ...] = ("bucket",)) -> DataFrame:
+    """The audience as ``(*by, us)`` over an index of ``(tag_code, tag_value, *by, us)``.
+
+    ``by`` is the bitmap's address; it is ``("bucket",)`` for one day and can carry
+    more columns, such as ``("dt", "bucket")`` to evaluate every day at once.
+    """
     if isinstance(cond, Has):
         hit = index.where((F.col("tag_code") == F.lit(cond.tag_code)) & F.col("tag_value").isin(*cond.values))
-        return hit.groupBy("bucket").agg(F.bitmap_or_agg("us").alias("us"))
+        return hit.groupBy(*by).agg(F.bitmap_or_agg("us").alias("us"))
     if isinstance(cond, AnyOf):
-        return _or([evaluate(index, p) for p in cond.parts])
+        return _or([evaluate(index, p, by) for p in cond.parts], by)
     if isinstance(cond, Not):
         raise ValueError("NOT needs a positive condition beside it inside all_of(...)")
     positives = [p for p in cond.parts if not isinstance(p, Not)]
@@ -83,30 +87,31 @@ def evaluate(index: DataFrame, cond: Condition) -> DataFrame:
     if not positives:
         raise ValueError("all_of(...) needs at least one positive condition")
     if len(positives) == 1:
-        result = evaluate(index, positives[0])
+        result = evaluate(index, positives[0], by)
     else:
         # bitmap_and_agg treats a missing input as all ones, so keep only buckets
         # that every positive condition has.
         stacked = None
         for k, part in enumerate(positives):
-            frame = evaluate(index, part).withColumn("_part", F.lit(k))
+            frame = evaluate(index, part, by).withColumn("_part", F.lit(k))
             stacked = frame if stacked is None else stacked.unionByName(frame)
         result = (
-            stacked.groupBy("bucket")
+            stacked.groupBy(*by)
             .agg(F.count("*").alias("_parts"), F.bitmap_and_agg("us").alias("us"))
             .where(F.col("_parts") == len(positives))
             .where(F.bitmap_count("us") > 0)
-            .select("bucket", "us")
+            .select(*by, "us")
         )
     if negatives:
-        result = and_not(result, _or([evaluate(index, n) for n in negatives]))
+        result = and_not(result, _or([evaluate(index, n, by) for n in negatives], by), by)
     return result
 
 
-def audience_size(index: DataFrame, cond: Condition) -> DataFrame:
-    """One row with the exact number of users in the audience."""
-    return evaluate(index, cond).agg(
-        F.coalesce(F.sum(F.bitmap_count("us")), F.lit(0)).cast("bigint").alias("users"))
+def audience_size(index: DataFrame, cond: Condition, by: tuple[str, ...] = ()) -> DataFrame:
+    """The exact number of users in the audience (one row, or one per ``by`` group)."""
+    bitmaps = evaluate(index, cond, (*by, "bucket"))
+    grouped = bitmaps.groupBy(*by) if by else bitmaps.groupBy()
+    return grouped.agg(F.coalesce(F.sum(F.bitmap_count("us")), F.lit(0)).cast("bigint").alias("users"))
 
 
 def audience_members(index: DataFrame, cond: Condition) -> DataFrame:

@@ -10,25 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagloom.functions.values import BUCKET_SIZE, bit_of, bucket_of, member_of, member_or_fail
 
 # Bytes in one bitmap: 32768 bits.
 BITMAP_BYTES = BUCKET_SIZE // 8
 
-# Decoding: the set bits of every non-zero byte, as positions 0..32767 in the bucket.
-_DECODE = f"""
-flatten(transform(
-  filter(sequence(0, {BITMAP_BYTES - 1}), i -> substr(_hex, 2 * i + 1, 2) != '00'),
-  i -> filter(transform(sequence(0, 7), k -> i * 8 + k),
-              p -> getbit(cast(conv(substr(_hex, 2 * i + 1, 2), 16, 10) AS INT), p % 8) = 1)))
-"""
+# Value of byte ``i`` (0-based) of bitmap ``us`` as an int.
+_BYTE = "cast(conv(hex(substr({b}, {i} + 1, 1)), 16, 10) AS INT)"
 
 # A AND NOT B, byte by byte, rebuilt as a bitmap of the same layout.
 _AND_NOT = f"""
 unhex(concat_ws('', transform(sequence(0, {BITMAP_BYTES - 1}), i ->
-  lpad(hex(cast(conv(substr(_ha, 2 * i + 1, 2), 16, 10) AS INT)
-           & (255 - cast(conv(substr(_hb, 2 * i + 1, 2), 16, 10) AS INT))), 2, '0'))))
+  lpad(hex({_BYTE.format(b="us", i="i")} & (255 - {_BYTE.format(b="_bus", i="i")})), 2, '0'))))
 """
 
 
@@ -58,13 +53,37 @@ def bitmap_cardinality(index: DataFrame, keys: tuple[str, ...] = ("tag_code", "t
     return index.groupBy(*keys).agg(F.sum(F.bitmap_count("us")).cast("bigint").alias("users"))
 
 
+def _decode_batches(keys: tuple[str, ...]):
+    """A mapInPandas function turning (keys, bucket, us) rows into (keys, member) rows."""
+    import numpy as np
+    import pandas as pd
+
+    def decode(batches):
+        for pdf in batches:
+            counts, members = [], []
+            for bucket, us in zip(pdf["bucket"].to_numpy(), pdf["us"]):
+                bits = np.unpackbits(np.frombuffer(us, dtype=np.uint8), bitorder="little")
+                found = np.flatnonzero(bits).astype(np.int64) + np.int64(bucket) * BUCKET_SIZE
+                members.append(found)
+                counts.append(len(found))
+            if not members:
+                continue
+            repeat = np.repeat(np.arange(len(pdf)), counts)
+            frame = {k: pdf[k].to_numpy()[repeat] for k in keys}
+            frame["member"] = np.concatenate(members)
+            yield pd.DataFrame(frame)
+
+    return decode
+
+
 def bitmap_members(index: DataFrame, keys: tuple[str, ...] = ("tag_code", "tag_value")) -> DataFrame:
-    """Decode every bitmap into one row per (keys..., member)."""
-    with_hex = index.select(*keys, "bucket", F.hex("us").alias("_hex"))
-    return with_hex.select(
-        *keys,
-        (F.col("bucket") * F.lit(BUCKET_SIZE) + F.explode(F.expr(_DECODE))).alias("member"),
-    )
+    """Decode every bitmap into one row per (keys..., member).
+
+    Each task unpacks its own index rows with numpy (Arrow batches in, Arrow
+    batches out); the work is spread by the index's partitioning.
+    """
+    schema = T.StructType([index.schema[k] for k in keys] + [T.StructField("member", T.LongType())])
+    return index.select(*keys, "bucket", "us").mapInPandas(_decode_batches(keys), schema)
 
 
 def member_lookup(index: DataFrame, members: DataFrame,
@@ -87,12 +106,11 @@ def member_lookup(index: DataFrame, members: DataFrame,
     )
 
 
-def and_not(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Per bucket, the members of ``a`` that are not in ``b`` (both are ``bucket, us``)."""
-    joined = a.join(b.select("bucket", F.col("us").alias("_bus")), "bucket", "left")
+def and_not(a: DataFrame, b: DataFrame, by: tuple[str, ...] = ("bucket",)) -> DataFrame:
+    """Per bucket, the members of ``a`` that are not in ``b`` (both are ``(*by, us)``)."""
+    joined = a.join(b.select(*by, F.col("us").alias("_bus")), list(by), "left")
     diff = F.expr(_AND_NOT)
     return (
-        joined.select("bucket", "us", "_bus", F.hex("us").alias("_ha"), F.hex("_bus").alias("_hb"))
-        .select("bucket", F.when(F.col("_bus").isNull(), F.col("us")).otherwise(diff).alias("us"))
+        joined.select(*by, F.when(F.col("_bus").isNull(), F.col("us")).otherwise(diff).alias("us"))
         .where(F.bitmap_count("us") > 0)
     )

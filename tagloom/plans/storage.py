@@ -51,6 +51,12 @@ class TagStore:
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _has_files(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(table, self.database)
 
@@ -63,7 +69,8 @@ class TagStore:
                 args={"c": comment, "loc": self.location(table)},
             )
             # The folder may already hold days written by an earlier session.
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            if self._has_files(self.location(table)):
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return table
 
     def tag_table(self, tag: TagDef) -> str:

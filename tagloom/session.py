@@ -11,17 +11,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables, stream progress and lineage cuts live here so that
-    any executor can read them after another one is lost.
+    any executor can read them after another one is lost.  When the session
+    names none, a folder inside the session's table warehouse (also shared by
+    every executor) is used and registered as the checkpoint folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not found:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            found = f"{warehouse.rstrip('/')}/_tagloom_work"
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir() or found
     return found.rstrip("/")
 
 
