@@ -12,7 +12,7 @@ from tagloom.operators import profile as P
 from tagloom.operators.catalog import check_catalog, enabled_defs
 from tagloom.plans import jobs
 from tagloom.plans.context import new_store, open_catalog, profile_codes, stored_tags
-from tagloom.plans.profile_reports import value_counts
+from tagloom.plans.profile_reports import ALL_DAYS_CELLS_CTE, DAY_CELLS_CTE, value_counts
 from tagloom.session import fresh_dir
 
 # HyperLogLog sketch size (log2 of registers): about 1.6% relative standard error.
@@ -155,3 +155,80 @@ def approx_audience_size(spark: SparkSession, base: str, dt: str,
 def tag_value_counts_exact(spark: SparkSession, base: str, dt: str) -> DataFrame:
     """Exact distinct members per tag value (the reference for the estimates)."""
     return value_counts(profile_cells(spark, base, dt), ("tag_code", "tag_value"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the jobs above return as plain set algebra over the day's profile cells;
+# the tests compare each job with it.
+
+MEMBER_CELLS_CTE = DAY_CELLS_CTE + """, m AS (
+  SELECT uid, CAST(uid AS BIGINT) AS member, tag_code, tag_value FROM cells
+  WHERE tag_value IS NOT NULL)"""
+
+BITMAP_INDEX_SQL = "WITH " + MEMBER_CELLS_CTE + """
+SELECT tag_code, tag_value, member // 32768 AS bucket, count(DISTINCT member) AS users,
+       min(member) AS min_member, max(member) AS max_member, '{dt}' AS dt
+FROM m GROUP BY tag_code, tag_value, member // 32768"""
+
+BITMAP_CARDINALITY_SQL = "WITH " + MEMBER_CELLS_CTE + """
+SELECT tag_code, tag_value, count(DISTINCT member) AS users FROM m GROUP BY tag_code, tag_value"""
+
+BITMAP_MEMBERS_SQL = "WITH " + MEMBER_CELLS_CTE + """
+SELECT DISTINCT tag_code, tag_value, member FROM m"""
+
+MEMBER_TAGS_SQL = "WITH " + MEMBER_CELLS_CTE + """
+SELECT DISTINCT member, tag_code, tag_value FROM m WHERE member IN ({members})"""
+
+UID_TO_INTEGER_SQL = """
+SELECT uid, member, member IS NOT NULL AS valid FROM (
+  SELECT DISTINCT uid,
+         CASE WHEN regexp_full_match(uid, '[0-9]+') THEN TRY_CAST(uid AS BIGINT) END AS member
+  FROM tag_rows)"""
+
+BUILD_INDEXES_SQL = "WITH " + MEMBER_CELLS_CTE + """, typed AS (
+  SELECT m.member, m.tag_code,
+         CASE g.tag_value_type WHEN '1' THEN 'long' WHEN '2' THEN 'decimal' WHEN '3' THEN 'string'
+              WHEN '4' THEN 'date' END AS index_type,
+         CASE g.tag_value_type WHEN '1' THEN CAST(CAST(m.tag_value AS BIGINT) AS VARCHAR)
+              WHEN '2' THEN CAST(CAST(m.tag_value AS DECIMAL(6, 2)) AS VARCHAR)
+              WHEN '4' THEN CAST(CAST(m.tag_value AS DATE) AS VARCHAR)
+              ELSE m.tag_value END AS tag_value
+  FROM m JOIN enabled e ON e.code = m.tag_code JOIN tag_info g ON g.id = e.tag_id)
+SELECT index_type, tag_code, tag_value, member // 32768 AS bucket, count(DISTINCT member) AS users
+FROM typed GROUP BY ALL"""
+
+# The example audiences over the day's cells, written as set algebra.
+AUDIENCE_SELECT_SQL = "WITH " + MEMBER_CELLS_CTE + """
+SELECT member FROM m WHERE tag_code = 'tg_base_gender' AND tag_value = 'female'
+INTERSECT
+SELECT member FROM m WHERE tag_code = 'tg_trade_consume_level' AND tag_value IN ('mid', 'high')
+EXCEPT
+SELECT member FROM m WHERE tag_code = 'tg_base_user_level' AND tag_value = 'bronze'"""
+
+AUDIENCE_COUNT_SQL = "WITH " + MEMBER_CELLS_CTE + """,
+male AS (SELECT member FROM m WHERE tag_code = 'tg_base_gender' AND tag_value = 'male'),
+one AS (SELECT member FROM m WHERE tag_code = 'tg_trade_order_count' AND tag_value = '1'),
+card AS (SELECT member FROM m WHERE tag_code = 'tg_trade_pay_way' AND tag_value = 'card'),
+high AS (SELECT member FROM m WHERE tag_code = 'tg_trade_consume_level' AND tag_value = 'high'),
+apple AS (SELECT member FROM m WHERE tag_code = 'tg_behavior_os' AND tag_value = 'Apple user'),
+bronze AS (SELECT member FROM m WHERE tag_code = 'tg_base_user_level' AND tag_value = 'bronze')
+SELECT 'a' AS audience, (SELECT count(*) FROM (SELECT * FROM male INTERSECT SELECT * FROM one)) AS users
+UNION ALL SELECT 'b', (SELECT count(*) FROM (SELECT * FROM male UNION SELECT * FROM one))
+UNION ALL SELECT 'c', (SELECT count(*) FROM (SELECT * FROM card INTERSECT SELECT * FROM high
+                                             INTERSECT SELECT * FROM apple))
+UNION ALL SELECT 'd', (SELECT count(*) FROM (SELECT * FROM male EXCEPT SELECT * FROM bronze))"""
+
+AUDIENCE_OVERLAP_SQL = "WITH " + MEMBER_CELLS_CTE + """
+SELECT a.tag_value AS value_a, b.tag_value AS value_b, count(DISTINCT a.member) AS users
+FROM m a JOIN m b ON a.member = b.member
+WHERE a.tag_code = '{tag_a}' AND b.tag_code = '{tag_b}'
+GROUP BY 1, 2"""
+
+AUDIENCE_SIZE_HISTORY_SQL = "WITH " + ALL_DAYS_CELLS_CTE + """, m AS (
+  SELECT dt, CAST(uid AS BIGINT) AS member, tag_code, tag_value FROM cells WHERE tag_value IS NOT NULL),
+aud AS (
+  SELECT dt, member FROM m WHERE tag_code = 'tg_base_gender' AND tag_value = 'male'
+  EXCEPT
+  SELECT dt, member FROM m WHERE tag_code = 'tg_base_user_level' AND tag_value = 'bronze')
+SELECT d.dt, (SELECT count(*) FROM aud WHERE aud.dt = d.dt) AS users
+FROM (SELECT DISTINCT dt FROM tag_rows) d"""

@@ -143,3 +143,102 @@ def export_profile_files(spark: SparkSession, base: str, dt: str, path: str | No
     target = path or fresh_dir(spark, "profile-export")
     jobs.export_profile_files(jobs.build_profile(stored_tags(spark, base), codes, dt), target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the jobs above return; the tests compare each job with it.  ``{dt}``
+# and similar fields are filled with the job's parameters.
+
+ENABLED_CODES_CTE = """enabled AS (
+  SELECT id AS tag_id, lower(tag_code) AS code FROM tag_info
+  WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1'))"""
+
+DAY_CELLS_CTE = ENABLED_CODES_CTE + """, cells AS (
+  SELECT uid, tag_code, max(tag_value) AS tag_value FROM tag_rows
+  WHERE dt = '{dt}' AND tag_code IN (SELECT code FROM enabled) GROUP BY uid, tag_code)"""
+
+ALL_DAYS_CELLS_CTE = ENABLED_CODES_CTE + """, cells AS (
+  SELECT dt, uid, tag_code, max(tag_value) AS tag_value FROM tag_rows
+  WHERE tag_code IN (SELECT code FROM enabled) GROUP BY dt, uid, tag_code)"""
+
+TAG_UNION_SQL = "WITH " + ENABLED_CODES_CTE + """
+SELECT DISTINCT uid, tag_value, tag_code FROM tag_rows
+WHERE dt = '{dt}' AND tag_code IN (SELECT code FROM enabled)"""
+
+TAG_CONFLICT_MAX_SQL = "WITH " + DAY_CELLS_CTE + " SELECT uid, tag_code, tag_value FROM cells"
+
+# The wide profile of the example catalog: its fifteen enabled tags in tag id order.
+PROFILE_SQL = "WITH " + ENABLED_CODES_CTE + """
+SELECT uid,
+       max(CASE WHEN tag_code = 'tg_base_gender' THEN tag_value END) AS tg_base_gender,
+       max(CASE WHEN tag_code = 'tg_base_age_group' THEN tag_value END) AS tg_base_age_group,
+       max(CASE WHEN tag_code = 'tg_base_user_level' THEN tag_value END) AS tg_base_user_level,
+       max(CASE WHEN tag_code = 'tg_trade_order_count' THEN tag_value END) AS tg_trade_order_count,
+       max(CASE WHEN tag_code = 'tg_trade_avg_amount' THEN tag_value END) AS tg_trade_avg_amount,
+       max(CASE WHEN tag_code = 'tg_trade_last_order_date' THEN tag_value END) AS tg_trade_last_order_date,
+       max(CASE WHEN tag_code = 'tg_trade_pay_way' THEN tag_value END) AS tg_trade_pay_way,
+       max(CASE WHEN tag_code = 'tg_behavior_active_days' THEN tag_value END) AS tg_behavior_active_days,
+       max(CASE WHEN tag_code = 'tg_behavior_top_category' THEN tag_value END) AS tg_behavior_top_category,
+       max(CASE WHEN tag_code = 'tg_behavior_os' THEN tag_value END) AS tg_behavior_os,
+       max(CASE WHEN tag_code = 'tg_trade_province' THEN tag_value END) AS tg_trade_province,
+       max(CASE WHEN tag_code = 'tg_trade_consume_level' THEN tag_value END) AS tg_trade_consume_level,
+       max(CASE WHEN tag_code = 'tg_behavior_cart_adds' THEN tag_value END) AS tg_behavior_cart_adds,
+       max(CASE WHEN tag_code = 'tg_base_signup_date' THEN tag_value END) AS tg_base_signup_date,
+       max(CASE WHEN tag_code = 'tg_behavior_favor_count' THEN tag_value END) AS tg_behavior_favor_count
+FROM tag_rows WHERE dt = '{dt}' AND tag_code IN (SELECT code FROM enabled)
+GROUP BY uid"""
+
+PROFILE_UNPIVOT_SQL = "WITH " + DAY_CELLS_CTE + """
+SELECT uid, tag_code, tag_value FROM cells WHERE tag_value IS NOT NULL"""
+
+PROFILE_DAY_DIFF_SQL = "WITH " + ENABLED_CODES_CTE + """, a AS (
+  SELECT uid, tag_code, max(tag_value) AS v FROM tag_rows
+  WHERE dt = '{old_dt}' AND tag_code IN (SELECT code FROM enabled) GROUP BY uid, tag_code),
+b AS (
+  SELECT uid, tag_code, max(tag_value) AS v FROM tag_rows
+  WHERE dt = '{new_dt}' AND tag_code IN (SELECT code FROM enabled) GROUP BY uid, tag_code)
+SELECT coalesce(a.uid, b.uid) AS uid, coalesce(a.tag_code, b.tag_code) AS tag_code,
+       a.v AS old_value, b.v AS new_value
+FROM a FULL JOIN b ON a.uid = b.uid AND a.tag_code = b.tag_code
+WHERE a.v IS DISTINCT FROM b.v"""
+
+TAG_COVERAGE_SQL = "WITH " + ALL_DAYS_CELLS_CTE + """, users AS (
+  SELECT dt, count(DISTINCT uid) AS profile_users FROM cells GROUP BY dt)
+SELECT u.dt, e.code AS tag_code,
+       (SELECT count(*) FROM cells c WHERE c.dt = u.dt AND c.tag_code = e.code
+          AND c.tag_value IS NOT NULL) AS users_with_value,
+       u.profile_users,
+       (SELECT count(*) FROM cells c WHERE c.dt = u.dt AND c.tag_code = e.code
+          AND c.tag_value IS NOT NULL) / u.profile_users AS share
+FROM users u, enabled e"""
+
+PROFILE_HISTORY_SQL = "WITH " + ALL_DAYS_CELLS_CTE + """, days AS (
+  SELECT DISTINCT dt, uid FROM cells),
+vals AS (
+  SELECT d.uid, d.dt, c.tag_value AS value FROM days d
+  LEFT JOIN cells c ON c.dt = d.dt AND c.uid = d.uid AND c.tag_code = '{tag_code}')
+SELECT uid, dt, value,
+       CASE WHEN row_number() OVER w = 1 THEN NULL
+            ELSE value IS DISTINCT FROM lag(value) OVER w END AS changed
+FROM vals WINDOW w AS (PARTITION BY uid ORDER BY dt)"""
+
+TAG_VALUE_COUNTS_SQL = "WITH " + DAY_CELLS_CTE + """
+SELECT tag_code, tag_value, count(DISTINCT CAST(uid AS BIGINT)) AS users
+FROM cells WHERE tag_value IS NOT NULL GROUP BY tag_code, tag_value"""
+
+TAG_VALUE_TREND_SQL = "WITH " + ALL_DAYS_CELLS_CTE + """, counts AS (
+  SELECT dt, tag_code, tag_value, count(DISTINCT CAST(uid AS BIGINT)) AS users
+  FROM cells WHERE tag_value IS NOT NULL GROUP BY ALL),
+days AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt FROM (SELECT DISTINCT dt FROM tag_rows))
+SELECT c.dt, c.tag_code, c.tag_value, c.users,
+       CASE WHEN d.prev_dt IS NULL THEN NULL ELSE coalesce(p.users, 0) END AS users_prev
+FROM counts c JOIN days d ON c.dt = d.dt
+LEFT JOIN counts p ON p.dt = d.prev_dt AND p.tag_code = c.tag_code AND p.tag_value = c.tag_value"""
+
+TAG_VALUE_BANDS_SQL = "WITH " + DAY_CELLS_CTE + """, v AS (
+  SELECT CAST(uid AS BIGINT) AS member, CAST(tag_value AS DECIMAL(38, 10)) AS x FROM cells
+  WHERE tag_code = '{tag_code}' AND tag_value IS NOT NULL)
+SELECT CASE WHEN x < 0 THEN 'negative' WHEN x < 100 THEN '0-100' WHEN x < 500 THEN '100-500'
+            WHEN x < 1000 THEN '500-1000' WHEN x < 5000 THEN '1000-5000' ELSE '5000+' END AS band,
+       count(DISTINCT member) AS users
+FROM v GROUP BY 1"""

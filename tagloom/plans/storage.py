@@ -58,7 +58,7 @@ class TagStore:
         return bool(fs.exists(hpath))
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def _create_partitioned(self, table: str, columns: str, comment: str) -> str:
         name = self.qualified(table)

@@ -134,3 +134,79 @@ def tag_long_form(spark: SparkSession, base: str, tag_id: int, dt: str) -> DataF
     code = tag.tag_code.lower()
     day = stored_tags(spark, base).where((F.col("tag_code") == code) & (F.col("dt") == dt))
     return TG.tag_long_form(day, code)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the
+# example catalog's tasks, stating what the jobs above return; the tests compare
+# each job with it.
+
+def _ruled(task_id: int, raw_type: str) -> str:
+    return f"""rules AS (
+  SELECT TRY_CAST(r.query_value AS {raw_type}) AS k, arg_min(g.tag_name, r.id) AS label
+  FROM task_tag_rule r JOIN tag_info g ON g.id = r.sub_tag_id
+  WHERE r.task_id = {task_id} AND TRY_CAST(r.query_value AS {raw_type}) IS NOT NULL GROUP BY 1)"""
+
+
+ORDER_COUNT_SQL = """
+SELECT user_id AS uid, count(DISTINCT id) AS query_value FROM order_info
+WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+ORDER_COUNT_TAG_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid, count(DISTINCT id) AS tag_value FROM order_info
+WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+LAST_ORDER_DATE_TAG_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid, strftime(max(create_time), '%Y-%m-%d') AS tag_value
+FROM order_info WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+# Mean amount in cents rounded half up, computed exactly from integer cents.
+AVG_ORDER_AMOUNT_TAG_SQL = """
+WITH s AS (
+  SELECT user_id, sum(CAST(total_amount * 100 AS HUGEINT)) AS cents, count(total_amount) AS n
+  FROM order_info WHERE user_id IS NOT NULL AND order_status <> '1003' GROUP BY user_id)
+SELECT CAST(user_id AS VARCHAR) AS uid,
+       CAST(CASE WHEN n = 0 THEN NULL
+                 ELSE sign(cents) * ((2 * abs(cents) + n) // (2 * n)) / 100 END AS DECIMAL(6, 2)) AS tag_value
+FROM s"""
+
+PROVINCE_ZONE_SQL = "WITH " + _ruled(511, "BIGINT") + """, src AS (
+  SELECT user_id AS uid, max(province_id) AS q FROM order_info WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT CAST(uid AS VARCHAR) AS uid, rules.label AS tag_value FROM src LEFT JOIN rules ON src.q = rules.k"""
+
+GENDER_TAG_SQL = "WITH " + _ruled(501, "VARCHAR") + """, src AS (
+  SELECT id AS uid, CASE WHEN gender <> '' THEN gender ELSE 'U' END AS q
+  FROM dim_user_zip WHERE dt = '9999-12-31')
+SELECT CAST(uid AS VARCHAR) AS uid, rules.label AS tag_value FROM src LEFT JOIN rules ON src.q = rules.k"""
+
+COMPUTE_GENDER_TAG_SQL = "SELECT uid, tag_value, '{dt}' AS dt FROM (" + GENDER_TAG_SQL + ")"
+
+BACKFILL_GENDER_TAG_SQL = """
+SELECT g.uid, g.tag_value, CAST(d.dt AS VARCHAR) AS dt
+FROM (""" + GENDER_TAG_SQL + """) g,
+     (SELECT strftime(x, '%Y-%m-%d') AS dt
+      FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) t(x)) d"""
+
+AGE_GROUP_TAG_SQL = "WITH " + _ruled(502, "VARCHAR") + """, src AS (
+  SELECT id AS uid, substr(birthday, 3, 1) || '0' AS q FROM dim_user_zip
+  WHERE dt = '9999-12-31' AND regexp_matches(birthday, '^[0-9]{{4}}-'))
+SELECT CAST(uid AS VARCHAR) AS uid, rules.label AS tag_value FROM src LEFT JOIN rules ON src.q = rules.k"""
+
+ACTIVE_DAYS_TAG_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid, count(DISTINCT CAST(ts AS DATE)) AS tag_value
+FROM action_log WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+TOP_CATEGORY_TAG_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid, category AS tag_value FROM (
+  SELECT user_id, category, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, category) AS rn
+  FROM action_log WHERE user_id IS NOT NULL AND page_id = 'good_detail' AND category IS NOT NULL
+  GROUP BY user_id, category) WHERE rn = 1"""
+
+CONSUME_LEVEL_TAG_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid,
+       CASE WHEN sum(total_amount) >= 5000 THEN 'high' WHEN sum(total_amount) >= 1000 THEN 'mid'
+            ELSE 'low' END AS tag_value
+FROM order_info WHERE user_id IS NOT NULL AND order_status IN ('1002', '1004') GROUP BY user_id"""
+
+TAG_LONG_FORM_SQL = """
+SELECT uid, tag_code, tag_value FROM tag_rows
+WHERE tag_code = (SELECT lower(tag_code) FROM tag_info WHERE id = {tag_id}) AND dt = '{dt}'"""

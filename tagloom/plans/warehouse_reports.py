@@ -105,3 +105,144 @@ def late_rows_report(spark: SparkSession, base: str) -> DataFrame:
 
 def identity_stitch(spark: SparkSession, base: str) -> DataFrame:
     return ACT.identity_components(read_table(spark, base, "action_log"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the jobs above return; the tests compare each job with it.
+
+CURRENT_ROWS_FILTER_SQL = """
+SELECT id, gender, user_level, birthday, dt FROM dim_user_zip WHERE dt = '9999-12-31'"""
+
+DEFAULT_IF_BLANK_SQL = """
+SELECT id, coalesce(nullif(gender, ''), 'U') AS gender_value FROM dim_user_zip WHERE dt = '9999-12-31'"""
+
+DIM_USER_CURRENT_SQL = """
+SELECT id, login_name,
+       CASE WHEN g IN ('M', 'F', 'U') THEN g END AS gender,
+       nullif(trim(user_level), '') AS user_level, birthday, create_time
+FROM (
+  SELECT *, coalesce(nullif(upper(trim(gender)), ''), 'U') AS g
+  FROM (SELECT DISTINCT * FROM dim_user_zip WHERE dt = '9999-12-31')
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY start_date DESC NULLS LAST,
+                                                      operate_time DESC NULLS LAST) = 1)"""
+
+DIM_USER_AS_OF_SQL = """
+SELECT id, gender, user_level, start_date, end_date FROM (
+  SELECT DISTINCT id, gender, user_level, start_date, end_date FROM dim_user_zip
+  WHERE start_date <= '{day}' AND end_date >= '{day}')
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY start_date DESC, end_date DESC) = 1"""
+
+DIM_USER_CHANGES_SQL = """
+WITH v AS (
+  SELECT id, start_date, gender, user_level,
+         lag(gender) OVER w AS old_gender, lag(user_level) OVER w AS old_level,
+         row_number() OVER w AS rn
+  FROM (SELECT DISTINCT * FROM dim_user_zip) WINDOW w AS (PARTITION BY id ORDER BY start_date, end_date))
+SELECT id, start_date AS change_date, 'gender' AS column_name, old_gender AS old_value, gender AS new_value
+FROM v WHERE rn > 1 AND gender IS DISTINCT FROM old_gender
+UNION ALL
+SELECT id, start_date, 'user_level', old_level, user_level
+FROM v WHERE rn > 1 AND user_level IS DISTINCT FROM old_level"""
+
+SIGNUP_TO_FIRST_ORDER_SQL = """
+WITH s AS (SELECT id, min(create_time) AS signup_time FROM dim_user_zip WHERE dt = '9999-12-31' GROUP BY id),
+f AS (SELECT user_id AS id, min(create_time) AS first_order_time FROM order_info
+      WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT s.id, signup_time, first_order_time,
+       CAST(date_diff('day', CAST(signup_time AS DATE), CAST(first_order_time AS DATE)) AS INTEGER) AS days
+FROM s JOIN f ON s.id = f.id"""
+
+ORDER_LATEST_STATE_SQL = """
+SELECT id, user_id, order_status, total_amount, create_time, operate_time, dt FROM order_info
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY coalesce(operate_time, create_time) DESC, dt DESC) = 1"""
+
+REPURCHASE_INTERVAL_SQL = """
+SELECT user_id, count(DISTINCT id) AS orders,
+       (epoch(max(create_time)) - epoch(min(create_time))) / 86400.0 / (count(DISTINCT id) - 1) AS avg_gap_days
+FROM order_info WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT id) >= 2"""
+
+RFM_SCORES_SQL = """
+WITH latest AS (""" + ORDER_LATEST_STATE_SQL + """),
+u AS (
+  SELECT user_id,
+         CAST(date_diff('day', CAST(max(create_time) AS DATE), DATE '{as_of}') AS INTEGER) AS recency_days,
+         count(DISTINCT id) AS frequency,
+         CAST(coalesce(sum(total_amount), 0) AS DECIMAL(26, 2)) AS monetary
+  FROM latest WHERE user_id IS NOT NULL AND order_status IN ('1002', '1004') GROUP BY user_id),
+s AS (
+  SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, user_id) AS INTEGER) AS r_score,
+         CAST(ntile(5) OVER (ORDER BY frequency, user_id) AS INTEGER) AS f_score,
+         CAST(ntile(5) OVER (ORDER BY monetary, user_id) AS INTEGER) AS m_score
+  FROM u)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm FROM s"""
+
+ACTION_LOG_DEDUP_SQL = """
+SELECT mid, user_id, page_id, action_id, ts, dt FROM (SELECT DISTINCT * FROM action_log)"""
+
+USER_ACTIVITY_DAILY_SQL = """
+SELECT user_id, CAST(ts AS DATE) AS event_day, count(*) AS page_views, count(action_id) AS actions,
+       count(DISTINCT mid) AS devices, CAST(coalesce(sum(during_time), 0) AS BIGINT) AS during_ms
+FROM (SELECT DISTINCT * FROM action_log) WHERE user_id IS NOT NULL GROUP BY 1, 2"""
+
+USER_SESSIONS_SQL = """
+WITH r AS (SELECT user_id, ts, page_id FROM (SELECT DISTINCT * FROM action_log) WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS s
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY ts, s DESC ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(DISTINCT page_id) AS pages
+FROM n GROUP BY user_id, k"""
+
+PAGE_FUNNEL_SQL = """
+WITH r AS (SELECT user_id, CAST(ts AS DATE) AS event_day, page_id, ts
+           FROM (SELECT DISTINCT * FROM action_log) WHERE user_id IS NOT NULL),
+t1 AS (SELECT user_id, event_day, min(ts) AS t FROM r WHERE page_id = 'home' GROUP BY 1, 2),
+t2 AS (SELECT r.user_id, r.event_day, min(r.ts) AS t FROM r JOIN t1 USING (user_id, event_day)
+       WHERE r.page_id = 'good_detail' AND r.ts >= t1.t GROUP BY 1, 2),
+t3 AS (SELECT r.user_id, r.event_day, min(r.ts) AS t FROM r JOIN t2 USING (user_id, event_day)
+       WHERE r.page_id = 'cart' AND r.ts >= t2.t GROUP BY 1, 2),
+t4 AS (SELECT r.user_id, r.event_day, min(r.ts) AS t FROM r JOIN t3 USING (user_id, event_day)
+       WHERE r.page_id = 'trade' AND r.ts >= t3.t GROUP BY 1, 2),
+t5 AS (SELECT r.user_id, r.event_day, min(r.ts) AS t FROM r JOIN t4 USING (user_id, event_day)
+       WHERE r.page_id = 'payment' AND r.ts >= t4.t GROUP BY 1, 2),
+steps AS (SELECT * FROM (VALUES (1, 'home'), (2, 'good_detail'), (3, 'cart'), (4, 'trade'), (5, 'payment'))
+          v(step, page_id)),
+reached AS (
+  SELECT event_day, 1 AS step FROM t1 UNION ALL SELECT event_day, 2 FROM t2
+  UNION ALL SELECT event_day, 3 FROM t3 UNION ALL SELECT event_day, 4 FROM t4
+  UNION ALL SELECT event_day, 5 FROM t5)
+SELECT d.event_day, CAST(s.step AS INTEGER) AS step, s.page_id,
+       (SELECT count(*) FROM reached x WHERE x.event_day = d.event_day AND x.step = s.step) AS users
+FROM (SELECT DISTINCT event_day FROM r) d, steps s"""
+
+# Java's Unicode white space (the (?U)\\s class): ASCII controls 9-13, space, U+0085 and Unicode spaces.
+TOP_SEARCH_KEYWORDS_SQL = """
+WITH w AS (
+  SELECT CAST(ts AS DATE) AS event_day, mid,
+         lower(trim(regexp_replace(item, '[\\t\\n\\x0B\\f\\r \\x{{85}}\\p{{Z}}]+', ' ', 'g'))) AS keyword
+  FROM (SELECT DISTINCT * FROM action_log)
+  WHERE page_id = 'search' AND item_type = 'keyword' AND item IS NOT NULL),
+c AS (SELECT event_day, keyword, count(*) AS searches, count(DISTINCT mid) AS devices
+      FROM w WHERE keyword <> '' GROUP BY 1, 2)
+SELECT event_day, CAST(rank AS INTEGER) AS rank, keyword, searches, devices FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_day ORDER BY searches DESC, keyword) AS rank FROM c)
+WHERE rank <= {k}"""
+
+CART_ABANDON_SQL = """
+WITH r AS (SELECT * FROM (SELECT DISTINCT * FROM action_log) WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, ts FROM r WHERE action_id = 'cart_add'),
+s AS (SELECT user_id, ts FROM r WHERE action_id = 'order_submit')
+SELECT user_id, count(*) AS cart_adds,
+       sum(CASE WHEN EXISTS (SELECT 1 FROM s WHERE s.user_id = c.user_id AND s.ts > c.ts
+                               AND s.ts <= c.ts + INTERVAL 24 HOUR) THEN 0 ELSE 1 END) AS abandoned
+FROM c GROUP BY user_id"""
+
+LATE_ROWS_SQL = """
+WITH x AS (
+  SELECT 'action_log' AS table_name, CAST(ts AS DATE) AS event_day, dt FROM action_log
+  UNION ALL
+  SELECT 'order_info', CAST(create_time AS DATE), dt FROM order_info
+  WHERE operate_time IS NULL OR CAST(operate_time AS DATE) = CAST(create_time AS DATE))
+SELECT table_name, event_day, CAST(date_diff('day', event_day, CAST(dt AS DATE)) AS INTEGER) AS delay_days,
+       count(*) AS rows
+FROM x WHERE date_diff('day', event_day, CAST(dt AS DATE)) > 0 GROUP BY 1, 2, 3"""
