@@ -1,7 +1,8 @@
 """Tab-separated text tables with an explicit schema.
 
 NULL is written as an empty unquoted field and the empty string as a quoted
-empty field, so the two stay distinct; fields holding tabs, newlines or quotes
+empty field, and reading maps only the unquoted empty field to NULL (a value
+made of one NUL character alone would also read as NULL); fields holding tabs, newlines or quotes
 are quoted (quotes doubled), spaces at either end are kept, and reading never
 infers a type.
 """
@@ -26,7 +27,11 @@ def write_delimited(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
 
 
+# What the reader reports for an unquoted empty field before it becomes NULL.
+_NULL_MARKER = "\u0000"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read tab-separated text written by :func:`write_delimited` with ``schema``."""
     return spark.read.schema(schema).options(**_OPTIONS).option("multiLine", "true") \
-        .option("mode", "FAILFAST").csv(path)
+        .option("nullValue", _NULL_MARKER).option("mode", "FAILFAST").csv(path)
