@@ -23,7 +23,7 @@ from tagloom.session import cut_lineage
 from tagloom.sources.catalog import CatalogSnapshot
 
 # Independent tag tasks run as concurrent Spark jobs from this many driver threads.
-TAG_JOB_THREADS = 4
+TAG_JOB_THREADS = 8
 
 
 def task_rules(snap: CatalogSnapshot, task_id: int) -> tuple[DataFrame, int]:
