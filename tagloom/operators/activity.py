@@ -2,7 +2,8 @@
 
 One account can hold a large share of all rows, so nothing here puts all of a
 user's rows into one task: daily measures are partial aggregates, sessions are
-built from 30-minute chunks, and funnels and cart checks join per-day minima.
+built from 30-minute chunks, funnels join per-day minima, and cart checks
+work inside one-minute chunks.
 """
 
 from __future__ import annotations
@@ -117,23 +118,28 @@ def top_search_keywords(log: DataFrame, k: int = 10) -> DataFrame:
         .select("event_day", F.col("rank").cast("int").alias("rank"), "keyword", "searches", "devices")
 
 
-def cart_abandonment(log: DataFrame, window_hours: int = 24) -> DataFrame:
+def cart_abandonment(log: DataFrame, window_hours: int = 24, chunk_seconds: int = 60) -> DataFrame:
     """Per user: cart additions and those with no order submission within ``window_hours`` after.
 
-    The next submission after a cart addition is found inside the same (user, day);
-    when there is none, the user's first submission of the next day is the next one.
+    The log is cut into (user, ``chunk_seconds``) chunks.  Inside a chunk a window
+    finds the next submission after each addition; across chunks, the first
+    submission of each later chunk is carried back by a window over the user's
+    chunk summaries (at most one row per chunk, so bounded by time, not by how
+    active the user is).
     """
-    rows = with_event_day(logged_in(dedup(log))).where(F.col("action_id").isin("cart_add", "order_submit")) \
-        .select("user_id", "event_day", "ts", "action_id")
+    rows = logged_in(dedup(log)).where(F.col("action_id").isin("cart_add", "order_submit")) \
+        .select("user_id", "ts", "action_id", F.floor(F.unix_timestamp("ts") / chunk_seconds).alias("_chunk"))
     is_submit = F.col("action_id") == "order_submit"
-    after = Window.partitionBy("user_id", "event_day").orderBy("ts", F.col("action_id").desc()) \
-        .rowsBetween(1, Window.unboundedFollowing)
+    submit_ts = F.when(is_submit, F.col("ts"))
     # Submissions sort before additions at the same instant, so they never count as after.
-    marked = rows.withColumn("_next", F.min(F.when(is_submit, F.col("ts"))).over(after))
-    firsts = rows.where(is_submit).groupBy("user_id", "event_day").agg(F.min("ts").alias("_first_next_day")) \
-        .withColumn("event_day", F.date_sub("event_day", 1))
-    carts = marked.where(F.col("action_id") == "cart_add").join(firsts, ["user_id", "event_day"], "left")
-    nxt = F.coalesce(F.when(F.col("_next") > F.col("ts"), F.col("_next")), F.col("_first_next_day"))
+    after = Window.partitionBy("user_id", "_chunk").orderBy("ts", F.col("action_id").desc()) \
+        .rowsBetween(1, Window.unboundedFollowing)
+    marked = rows.withColumn("_next", F.min(submit_ts).over(after))
+    chunks = rows.groupBy("user_id", "_chunk").agg(F.min(submit_ts).alias("_first"))
+    later = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    carried = chunks.select("user_id", "_chunk", F.min("_first").over(later).alias("_later"))
+    carts = marked.where(F.col("action_id") == "cart_add").join(carried, ["user_id", "_chunk"])
+    nxt = F.coalesce(F.col("_next"), F.col("_later"))
     followed = nxt.isNotNull() & (F.unix_timestamp(nxt) - F.unix_timestamp("ts") <= window_hours * 3600)
     return carts.groupBy("user_id").agg(
         F.count("*").alias("cart_adds"), F.sum((~followed).cast("int")).cast("bigint").alias("abandoned"))

@@ -48,18 +48,18 @@ def profile_unpivot(wide: DataFrame, codes: list[str], keep_missing: bool = Fals
     return long if keep_missing else long.where(F.col("tag_value").isNotNull())
 
 
-def profile_day_diff(old: DataFrame, new: DataFrame, codes: list[str]) -> DataFrame:
-    """(uid, tag_code, old_value, new_value) for every cell that differs between two profiles.
+def profile_day_diff(rows: DataFrame, codes: list[str], old_dt: str, new_dt: str) -> DataFrame:
+    """(uid, tag_code, old_value, new_value) for every profile cell that differs between two days.
 
-    A user missing on one day counts as all NULL there; NULL equals NULL.
+    Both days' cells come from one grouped aggregate over the stored rows (one
+    exchange); a user missing on one day counts as all NULL there; NULL equals NULL.
     """
-    a = profile_unpivot(old, codes).withColumnRenamed("tag_value", "old_value")
-    b = profile_unpivot(new, codes).withColumnRenamed("tag_value", "new_value")
-    return (
-        a.join(b, ["uid", "tag_code"], "full")
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    both = rows.where(F.col("dt").isin(old_dt, new_dt) & F.col("tag_code").isin(*codes))
+    cells = both.groupBy("uid", "tag_code").agg(
+        F.max(F.when(F.col("dt") == old_dt, F.col("tag_value"))).alias("old_value"),
+        F.max(F.when(F.col("dt") == new_dt, F.col("tag_value"))).alias("new_value"))
+    return cells.where(~F.col("old_value").eqNullSafe(F.col("new_value"))) \
         .select("uid", "tag_code", "old_value", "new_value")
-    )
 
 
 def all_days_profile_long(rows: DataFrame, codes: list[str]) -> DataFrame:

@@ -68,9 +68,7 @@ def profile_scan(spark: SparkSession, base: str, dt: str, other_days: tuple[str,
 def profile_day_diff(spark: SparkSession, base: str, old_dt: str, new_dt: str) -> DataFrame:
     """Cells of enabled tags whose value differs between two days' profiles."""
     codes = profile_codes(open_catalog(spark, base))
-    rows = stored_tags(spark, base)
-    return P.profile_day_diff(jobs.build_profile(rows, codes, old_dt),
-                              jobs.build_profile(rows, codes, new_dt), codes)
+    return P.profile_day_diff(stored_tags(spark, base), codes, old_dt, new_dt)
 
 
 def tag_coverage(spark: SparkSession, base: str) -> DataFrame:
