@@ -232,3 +232,43 @@ aud AS (
   SELECT dt, member FROM m WHERE tag_code = 'tg_base_user_level' AND tag_value = 'bronze')
 SELECT d.dt, (SELECT count(*) FROM aud WHERE aud.dt = d.dt) AS users
 FROM (SELECT DISTINCT dt FROM tag_rows) d"""
+
+
+def audience_insight(spark: SparkSession, base: str, dt: str, cond: A.Condition) -> DataFrame:
+    """How an audience differs from all profile users, value by value.
+
+    For every (tag, value) of the day: members of the audience holding it, their
+    share of the audience, the same share among all users with any value that
+    day, and the ratio of the two (lift).
+    """
+    cells = profile_cells(spark, base, dt)
+    members = A.audience_members(day_index(spark, base, dt, A.tags_used(cond)), cond)
+    # Two totals, each one number computed by the cluster.
+    audience_users = members.count()
+    all_users = cells.agg(F.count_distinct("member")).first()[0]
+    inside = cells.join(members, "member", "left_semi").groupBy("tag_code", "tag_value") \
+        .agg(F.count_distinct("member").alias("members"))
+    overall = cells.groupBy("tag_code", "tag_value").agg(F.count_distinct("member").alias("base_users"))
+    return (
+        inside.join(overall, ["tag_code", "tag_value"])
+        .select("tag_code", "tag_value", "members",
+                (F.col("members") / F.lit(audience_users)).alias("share"), "base_users",
+                (F.col("base_users") / F.lit(all_users)).alias("base_share"))
+        .withColumn("lift", F.col("share") / F.col("base_share"))
+    )
+
+
+AUDIENCE_INSIGHT_SQL = "WITH " + MEMBER_CELLS_CTE + """,
+aud AS (
+  SELECT member FROM m WHERE tag_code = 'tg_base_gender' AND tag_value = 'female'
+  INTERSECT
+  SELECT member FROM m WHERE tag_code = 'tg_trade_consume_level' AND tag_value IN ('mid', 'high')
+  EXCEPT
+  SELECT member FROM m WHERE tag_code = 'tg_base_user_level' AND tag_value = 'bronze'),
+inside AS (SELECT tag_code, tag_value, count(DISTINCT member) AS members FROM m
+           WHERE member IN (SELECT member FROM aud) GROUP BY 1, 2),
+overall AS (SELECT tag_code, tag_value, count(DISTINCT member) AS base_users FROM m GROUP BY 1, 2)
+SELECT i.tag_code, i.tag_value, i.members, i.members / (SELECT count(*) FROM aud) AS share, o.base_users,
+       o.base_users / (SELECT count(DISTINCT member) FROM m) AS base_share,
+       (i.members / (SELECT count(*) FROM aud)) / (o.base_users / (SELECT count(DISTINCT member) FROM m)) AS lift
+FROM inside i JOIN overall o USING (tag_code, tag_value)"""

@@ -240,3 +240,24 @@ SELECT CASE WHEN x < 0 THEN 'negative' WHEN x < 100 THEN '0-100' WHEN x < 500 TH
             WHEN x < 1000 THEN '500-1000' WHEN x < 5000 THEN '1000-5000' ELSE '5000+' END AS band,
        count(DISTINCT member) AS users
 FROM v GROUP BY 1"""
+
+
+def tag_freshness(spark: SparkSession, base: str, as_of: str) -> DataFrame:
+    """Per enabled tag: the last stored day with rows, its row count and the days since ``as_of``."""
+    codes = profile_codes(open_catalog(spark, base))
+    rows = stored_tags(spark, base).where(F.col("tag_code").isin(*codes))
+    per_day = rows.groupBy("tag_code", "dt").agg(F.count("*").alias("rows"))
+    last = per_day.groupBy("tag_code").agg(F.max(F.struct("dt", "rows")).alias("_l"))
+    grid = spark.createDataFrame([(c,) for c in codes], "tag_code string")
+    return grid.join(last, "tag_code", "left").select(
+        "tag_code", F.col("_l.dt").alias("last_day"), F.col("_l.rows").alias("rows_on_last_day"),
+        F.datediff(F.lit(as_of).cast("date"), F.col("_l.dt").cast("date")).alias("days_since"))
+
+
+TAG_FRESHNESS_SQL = "WITH " + ENABLED_CODES_CTE + """,
+d AS (SELECT tag_code, dt, count(*) AS rows FROM tag_rows WHERE tag_code IN (SELECT code FROM enabled)
+      GROUP BY 1, 2),
+l AS (SELECT tag_code, max(dt) AS last_day FROM d GROUP BY 1)
+SELECT e.code AS tag_code, l.last_day, d.rows AS rows_on_last_day,
+       CAST(date_diff('day', CAST(l.last_day AS DATE), DATE '{as_of}') AS INTEGER) AS days_since
+FROM enabled e LEFT JOIN l ON l.tag_code = e.code LEFT JOIN d ON d.tag_code = l.tag_code AND d.dt = l.last_day"""
