@@ -27,7 +27,7 @@ RESERVED_CODES = ("uid", "dt")
 CODE_PATTERN = "^[A-Za-z0-9_]+$"
 
 # Problems that stop a run before any write; the others are reported only.
-FATAL_PROBLEMS = ("bad_type", "bad_code", "reserved_code", "code_collision", "no_enabled_tags")
+FATAL_PROBLEMS = ("bad_type", "bad_code", "reserved_code", "code_collision", "missing_sql", "no_enabled_tags")
 
 
 @dataclass(frozen=True)
@@ -114,6 +114,9 @@ def validate_catalog(cat: Catalog) -> DataFrame:
     bad_code = tag_problem(
         tags.where(~F.coalesce(F.col("tag_code").rlike(CODE_PATTERN), F.lit(False))), "bad_code")
     reserved = tag_problem(tags.where(F.lower("tag_code").isin(*RESERVED_CODES)), "reserved_code")
+    live_sql = cat.tasks.where(F.length(F.trim(F.col("task_sql"))) > 0).select(F.col("id").alias("_sql_task"))
+    missing_sql = tag_problem(
+        tags.join(live_sql, tags["tag_task_id"] == live_sql["_sql_task"], "left_anti"), "missing_sql")
     by_code = Window.partitionBy(F.lower("tag_code"))
     collision = tag_problem(
         tags.where(F.col("tag_code").isNotNull())
@@ -137,13 +140,14 @@ def validate_catalog(cat: Catalog) -> DataFrame:
         .where((F.col("id") != F.col("_first"))
                & ~F.col("sub_tag_id").eqNullSafe(F.col("_winner"))),
         "shadowed_rule")
+    # Whether any tag is enabled is one bit of the (small) catalog, read here.
+    none_enabled = tags.limit(1).count() == 0
     empty = (
-        cat.tags.sparkSession.range(1)
-        .join(tags.select(F.lit(1).alias("_one")).limit(1), F.lit(True), "left_anti")
+        cat.tags.sparkSession.range(1 if none_enabled else 0)
         .select(F.lit("no_enabled_tags").alias("problem"), null_id.alias("tag_id"), null_id.alias("rule_id"))
     )
     out = bad_type
-    for part in (bad_code, reserved, collision, missing_label, missing_task, shadowed, empty):
+    for part in (bad_code, reserved, collision, missing_sql, missing_label, missing_task, shadowed, empty):
         out = out.unionByName(part)
     return out
 
@@ -182,6 +186,8 @@ def definition_for_task(snap: CatalogSnapshot, task_id: int) -> TagDef:
     if not tags:
         raise ValueError(f"task {task_id} has no tag")
     tag = tags[0]
+    if not (task.task_sql or "").strip():
+        raise ValueError(f"task {task_id} has no SQL")
     if tag.tag_value_type not in VALUE_TYPES:
         raise ValueError(f"tag {tag.id} has unknown value type {tag.tag_value_type!r}")
     if tag.tag_code is None or not _plain_code(tag.tag_code):

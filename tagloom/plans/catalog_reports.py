@@ -95,6 +95,8 @@ UNION ALL SELECT 'bad_code', id, NULL FROM enabled
 UNION ALL SELECT 'reserved_code', id, NULL FROM enabled WHERE lower(tag_code) IN ('uid', 'dt')
 UNION ALL SELECT 'code_collision', id, NULL FROM enabled
   WHERE lower(tag_code) IN (SELECT lower(tag_code) FROM enabled GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'missing_sql', id, NULL FROM enabled
+  WHERE tag_task_id NOT IN (SELECT id FROM task_info WHERE length(trim(task_sql)) > 0)
 UNION ALL SELECT 'missing_label', NULL, id FROM task_tag_rule
   WHERE sub_tag_id IS NULL OR sub_tag_id NOT IN (SELECT id FROM tag_info)
 UNION ALL SELECT 'missing_task', NULL, id FROM task_tag_rule
