@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.index import and_not
+from tagloom.operators.index import and_not, as_bitmaps
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,9 @@ def evaluate(index: DataFrame, cond: Condition, by: tuple[str, ...] = ("bucket",
     """
     if isinstance(cond, Has):
         hit = index.where((F.col("tag_code") == F.lit(cond.tag_code)) & F.col("tag_value").isin(*cond.values))
-        return hit.groupBy(*by).agg(F.bitmap_or_agg("us").alias("us"))
+        address = tuple(k for k in by if k != "bucket")
+        bitmaps = as_bitmaps(hit, ("tag_code", "tag_value", *address))
+        return bitmaps.groupBy(*by).agg(F.bitmap_or_agg("us").alias("us"))
     if isinstance(cond, AnyOf):
         return _or([evaluate(index, p, by) for p in cond.parts], by)
     if isinstance(cond, Not):
@@ -118,5 +120,6 @@ def audience_members(index: DataFrame, cond: Condition) -> DataFrame:
     """One row per member of the audience."""
     from tagloom.operators.index import bitmap_members
 
-    bitmaps = evaluate(index, cond).withColumn("_k", F.lit(1))
+    bitmaps = evaluate(index, cond).withColumn("_k", F.lit(1)) \
+        .withColumn("members", F.lit(None).cast("array<bigint>"))
     return bitmap_members(bitmaps, keys=("_k",)).select("member")

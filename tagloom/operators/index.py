@@ -1,14 +1,20 @@
-"""Exact bitmap indexes of users per tag value, and reading them back.
-
-An index row is ``(tag_code, tag_value, bucket, us)``: ``us`` is a 4 KiB
-bitmap (Spark's ``bitmap_construct_agg``) of the 32768 ids ``bucket * 32768 ..
-bucket * 32768 + 32767``.  Bitmaps are mergeable aggregation states, so a hot
-tag value is combined partially on every executor before any shuffle.
+"""Exact indexes of users per tag value, and reading them back.
+
+An index row covers the 32768 ids ``bucket * 32768 .. bucket * 32768 + 32767``
+of one (tag_code, tag_value).  A row with many members keeps them as ``us``, a
+4 KiB bitmap (Spark's ``bitmap_construct_agg`` layout); a row with at most
+:data:`SPARSE_LIMIT` members keeps them as ``members``, a sorted array, since a
+bitmap would cost more than the ids themselves.  Near-unique tag values and
+widely spread ids therefore cost a few bytes per user, not 4 KiB per entry.
+
+A bucket can never hold more than 32768 members, so grouping by (value, bucket)
+bounds every group: even a value held by a third of all users is spread over
+all of its buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +22,8 @@ from tagloom.functions.values import BUCKET_SIZE, bit_of, bucket_of, member_of,
 
 # Bytes in one bitmap: 32768 bits.
 BITMAP_BYTES = BUCKET_SIZE // 8
+# Up to this many members a row keeps a sorted id array (8 bytes each) instead of a bitmap.
+SPARSE_LIMIT = BITMAP_BYTES // 8
 
 # Value of byte ``i`` (0-based) of bitmap ``us`` as an int.
 _BYTE = "cast(conv(hex(substr({b}, {i} + 1, 1)), 16, 10) AS INT)"
@@ -34,23 +42,42 @@ def with_member(cells: DataFrame, strict: bool = True) -> DataFrame:
     return out if strict else out.where(F.col("member").isNotNull())
 
 
-def bitmap_index(cells: DataFrame, keys: tuple[str, ...] = ("tag_code", "tag_value")) -> DataFrame:
-    """One row per (keys..., bucket): the bitmap ``us`` and the member count and extremes.
+def bitmap_index(cells: DataFrame, keys: tuple[str, ...] = ("tag_code", "tag_value"),
+                 sparse_limit: int = SPARSE_LIMIT) -> DataFrame:
+    """One row per (keys..., bucket) with ``us`` or ``members``, ``users`` and the member extremes.
 
-    ``cells`` needs ``member`` and the key columns.  Members are grouped by bucket,
-    so the aggregate's partial states stay one bitmap per bucket per task.
+    ``cells`` needs ``member`` and the key columns.  Rows are shuffled once by
+    (keys, bucket); a window counts each group, and dense and sparse groups are
+    then aggregated on the same partitioning without another exchange.
     """
-    return (
-        cells.groupBy(*keys, bucket_of(F.col("member")).alias("bucket"))
-        .agg(F.bitmap_construct_agg(bit_of(F.col("member"))).alias("us"),
-             F.min("member").alias("min_member"), F.max("member").alias("max_member"))
-        .withColumn("users", F.bitmap_count("us"))
+    group = [*keys, "bucket"]
+    rows = cells.select(*keys, "member", bucket_of(F.col("member")).alias("bucket")) \
+        .withColumn("_n", F.count("*").over(Window.partitionBy(*group)))
+    extremes = [F.min("member").alias("min_member"), F.max("member").alias("max_member")]
+    dense = rows.where(F.col("_n") > sparse_limit).groupBy(*group).agg(
+        F.bitmap_construct_agg(bit_of(F.col("member"))).alias("us"), *extremes) \
+        .withColumn("members", F.lit(None).cast("array<bigint>"))
+    sparse = rows.where(F.col("_n") <= sparse_limit).groupBy(*group).agg(
+        F.array_sort(F.collect_set("member")).alias("members"), *extremes) \
+        .withColumn("us", F.lit(None).cast("binary"))
+    return dense.unionByName(sparse).withColumn(
+        "users", F.coalesce(F.bitmap_count("us"), F.size("members").cast("bigint")))
+
+
+def as_bitmaps(index: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Every index row as (keys..., bucket, us): sparse rows are turned into bitmaps."""
+    dense = index.where(F.col("us").isNotNull()).select(*keys, "bucket", "us")
+    sparse = (
+        index.where(F.col("us").isNull())
+        .select(*keys, "bucket", F.explode("members").alias("_m"))
+        .groupBy(*keys, "bucket").agg(F.bitmap_construct_agg(bit_of(F.col("_m"))).alias("us"))
     )
+    return dense.unionByName(sparse)
 
 
 def bitmap_cardinality(index: DataFrame, keys: tuple[str, ...] = ("tag_code", "tag_value")) -> DataFrame:
     """Exact users per key, summed over buckets."""
-    return index.groupBy(*keys).agg(F.sum(F.bitmap_count("us")).cast("bigint").alias("users"))
+    return index.groupBy(*keys).agg(F.sum("users").cast("bigint").alias("users"))
 
 
 def _decode_batches(keys: tuple[str, ...]):
@@ -77,13 +104,16 @@ def _decode_batches(keys: tuple[str, ...]):
 
 
 def bitmap_members(index: DataFrame, keys: tuple[str, ...] = ("tag_code", "tag_value")) -> DataFrame:
-    """Decode every bitmap into one row per (keys..., member).
+    """Decode every index row into one row per (keys..., member).
 
-    Each task unpacks its own index rows with numpy (Arrow batches in, Arrow
-    batches out); the work is spread by the index's partitioning.
+    Bitmaps are unpacked with numpy inside each task (Arrow batches in and out);
+    sparse rows are exploded.
     """
     schema = T.StructType([index.schema[k] for k in keys] + [T.StructField("member", T.LongType())])
-    return index.select(*keys, "bucket", "us").mapInPandas(_decode_batches(keys), schema)
+    dense = index.where(F.col("us").isNotNull()).select(*keys, "bucket", "us") \
+        .mapInPandas(_decode_batches(keys), schema)
+    sparse = index.where(F.col("us").isNull()).select(*keys, F.explode("members").alias("member"))
+    return dense.unionByName(sparse)
 
 
 def member_lookup(index: DataFrame, members: DataFrame,
@@ -99,9 +129,11 @@ def member_lookup(index: DataFrame, members: DataFrame,
                 bit_of(F.col("member")).cast("int").alias("_bit"))
     )
     byte = "cast(conv(hex(substr(us, _bit div 8 + 1, 1)), 16, 10) AS INT)"
+    in_bitmap = F.col("us").isNotNull() & (F.expr(f"getbit({byte}, _bit % 8)") == 1)
+    in_list = F.col("us").isNull() & F.array_contains(F.col("members"), F.col("member"))
     return (
         index.join(F.broadcast(probe), "bucket")
-        .where(F.expr(f"getbit({byte}, _bit % 8)") == 1)
+        .where(in_bitmap | in_list)
         .select("member", *keys)
     )
 

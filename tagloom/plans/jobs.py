@@ -110,25 +110,25 @@ def build_indexes(store: TagStore, wide: DataFrame, defs: list[TagDef], dt: str)
     stops the job with every index untouched.  Returns the staged rows.
     """
     rows = bitmap_index(index_cells(wide, defs), keys=("index_type", "tag_code", "tag_value"))
-    staged = cut_lineage(rows.select("index_type", "tag_code", "tag_value", "bucket", "users", "us"))
+    columns = ["tag_code", "tag_value", "bucket", "users", "us", "members"]
+    staged = cut_lineage(rows.select("index_type", *columns))
     for index_type in INDEX_TYPES:
         table = store.index_table(index_type)
         part = staged.where(F.col("index_type") == index_type).select(
             "tag_code", F.col("tag_value").cast(INDEX_VALUE_TYPES[index_type]).alias("tag_value"),
-            "bucket", "users", "us")
-        store.replace_day(table, part, dt, ["tag_code", "tag_value", "bucket", "users", "us"],
-                          materialize=False)
+            "bucket", "users", "us", "members")
+        store.replace_day(table, part, dt, columns, materialize=False)
     return staged
 
 
 def read_indexes(store: TagStore, dt: str) -> DataFrame:
-    """All four typed indexes of a day as (index_type, tag_code, tag_value text, bucket, users, us)."""
+    """All four typed indexes of a day as (index_type, tag_code, tag_value text, bucket, users, us, members)."""
     parts = []
     for index_type in INDEX_TYPES:
         table = store.index_table(index_type)
         parts.append(store.read_day(table, dt).select(
             F.lit(index_type).alias("index_type"), "tag_code",
-            F.col("tag_value").cast("string").alias("tag_value"), "bucket", "users", "us"))
+            F.col("tag_value").cast("string").alias("tag_value"), "bucket", "users", "us", "members"))
     return union_all(parts)
 
 

@@ -124,6 +124,7 @@ class TagStore:
         value_type = INDEX_VALUE_TYPES[index_type]
         return self._create_partitioned(
             index_table_name(index_type),
-            f"tag_code STRING, tag_value {value_type}, bucket BIGINT, users BIGINT, us BINARY",
-            f"users per {index_type} tag value, bitmaps of 32768 ids per bucket",
+            f"tag_code STRING, tag_value {value_type}, bucket BIGINT, users BIGINT, us BINARY, "
+            "members ARRAY<BIGINT>",
+            f"users per {index_type} tag value and bucket of 32768 ids, as a bitmap or a sorted id list",
         )

@@ -91,7 +91,7 @@ def test_profile_matches_fixture(golden):
 
 def test_index_members_and_buckets(golden, spark):
     _, store, _, _, index = golden
-    members = bitmap_members(index.select("tag_code", "tag_value", "bucket", "us"))
+    members = bitmap_members(index)
     got = {}
     for r in members.collect():
         got.setdefault((r.tag_code, r.tag_value), set()).add(r.member)
@@ -135,10 +135,11 @@ def test_round_trip_of_members_across_buckets(spark):
     ids = [0, 1, 7, 32767, 32768, 65535, 65536, 2**32 + 1, 2**63 - 1, 123456789]
     cells = spark.createDataFrame([(str(i), "t", "v") for i in ids] + [("007", "t", "v"), ("7", "t", "v")],
                                   "uid string, tag_code string, tag_value string")
-    index = bitmap_index(with_member(cells))
-    got = sorted(r.member for r in bitmap_members(index).collect())
-    assert got == sorted(set(ids))
-    assert index.agg(F.sum("users")).first()[0] == len(set(ids))
+    for limit in (0, 2, 512):  # all bitmaps, mixed, all sorted lists
+        index = bitmap_index(with_member(cells), sparse_limit=limit)
+        got = sorted(r.member for r in bitmap_members(index).collect())
+        assert got == sorted(set(ids))
+        assert index.agg(F.sum("users")).first()[0] == len(set(ids))
 
 
 @pytest.mark.parametrize("bad", ["abc", "-1", "9223372036854775808", " 7", "1.5"])
@@ -146,3 +147,16 @@ def test_index_rejects_invalid_uid(spark, bad):
     cells = spark.createDataFrame([(bad, "t", "v"), ("1", "t", "v")], "uid string, tag_code string, tag_value string")
     with pytest.raises(Exception):
         bitmap_index(with_member(cells)).collect()
+
+
+@pytest.mark.parametrize("limit", [0, 1, 512])
+def test_audiences_do_not_depend_on_the_encoding(golden, limit):
+    _, _, defs, wide, _ = golden
+    cells = with_member(profile_unpivot(wide, [d.table_name for d in defs]))
+    index = bitmap_index(cells, sparse_limit=limit)
+    both = A.all_of(A.has("gender", "男"), A.has("orders", "9"))
+    either = A.any_of(A.has("gender", "男", "女"), A.has("orders", "9"))
+    not_nine = A.all_of(A.has("gender", "男"), A.Not(A.has("orders", "9")))
+    assert A.audience_size(index, both).first().users == 1
+    assert A.audience_size(index, either).first().users == 5
+    assert sorted(r.member for r in A.audience_members(index, not_nine).collect()) == [32767, 32768]
