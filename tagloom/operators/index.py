@@ -25,14 +25,6 @@ BITMAP_BYTES = BUCKET_SIZE // 8
 # Up to this many members a row keeps a sorted id array (8 bytes each) instead of a bitmap.
 SPARSE_LIMIT = BITMAP_BYTES // 8
 
-# Value of byte ``i`` (0-based) of bitmap ``us`` as an int.
-_BYTE = "cast(conv(hex(substr({b}, {i} + 1, 1)), 16, 10) AS INT)"
-
-# A AND NOT B, byte by byte, rebuilt as a bitmap of the same layout.
-_AND_NOT = f"""
-unhex(concat_ws('', transform(sequence(0, {BITMAP_BYTES - 1}), i ->
-  lpad(hex({_BYTE.format(b="us", i="i")} & (255 - {_BYTE.format(b="_bus", i="i")})), 2, '0'))))
-"""
 
 
 def with_member(cells: DataFrame, strict: bool = True) -> DataFrame:
@@ -138,11 +130,31 @@ def member_lookup(index: DataFrame, members: DataFrame,
     )
 
 
+def _and_not_batches(by: tuple[str, ...]):
+    """A mapInPandas function computing ``us AND NOT _bus`` byte by byte with numpy."""
+    import numpy as np
+    import pandas as pd
+
+    def apply(batches):
+        for pdf in batches:
+            out = []
+            for a, b in zip(pdf["us"], pdf["_bus"]):
+                left = np.frombuffer(a, dtype=np.uint8)
+                out.append(a if b is None else (left & ~np.frombuffer(b, dtype=np.uint8)).tobytes())
+            frame = {k: pdf[k] for k in by}
+            frame["us"] = out
+            yield pd.DataFrame(frame)
+
+    return apply
+
+
 def and_not(a: DataFrame, b: DataFrame, by: tuple[str, ...] = ("bucket",)) -> DataFrame:
-    """Per bucket, the members of ``a`` that are not in ``b`` (both are ``(*by, us)``)."""
+    """Per bucket, the members of ``a`` that are not in ``b`` (both are ``(*by, us)``).
+
+    Buckets are aligned by a join; each pair of bitmaps is combined inside its
+    task with numpy.
+    """
     joined = a.join(b.select(*by, F.col("us").alias("_bus")), list(by), "left")
-    diff = F.expr(_AND_NOT)
-    return (
-        joined.select(*by, F.when(F.col("_bus").isNull(), F.col("us")).otherwise(diff).alias("us"))
+    schema = T.StructType([joined.schema[k] for k in by] + [T.StructField("us", T.BinaryType())])
+    return joined.select(*by, "us", "_bus").mapInPandas(_and_not_batches(by), schema) \
         .where(F.bitmap_count("us") > 0)
-    )

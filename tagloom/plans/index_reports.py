@@ -13,7 +13,7 @@ from tagloom.operators.catalog import check_catalog, enabled_defs
 from tagloom.plans import jobs
 from tagloom.plans.context import new_store, open_catalog, profile_codes, stored_tags
 from tagloom.plans.profile_reports import ALL_DAYS_CELLS_CTE, DAY_CELLS_CTE, value_counts
-from tagloom.session import fresh_dir
+from tagloom.session import cut_lineage, fresh_dir
 
 # HyperLogLog sketch size (log2 of registers): about 1.6% relative standard error.
 SKETCH_LG_K = 12
@@ -87,7 +87,8 @@ def audience_select(spark: SparkSession, base: str, dt: str, cond: A.Condition)
 def audience_count(spark: SparkSession, base: str, dt: str, audiences: dict[str, A.Condition]) -> DataFrame:
     """Exact sizes of several audiences, one row each."""
     used = set().union(*(A.tags_used(c) for c in audiences.values()))
-    index = day_index(spark, base, dt, used)
+    # Built once and shared by every audience.
+    index = cut_lineage(day_index(spark, base, dt, used), "audience-index")
     parts = [A.audience_size(index, cond).select(F.lit(label).alias("audience"), "users")
              for label, cond in audiences.items()]
     return P.union_all(parts)
