@@ -249,15 +249,15 @@ def tag_tree_paths(tags: DataFrame) -> DataFrame:
         .select("id", F.col("id").alias("top"), F.col("_pid").alias("next"),
                 F.col("tag_code").alias("path"), F.lit(0).alias("depth"))
     )
-    limit = max(nodes.count(), 1)
+    max_depth = max(nodes.count(), 1)
     while True:
         state = cut_lineage(state)
-        if state.where(F.col("next").isNotNull() & (F.col("depth") <= limit)).isEmpty():
+        if state.where(F.col("next").isNotNull() & (F.col("depth") <= max_depth)).isEmpty():
             break
         up = state.select(F.col("id").alias("_uid"), F.col("top").alias("_top"),
                           F.col("next").alias("_next"), F.col("path").alias("_path"),
                           F.col("depth").alias("_depth"))
-        moving = F.col("next").isNotNull() & (F.col("depth") <= limit)
+        moving = F.col("next").isNotNull() & (F.col("depth") <= max_depth)
         joined = state.join(up, state["next"] == up["_uid"], "left")
         state = joined.select(
             "id",
