@@ -39,21 +39,24 @@ def bitmap_index(cells: DataFrame, keys: tuple[str, ...] = ("tag_code", "tag_val
     """One row per (keys..., bucket) with ``us`` or ``members``, ``users`` and the member extremes.
 
     ``cells`` needs ``member`` and the key columns.  Rows are shuffled once by
-    (keys, bucket); a window counts each group, and dense and sparse groups are
-    then aggregated on the same partitioning without another exchange.
+    (keys, bucket); a window counts each group, and one aggregate on the same
+    partitioning and order then builds a bitmap for a dense group or a sorted id
+    list for a sparse one (each group's inputs go to only one of the two).
     """
     group = [*keys, "bucket"]
     rows = cells.select(*keys, "member", bucket_of(F.col("member")).alias("bucket")) \
-        .withColumn("_n", F.count("*").over(Window.partitionBy(*group)))
-    extremes = [F.min("member").alias("min_member"), F.max("member").alias("max_member")]
-    dense = rows.where(F.col("_n") > sparse_limit).groupBy(*group).agg(
-        F.bitmap_construct_agg(bit_of(F.col("member"))).alias("us"), *extremes) \
-        .withColumn("members", F.lit(None).cast("array<bigint>"))
-    sparse = rows.where(F.col("_n") <= sparse_limit).groupBy(*group).agg(
-        F.array_sort(F.collect_set("member")).alias("members"), *extremes) \
-        .withColumn("us", F.lit(None).cast("binary"))
-    return dense.unionByName(sparse).withColumn(
-        "users", F.coalesce(F.bitmap_count("us"), F.size("members").cast("bigint")))
+        .withColumn("_dense", F.count("*").over(Window.partitionBy(*group)) > sparse_limit)
+    built = rows.groupBy(*group).agg(
+        F.max("_dense").alias("_dense"),
+        F.bitmap_construct_agg(F.when(F.col("_dense"), bit_of(F.col("member")))).alias("_us"),
+        F.collect_set(F.when(~F.col("_dense"), F.col("member"))).alias("_members"),
+        F.min("member").alias("min_member"), F.max("member").alias("max_member"))
+    return built.select(
+        *group,
+        F.when(F.col("_dense"), F.col("_us")).alias("us"),
+        F.when(~F.col("_dense"), F.array_sort("_members")).alias("members"),
+        "min_member", "max_member",
+    ).withColumn("users", F.coalesce(F.bitmap_count("us"), F.size("members").cast("bigint")))
 
 
 def as_bitmaps(index: DataFrame, keys: tuple[str, ...]) -> DataFrame:
