@@ -72,7 +72,9 @@ def page_funnel(log: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES) -> DataFr
     step's one row per (user, day), followed by a partial ``min``.
     """
     rows = with_event_day(logged_in(dedup(log))).select("user_id", "event_day", "page_id", "ts")
-    days = rows.select("event_day").distinct()
+    days = cut_lineage(rows.select("event_day").distinct(), "funnel-days")
+    # The deduplicated visits of funnel pages, stored once and read by every step.
+    rows = cut_lineage(rows.where(F.col("page_id").isin(*pages)), "funnel-visits")
     reached = rows.where(F.col("page_id") == pages[0]).groupBy("user_id", "event_day") \
         .agg(F.min("ts").alias("_t"))
     counts = [reached.groupBy("event_day").agg(F.count("*").alias("users")).withColumn("step", F.lit(1))]
@@ -129,6 +131,7 @@ def cart_abandonment(log: DataFrame, window_hours: int = 24, chunk_seconds: int
     """
     rows = logged_in(dedup(log)).where(F.col("action_id").isin("cart_add", "order_submit")) \
         .select("user_id", "ts", "action_id", F.floor(F.unix_timestamp("ts") / chunk_seconds).alias("_chunk"))
+    rows = cut_lineage(rows, "cart-actions")
     is_submit = F.col("action_id") == "order_submit"
     submit_ts = F.when(is_submit, F.col("ts"))
     # Submissions sort before additions at the same instant, so they never count as after.

@@ -74,28 +74,31 @@ def all_days_profile_long(rows: DataFrame, codes: list[str]) -> DataFrame:
 
 
 def tag_coverage(rows: DataFrame, codes: list[str]) -> DataFrame:
-    """Per day and enabled tag: users with a value, profile users, and their ratio."""
-    cells = all_days_profile_long(rows, codes)
-    users = cells.groupBy("dt").agg(F.count_distinct("uid").alias("profile_users"))
-    filled = cells.where(F.col("tag_value").isNotNull()).groupBy("dt", "tag_code") \
-        .agg(F.count("*").alias("users_with_value"))
-    grid = users.select("dt", "profile_users",
-                        F.explode(F.array(*[F.lit(c) for c in codes])).alias("tag_code"))
+    """Per day and enabled tag: users with a value, profile users, and their ratio.
+
+    Every day's profile is built by one grouped aggregate on (dt, uid); the
+    per-day counts are then a small aggregate over it.
+    """
+    cells = rows.where(F.col("tag_code").isin(*codes)).groupBy("dt", "uid").agg(
+        *[F.max(F.when(F.col("tag_code") == F.lit(c), F.col("tag_value"))).alias(c) for c in codes])
+    per_day = cells.groupBy("dt").agg(F.count("*").alias("profile_users"),
+                                      *[F.count(c).alias(c) for c in codes])
     return (
-        grid.join(filled, ["dt", "tag_code"], "left")
-        .select("dt", "tag_code",
-                F.coalesce("users_with_value", F.lit(0)).cast("bigint").alias("users_with_value"),
+        per_day.unpivot(["dt", "profile_users"], codes, "tag_code", "users_with_value")
+        .select("dt", "tag_code", F.col("users_with_value").cast("bigint").alias("users_with_value"),
                 F.col("profile_users").cast("bigint").alias("profile_users"))
         .withColumn("share", F.col("users_with_value") / F.col("profile_users"))
     )
 
 
 def profile_history(rows: DataFrame, codes: list[str], tag_code: str) -> DataFrame:
-    """Each user's value of one tag on every day the user is in the profile, with change flags."""
-    in_profile = rows.where(F.col("tag_code").isin(*codes)).select("dt", "uid").distinct()
-    values = rows.where(F.col("tag_code") == F.lit(tag_code)).groupBy("dt", "uid") \
-        .agg(F.max("tag_value").alias("value"))
-    days = in_profile.join(values, ["dt", "uid"], "left")
+    """Each user's value of one tag on every day the user is in the profile, with change flags.
+
+    One grouped aggregate on (dt, uid) gives both the profile membership and the
+    value; the change flags come from a window per user over that user's days.
+    """
+    days = rows.where(F.col("tag_code").isin(*codes)).groupBy("dt", "uid").agg(
+        F.max(F.when(F.col("tag_code") == F.lit(tag_code), F.col("tag_value"))).alias("value"))
     prev = F.lag("value").over(Window.partitionBy("uid").orderBy("dt"))
     first = F.row_number().over(Window.partitionBy("uid").orderBy("dt")) == 1
     return days.select(

@@ -140,7 +140,7 @@ def approx_audience_size(spark: SparkSession, base: str, dt: str,
                          audiences: dict[str, list[tuple[str, str]]]) -> DataFrame:
     """Estimated sizes of OR-audiences (lists of (tag, value)) by merging value sketches."""
     used = {t for pairs in audiences.values() for t, _ in pairs}
-    sketches = value_sketches(profile_cells(spark, base, dt, used))
+    sketches = cut_lineage(value_sketches(profile_cells(spark, base, dt, used)), "sketches")
     parts = []
     for label, pairs in audiences.items():
         hit = None
@@ -242,8 +242,8 @@ def audience_insight(spark: SparkSession, base: str, dt: str, cond: A.Condition)
     share of the audience, the same share among all users with any value that
     day, and the ratio of the two (lift).
     """
-    cells = profile_cells(spark, base, dt)
-    members = A.audience_members(day_index(spark, base, dt, A.tags_used(cond)), cond)
+    cells = cut_lineage(profile_cells(spark, base, dt), "insight-cells")
+    members = A.audience_members(X.bitmap_index(cells.where(F.col("tag_code").isin(*A.tags_used(cond)))), cond)
     # Two totals, each one number computed by the cluster.
     audience_users = members.count()
     all_users = cells.agg(F.count_distinct("member")).first()[0]

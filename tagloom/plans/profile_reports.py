@@ -13,7 +13,7 @@ from tagloom.operators import profile as P
 from tagloom.operators.index import with_member
 from tagloom.plans import jobs
 from tagloom.plans.context import new_store, open_catalog, profile_codes, stored_tags
-from tagloom.session import fresh_dir
+from tagloom.session import cut_lineage, fresh_dir
 
 
 def tag_union(spark: SparkSession, base: str, dt: str) -> DataFrame:
@@ -100,7 +100,9 @@ def tag_value_trend(spark: SparkSession, base: str) -> DataFrame:
     """Users per tag value on every stored day and on the stored day before it."""
     codes = profile_codes(open_catalog(spark, base))
     rows = stored_tags(spark, base)
-    counts = value_counts(P.all_days_profile_long(rows, codes), ("dt", "tag_code", "tag_value"))
+    # Small once aggregated, and read twice below: stored once.
+    counts = cut_lineage(value_counts(P.all_days_profile_long(rows, codes), ("dt", "tag_code", "tag_value")),
+                         "value-counts")
     days = rows.select("dt").distinct().withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt")))
     prev = counts.select(F.col("dt").alias("prev_dt"), "tag_code", "tag_value", F.col("users").alias("_prev"))
     return (
