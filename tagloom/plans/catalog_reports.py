@@ -53,7 +53,7 @@ def load_catalog(spark: SparkSession, base: str) -> DataFrame:
     return C.load_catalog(catalog_from_files(spark, base))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected results as SQL (DuckDB dialect, tables as views under their own names) stating
 # what the reports above return; the tests compare each report with it.
 
 ENABLED_TAGS_SQL = """

@@ -154,11 +154,11 @@ def approx_audience_size(spark: SparkSession, base: str, dt: str,
 
 
 def tag_value_counts_exact(spark: SparkSession, base: str, dt: str) -> DataFrame:
-    """Exact distinct members per tag value (the reference for the estimates)."""
+    """Exact distinct members per tag value (what the estimates approximate)."""
     return value_counts(profile_cells(spark, base, dt), ("tag_code", "tag_value"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected results as SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return as plain set algebra over the day's profile cells;
 # the tests compare each job with it.
 

@@ -43,7 +43,7 @@ def delimited_text_table(spark: SparkSession, base: str, dt: str, path: str | No
     return read_delimited(spark, target, schema)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names); the
+# Expected results as SQL (DuckDB dialect, tables as views under their own names); the
 # tests compare each job with it.
 
 INGEST_ACTION_LOG_SQL = """

@@ -145,7 +145,7 @@ def export_profile_files(spark: SparkSession, base: str, dt: str, path: str | No
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected results as SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the tests compare each job with it.  ``{dt}``
 # and similar fields are filled with the job's parameters.
 

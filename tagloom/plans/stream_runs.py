@@ -31,7 +31,7 @@ def streaming_last_seen_tag(spark: SparkSession, base: str, output: str | None =
     return S.streaming_last_seen_tag(spark, log_source(base), out, checkpoint or f"{out}_progress")
 
 
-# Reference SQL (DuckDB dialect): what the drained streams equal over the whole table.
+# Expected results as SQL (DuckDB dialect): what the drained streams equal over the whole table.
 
 STREAMING_ACTION_INGEST_SQL = """
 SELECT mid, user_id, page_id, action_id, item, ts, min(dt) AS dt, CAST(ts AS DATE) AS event_day

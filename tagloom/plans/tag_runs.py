@@ -136,7 +136,7 @@ def tag_long_form(spark: SparkSession, base: str, tag_id: int, dt: str) -> DataF
     return TG.tag_long_form(day, code)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) for the
+# Expected results as SQL (DuckDB dialect, tables as views under their own names) for the
 # example catalog's tasks, stating what the jobs above return; the tests compare
 # each job with it.
 

@@ -107,7 +107,7 @@ def identity_stitch(spark: SparkSession, base: str) -> DataFrame:
     return ACT.identity_components(read_table(spark, base, "action_log"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# Expected results as SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the tests compare each job with it.
 
 CURRENT_ROWS_FILTER_SQL = """
