@@ -210,3 +210,33 @@ FROM order_info WHERE user_id IS NOT NULL AND order_status IN ('1002', '1004') G
 TAG_LONG_FORM_SQL = """
 SELECT uid, tag_code, tag_value FROM tag_rows
 WHERE tag_code = (SELECT lower(tag_code) FROM tag_info WHERE id = {tag_id}) AND dt = '{dt}'"""
+
+
+def _unmatched(task_id: int, raw_type: str, source: str) -> str:
+    return f"""
+SELECT CAST({task_id} AS BIGINT) AS task_id, CAST(q AS VARCHAR) AS raw_value, count(*) AS rows,
+       count(DISTINCT uid) AS users
+FROM ({source}) s
+WHERE q IS NULL OR q NOT IN (
+  SELECT TRY_CAST(r.query_value AS {raw_type}) FROM task_tag_rule r JOIN tag_info g ON g.id = r.sub_tag_id
+  WHERE r.task_id = {task_id} AND TRY_CAST(r.query_value AS {raw_type}) IS NOT NULL)
+GROUP BY 2"""
+
+
+# The example catalog's ruled tasks, their raw values written for DuckDB.
+UNMATCHED_RAW_VALUES_SQL = " UNION ALL ".join([
+    _unmatched(501, "VARCHAR", "SELECT id AS uid, CASE WHEN gender <> '' THEN gender ELSE 'U' END AS q "
+                               "FROM dim_user_zip WHERE dt = '9999-12-31'"),
+    _unmatched(502, "VARCHAR", "SELECT id AS uid, substr(birthday, 3, 1) || '0' AS q FROM dim_user_zip "
+                               "WHERE dt = '9999-12-31' AND regexp_matches(birthday, '^[0-9]{{4}}-')"),
+    _unmatched(503, "VARCHAR", "SELECT id AS uid, user_level AS q FROM dim_user_zip WHERE dt = '9999-12-31'"),
+    _unmatched(507, "VARCHAR", "SELECT user_id AS uid, payment_way AS q FROM ("
+                               "SELECT user_id, payment_way, row_number() OVER (PARTITION BY user_id "
+                               "ORDER BY count(*) DESC, payment_way) AS rn FROM order_info "
+                               "WHERE user_id IS NOT NULL AND payment_way IS NOT NULL "
+                               "GROUP BY user_id, payment_way) WHERE rn = 1"),
+    _unmatched(510, "VARCHAR", "SELECT user_id AS uid, lower(split_part(trim(arg_max(os, ts)), ' ', 1)) AS q "
+                               "FROM action_log WHERE user_id IS NOT NULL GROUP BY user_id"),
+    _unmatched(511, "BIGINT", "SELECT user_id AS uid, max(province_id) AS q FROM order_info "
+                              "WHERE user_id IS NOT NULL GROUP BY user_id"),
+])

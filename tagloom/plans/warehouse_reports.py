@@ -246,3 +246,23 @@ WITH x AS (
 SELECT table_name, event_day, CAST(date_diff('day', event_day, CAST(dt AS DATE)) AS INTEGER) AS delay_days,
        count(*) AS rows
 FROM x WHERE date_diff('day', event_day, CAST(dt AS DATE)) > 0 GROUP BY 1, 2, 3"""
+
+INGEST_DIM_USER_ZIP_SQL = """
+WITH r AS (SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT * FROM dim_user_zip)),
+per_id AS (
+  SELECT id, count(*) AS all_rows,
+         count(*) FILTER (WHERE dt = '9999-12-31') AS cur,
+         count(*) FILTER (WHERE dt IS DISTINCT FROM end_date) AS mismatch,
+         count(*) FILTER (WHERE dt = '9999-12-31' AND NOT coalesce(
+             regexp_full_match(birthday, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND TRY_CAST(birthday AS DATE) IS NOT NULL, false)) AS bad_birthday
+  FROM r GROUP BY id),
+ov AS (
+  SELECT a.id, count(DISTINCT a.rid) AS n FROM r a JOIN r b
+    ON a.id = b.id AND a.rid <> b.rid AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+  GROUP BY a.id)
+SELECT id, 'no_current' AS problem, all_rows AS rows FROM per_id WHERE cur = 0
+UNION ALL SELECT id, 'many_current', cur FROM per_id WHERE cur > 1
+UNION ALL SELECT id, 'dt_mismatch', mismatch FROM per_id WHERE mismatch > 0
+UNION ALL SELECT id, 'bad_birthday', bad_birthday FROM per_id WHERE bad_birthday > 0
+UNION ALL SELECT id, 'overlap', n FROM ov"""
