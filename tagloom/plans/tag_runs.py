@@ -240,3 +240,46 @@ UNMATCHED_RAW_VALUES_SQL = " UNION ALL ".join([
     _unmatched(511, "BIGINT", "SELECT user_id AS uid, max(province_id) AS q FROM order_info "
                               "WHERE user_id IS NOT NULL GROUP BY user_id"),
 ])
+
+
+def _mapped(task_id: int, raw_type: str, source: str) -> str:
+    return "WITH " + _ruled(task_id, raw_type) + f""", src AS ({source})
+SELECT CAST(uid AS VARCHAR) AS uid, rules.label AS tag_value FROM src LEFT JOIN rules ON src.q = rules.k"""
+
+
+# Every enabled tag of the example catalog as (code, rows of uid and value), written for DuckDB.
+_CURRENT = "FROM dim_user_zip WHERE dt = '9999-12-31'"
+EXAMPLE_TAGS = (
+    ("tg_base_gender", GENDER_TAG_SQL),
+    ("tg_base_age_group", AGE_GROUP_TAG_SQL),
+    ("tg_base_user_level", _mapped(503, "VARCHAR", f"SELECT id AS uid, user_level AS q {_CURRENT}")),
+    ("tg_trade_order_count", ORDER_COUNT_TAG_SQL),
+    ("tg_trade_avg_amount", AVG_ORDER_AMOUNT_TAG_SQL),
+    ("tg_trade_last_order_date", LAST_ORDER_DATE_TAG_SQL),
+    ("tg_trade_pay_way", _mapped(507, "VARCHAR", "SELECT user_id AS uid, payment_way AS q FROM ("
+                                 "SELECT user_id, payment_way, row_number() OVER (PARTITION BY user_id "
+                                 "ORDER BY count(*) DESC, payment_way) AS rn FROM order_info "
+                                 "WHERE user_id IS NOT NULL AND payment_way IS NOT NULL "
+                                 "GROUP BY user_id, payment_way) WHERE rn = 1")),
+    ("tg_behavior_active_days", ACTIVE_DAYS_TAG_SQL),
+    ("tg_behavior_top_category", TOP_CATEGORY_TAG_SQL),
+    ("tg_behavior_os", _mapped(510, "VARCHAR", "SELECT user_id AS uid, "
+                               "lower(split_part(trim(arg_max(os, ts)), ' ', 1)) AS q "
+                               "FROM action_log WHERE user_id IS NOT NULL GROUP BY user_id")),
+    ("tg_trade_province", PROVINCE_ZONE_SQL),
+    ("tg_trade_consume_level", CONSUME_LEVEL_TAG_SQL),
+    ("tg_behavior_cart_adds", "SELECT CAST(user_id AS VARCHAR) AS uid, count(*) AS tag_value FROM action_log "
+                              "WHERE user_id IS NOT NULL AND action_id = 'cart_add' GROUP BY user_id"),
+    ("tg_base_signup_date", f"SELECT CAST(id AS VARCHAR) AS uid, strftime(create_time, '%Y-%m-%d') AS tag_value "
+                            f"{_CURRENT}"),
+    ("tg_behavior_favor_count", "SELECT CAST(user_id AS VARCHAR) AS uid, count(*) AS tag_value FROM action_log "
+                                "WHERE user_id IS NOT NULL AND action_id = 'favor_add' GROUP BY user_id"),
+)
+
+COMPUTE_ALL_TAGS_SQL = " UNION ALL ".join(
+    f"SELECT uid, '{code}' AS tag_code, CAST(tag_value AS VARCHAR) AS tag_value, '{{dt}}' AS dt FROM ({sql})"
+    for code, sql in EXAMPLE_TAGS)
+
+DAILY_PROFILE_SQL = "SELECT uid, " + ", ".join(
+    f"max(CASE WHEN tag_code = '{code}' THEN tag_value END) AS {code}" for code, _ in EXAMPLE_TAGS
+) + " FROM (" + COMPUTE_ALL_TAGS_SQL + ") GROUP BY uid"
