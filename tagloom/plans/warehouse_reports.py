@@ -266,3 +266,18 @@ UNION ALL SELECT id, 'many_current', cur FROM per_id WHERE cur > 1
 UNION ALL SELECT id, 'dt_mismatch', mismatch FROM per_id WHERE mismatch > 0
 UNION ALL SELECT id, 'bad_birthday', bad_birthday FROM per_id WHERE bad_birthday > 0
 UNION ALL SELECT id, 'overlap', n FROM ov"""
+
+# Connected components by a recursive closure over users that share a device.
+IDENTITY_STITCH_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT mid, user_id FROM action_log WHERE user_id IS NOT NULL),
+uu AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM e a JOIN e b ON a.mid = b.mid),
+lab(u, label) AS (
+  SELECT u, v FROM uu
+  UNION
+  SELECT uu.u, lab.label FROM lab JOIN uu ON uu.v = lab.u
+),
+ul AS (SELECT u AS user_id, min(label) AS identity_id FROM lab GROUP BY u)
+SELECT 'mid' AS node_type, m.mid AS node, (SELECT min(ul.identity_id) FROM e JOIN ul USING (user_id) WHERE e.mid = m.mid) AS identity_id
+FROM (SELECT DISTINCT mid FROM action_log) m
+UNION ALL
+SELECT 'user', CAST(user_id AS VARCHAR), identity_id FROM ul"""
