@@ -162,20 +162,24 @@ def late_rows(log: DataFrame, orders: DataFrame) -> DataFrame:
 def identity_components(log: DataFrame) -> DataFrame:
     """Devices and user ids linked by the log, grouped into identities (connected components).
 
-    Labels start as each user's own id and repeatedly take the minimum over the
-    shared devices until nothing changes, so any path length converges.  The
-    identity is the smallest user id of the component, NULL for device-only ones.
+    Labels start as each user's own id.  Every round a user takes the smallest
+    label over its devices' users, then jumps to the label of its label (which
+    is in the same component), so long chains shrink by halves; rounds repeat
+    until no label changes, so any path length converges.  The identity is the
+    smallest user id of the component, NULL for devices never used logged in.
     """
-    edges = log.where(F.col("user_id").isNotNull()).select("mid", "user_id").distinct()
-    edges = cut_lineage(edges)
+    edges = cut_lineage(log.where(F.col("user_id").isNotNull()).select("mid", "user_id").distinct(), "edges")
     users = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
     while True:
         mids = edges.join(users, "user_id").groupBy("mid").agg(F.min("label").alias("label"))
-        new_users = edges.join(mids, "mid").groupBy("user_id").agg(F.min("label").alias("label"))
-        new_users = cut_lineage(new_users)
-        changed = new_users.join(users.withColumnRenamed("label", "_old"), "user_id") \
+        spread = edges.join(mids, "mid").groupBy("user_id").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("user_id").alias("_via"), F.col("label").alias("_next"))
+        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
+            "user_id", F.least("label", F.coalesce("_next", "label")).alias("label"))
+        jumped = cut_lineage(jumped, "labels")
+        changed = jumped.join(users.withColumnRenamed("label", "_old"), "user_id") \
             .where(F.col("label") != F.col("_old"))
-        users = new_users
+        users = jumped
         if changed.isEmpty():
             break
     mids = edges.join(users, "user_id").groupBy("mid").agg(F.min("label").alias("label"))
