@@ -112,12 +112,17 @@ def build_indexes(store: TagStore, wide: DataFrame, defs: list[TagDef], dt: str)
     rows = bitmap_index(index_cells(wide, defs), keys=("index_type", "tag_code", "tag_value"))
     columns = ["tag_code", "tag_value", "bucket", "users", "us", "members"]
     staged = cut_lineage(rows.select("index_type", *columns))
-    for index_type in INDEX_TYPES:
+
+    def replace(index_type: str) -> None:
         table = store.index_table(index_type)
         part = staged.where(F.col("index_type") == index_type).select(
             "tag_code", F.col("tag_value").cast(INDEX_VALUE_TYPES[index_type]).alias("tag_value"),
             "bucket", "users", "us", "members")
         store.replace_day(table, part, dt, columns, materialize=False)
+
+    with ThreadPoolExecutor(max_workers=len(INDEX_TYPES)) as pool:
+        for done in [pool.submit(replace, t) for t in INDEX_TYPES]:
+            done.result()
     return staged
 
 
