@@ -95,9 +95,12 @@ def tag_long_form(rows: DataFrame, tag_code: str) -> DataFrame:
     )
 
 
-def unmatched_raw_values(source: DataFrame, rules: DataFrame, task_id: int) -> DataFrame:
+def unmatched_raw_values(source: DataFrame, rules: DataFrame, task_id: int,
+                         rule_count: int | None = None) -> DataFrame:
     """Raw values no rule maps (NULL included), with row and distinct user counts."""
-    keys = F.broadcast(typed_rule_keys(source, rules))
+    keys = typed_rule_keys(source, rules)
+    if rule_count is not None and rule_count <= BROADCAST_RULES:
+        keys = F.broadcast(keys)
     return (
         source.join(keys, source["query_value"] == keys["_key"], "left_anti")
         .groupBy(F.col("query_value").cast("string").alias("raw_value"))

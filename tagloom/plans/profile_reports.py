@@ -106,7 +106,7 @@ def tag_value_trend(spark: SparkSession, base: str) -> DataFrame:
     days = rows.select("dt").distinct().withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt")))
     prev = counts.select(F.col("dt").alias("prev_dt"), "tag_code", "tag_value", F.col("users").alias("_prev"))
     return (
-        counts.join(F.broadcast(days), "dt")
+        counts.join(days, "dt")
         .join(prev, ["prev_dt", "tag_code", "tag_value"], "left")
         .select("dt", "tag_code", "tag_value", "users",
                 F.when(F.col("prev_dt").isNull(), F.lit(None).cast("bigint"))

@@ -119,7 +119,7 @@ def unmatched_raw_values(spark: SparkSession, base: str) -> DataFrame:
         if count == 0:
             continue
         source = TG.tag_sql_source(spark, tag.task_sql)
-        parts.append(TG.unmatched_raw_values(source, rules, tag.task_id))
+        parts.append(TG.unmatched_raw_values(source, rules, tag.task_id, count))
     if not parts:
         return spark.createDataFrame([], "task_id bigint, raw_value string, rows bigint, users bigint")
     return union_all(parts)
