@@ -26,7 +26,6 @@ BITMAP_BYTES = BUCKET_SIZE // 8
 SPARSE_LIMIT = BITMAP_BYTES // 8
 
 
-
 def with_member(cells: DataFrame, strict: bool = True) -> DataFrame:
     """Add ``member``: the integer user id (a bad id fails the job when ``strict``)."""
     member = member_or_fail(F.col("uid")) if strict else member_of(F.col("uid"))

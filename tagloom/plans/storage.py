@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.catalog import VALUE_TYPES, TagDef
-from tagloom.session import cut_lineage
+from tagloom.session import discard, stage
 
 INDEX_TYPES = ("string", "long", "decimal", "date")
 INDEX_VALUE_TYPES = {"string": "string", "long": "bigint", "decimal": "decimal(6,2)", "date": "date"}
@@ -88,7 +88,11 @@ class TagStore:
         Unless ``rows`` is already materialised, it is computed in full first, so an
         error in it leaves the stored day untouched.
         """
-        staged = cut_lineage(rows.select(*columns)) if materialize else rows.select(*columns)
+        staged_path = None
+        if materialize:
+            staged, staged_path = stage(rows.select(*columns), "day")
+        else:
+            staged = rows.select(*columns)
         view = f"_staged_{uuid.uuid4().hex[:12]}"
         staged.createOrReplaceTempView(view)
         try:
@@ -99,6 +103,8 @@ class TagStore:
             )
         finally:
             self.spark.catalog.dropTempView(view)
+        if staged_path is not None:
+            discard(self.spark, staged_path)
 
     def read_day(self, table: str, dt: str) -> DataFrame:
         """One day of a partitioned table; the ``dt`` filter prunes partitions."""

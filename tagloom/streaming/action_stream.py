@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.session import cut_lineage
+from tagloom.session import discard, stage
 from tagloom.sources.warehouse import ACTION_LOG
 
 EVENT_KEY = ("mid", "user_id", "page_id", "action_id", "item", "ts")
@@ -65,15 +65,17 @@ def merge_ingest_batch(batch: DataFrame, path: str, max_delay_days: int = MAX_DE
         .where(F.datediff(F.to_date("dt"), F.col("event_day")) <= max_delay_days)
         .select(*EVENT_KEY, "dt", "event_day")
     )
-    rows = cut_lineage(rows)
+    rows, rows_path = stage(rows, "log-batch")
     days = _touched_days(rows, "event_day")
-    if not days:
-        return
-    old = _existing(spark, path, INGEST_SCHEMA, "event_day", days)
-    merged = rows if old is None else rows.unionByName(old)
-    key = [F.col(c) for c in EVENT_KEY]
-    reduced = merged.groupBy(*key).agg(F.min("dt").alias("dt")).withColumn("event_day", F.to_date("ts"))
-    _replace_partitions(cut_lineage(reduced), path, "event_day")
+    if days:
+        old = _existing(spark, path, INGEST_SCHEMA, "event_day", days)
+        merged = rows if old is None else rows.unionByName(old)
+        key = [F.col(c) for c in EVENT_KEY]
+        reduced = merged.groupBy(*key).agg(F.min("dt").alias("dt")).withColumn("event_day", F.to_date("ts"))
+        reduced, reduced_path = stage(reduced, "log-merge")
+        _replace_partitions(reduced, path, "event_day")
+        discard(spark, reduced_path)
+    discard(spark, rows_path)
 
 
 def streaming_action_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -92,16 +94,17 @@ COUNTS_SCHEMA = "active_users bigint, events bigint, event_day date"
 def merge_activity_batch(batch: DataFrame, rows_path: str, counts_path: str) -> None:
     """Fold a micro-batch into the distinct rows of its event days, then recount those days."""
     spark = batch.sparkSession
-    rows = cut_lineage(batch.withColumn("event_day", F.to_date("ts")).distinct())
+    rows, batch_path = stage(batch.withColumn("event_day", F.to_date("ts")).distinct(), "log-batch")
     days = _touched_days(rows, "event_day")
-    if not days:
-        return
-    old = _existing(spark, rows_path, DISTINCT_SCHEMA, "event_day", days)
-    merged = cut_lineage((rows if old is None else rows.unionByName(old)).distinct())
-    _replace_partitions(merged, rows_path, "event_day")
-    counts = merged.groupBy("event_day").agg(
-        F.count_distinct("user_id").alias("active_users"), F.count("*").alias("events"))
-    _replace_partitions(counts, counts_path, "event_day")
+    if days:
+        old = _existing(spark, rows_path, DISTINCT_SCHEMA, "event_day", days)
+        merged, merged_path = stage((rows if old is None else rows.unionByName(old)).distinct(), "log-merge")
+        _replace_partitions(merged, rows_path, "event_day")
+        counts = merged.groupBy("event_day").agg(
+            F.count_distinct("user_id").alias("active_users"), F.count("*").alias("events"))
+        _replace_partitions(counts, counts_path, "event_day")
+        discard(spark, merged_path)
+    discard(spark, batch_path)
 
 
 def streaming_active_users(spark: SparkSession, source: str, output: str, checkpoint: str,
