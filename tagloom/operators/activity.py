@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.session import cut_lineage
+from tagloom.session import cut_lineage, discard, stage
 
 SESSION_GAP_SECONDS = 30 * 60
 FUNNEL_PAGES = ("home", "good_detail", "cart", "trade", "payment")
@@ -170,17 +170,20 @@ def identity_components(log: DataFrame) -> DataFrame:
     """
     edges = cut_lineage(log.where(F.col("user_id").isNotNull()).select("mid", "user_id").distinct(), "edges")
     users = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
+    users_path = None
     while True:
         mids = edges.join(users, "user_id").groupBy("mid").agg(F.min("label").alias("label"))
         spread = edges.join(mids, "mid").groupBy("user_id").agg(F.min("label").alias("label"))
         hop = spread.select(F.col("user_id").alias("_via"), F.col("label").alias("_next"))
         jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
             "user_id", F.least("label", F.coalesce("_next", "label")).alias("label"))
-        jumped = cut_lineage(jumped, "labels")
-        changed = jumped.join(users.withColumnRenamed("label", "_old"), "user_id") \
-            .where(F.col("label") != F.col("_old"))
-        users = jumped
-        if changed.isEmpty():
+        jumped, jumped_path = stage(jumped, "labels")
+        stable = jumped.join(users.withColumnRenamed("label", "_old"), "user_id") \
+            .where(F.col("label") != F.col("_old")).isEmpty()
+        if users_path is not None:
+            discard(log.sparkSession, users_path)  # the previous round's labels are no longer read
+        users, users_path = jumped, jumped_path
+        if stable:
             break
     mids = edges.join(users, "user_id").groupBy("mid").agg(F.min("label").alias("label"))
     all_mids = log.select("mid").where(F.col("mid").isNotNull()).distinct()
