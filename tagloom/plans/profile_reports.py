@@ -263,3 +263,55 @@ l AS (SELECT tag_code, max(dt) AS last_day FROM d GROUP BY 1)
 SELECT e.code AS tag_code, l.last_day, d.rows AS rows_on_last_day,
        CAST(date_diff('day', CAST(l.last_day AS DATE), DATE '{as_of}') AS INTEGER) AS days_since
 FROM enabled e LEFT JOIN l ON l.tag_code = e.code LEFT JOIN d ON d.tag_code = l.tag_code AND d.dt = l.last_day"""
+
+
+# Shares below this are raised to it, so a value missing on one day keeps the index finite.
+DRIFT_FLOOR = 1e-4
+
+
+def tag_value_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Population stability index of every enabled tag between each stored day and the day before.
+
+    Shares are users per value over users with any value of the tag that day
+    (both floored at :data:`DRIFT_FLOOR`); the index sums (p - q) * ln(p / q)
+    over the values seen on either day.  A large index flags a tag whose
+    distribution jumped, usually a broken task.
+    """
+    codes = profile_codes(open_catalog(spark, base))
+    rows = stored_tags(spark, base)
+    counts = cut_lineage(value_counts(P.all_days_profile_long(rows, codes), ("dt", "tag_code", "tag_value")),
+                         "drift-counts")
+    totals = counts.groupBy("dt", "tag_code").agg(F.sum("users").alias("_total"))
+    shares = counts.join(totals, ["dt", "tag_code"]).select(
+        "dt", "tag_code", "tag_value", (F.col("users") / F.col("_total")).alias("share"))
+    days = rows.select("dt").distinct().withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt"))) \
+        .where(F.col("prev_dt").isNotNull())
+    now = shares.join(days, "dt").select("dt", "prev_dt", "tag_code", "tag_value", F.col("share").alias("p"))
+    before = shares.select(F.col("dt").alias("prev_dt"), "tag_code", "tag_value", F.col("share").alias("q"))
+    pairs = now.join(before, ["prev_dt", "tag_code", "tag_value"], "full")
+    # Values only seen on the previous day take their day from the day list.
+    pairs = pairs.join(days.select(F.col("prev_dt"), F.col("dt").alias("_next")), "prev_dt", "left") \
+        .withColumn("dt", F.coalesce("dt", "_next")).where(F.col("dt").isNotNull())
+    p = F.greatest(F.coalesce("p", F.lit(0.0)), F.lit(DRIFT_FLOOR))
+    q = F.greatest(F.coalesce("q", F.lit(0.0)), F.lit(DRIFT_FLOOR))
+    return pairs.groupBy("dt", "tag_code").agg(
+        F.sum((p - q) * F.log(p / q)).alias("psi"), F.count("*").cast("int").alias("values"))
+
+
+TAG_VALUE_DRIFT_SQL = "WITH " + ALL_DAYS_CELLS_CTE + """, counts AS (
+  SELECT dt, tag_code, tag_value, count(DISTINCT CAST(uid AS BIGINT)) AS users
+  FROM cells WHERE tag_value IS NOT NULL GROUP BY ALL),
+shares AS (
+  SELECT dt, tag_code, tag_value, users / sum(users) OVER (PARTITION BY dt, tag_code) AS share FROM counts),
+days AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS prev_dt FROM (SELECT DISTINCT dt FROM tag_rows)),
+keys AS (
+  SELECT DISTINCT d.dt, d.prev_dt, s.tag_code, s.tag_value
+  FROM days d JOIN shares s ON s.dt IN (d.dt, d.prev_dt) WHERE d.prev_dt IS NOT NULL),
+pairs AS (
+  SELECT k.dt, k.tag_code, k.tag_value,
+         greatest(coalesce(a.share, 0), 0.0001) AS p, greatest(coalesce(b.share, 0), 0.0001) AS q
+  FROM keys k
+  LEFT JOIN shares a ON a.dt = k.dt AND a.tag_code = k.tag_code AND a.tag_value = k.tag_value
+  LEFT JOIN shares b ON b.dt = k.prev_dt AND b.tag_code = k.tag_code AND b.tag_value = k.tag_value)
+SELECT dt, tag_code, sum((p - q) * ln(p / q)) AS psi, CAST(count(*) AS INTEGER) AS "values"
+FROM pairs GROUP BY dt, tag_code"""
