@@ -273,3 +273,38 @@ SELECT i.tag_code, i.tag_value, i.members, i.members / (SELECT count(*) FROM aud
        o.base_users / (SELECT count(DISTINCT member) FROM m) AS base_share,
        (i.members / (SELECT count(*) FROM aud)) / (o.base_users / (SELECT count(DISTINCT member) FROM m)) AS lift
 FROM inside i JOIN overall o USING (tag_code, tag_value)"""
+
+
+def audience_churn(spark: SparkSession, base: str, cond: A.Condition, old_dt: str, new_dt: str) -> DataFrame:
+    """Members who joined or left an audience between two stored days.
+
+    Both days are evaluated in one pass over an index addressed by (dt, bucket);
+    the two differences are taken bucket by bucket and only they are decoded.
+    """
+    codes = [c for c in profile_codes(open_catalog(spark, base)) if c in A.tags_used(cond)]
+    rows = stored_tags(spark, base).where(F.col("dt").isin(old_dt, new_dt))
+    cells = rows.where(F.col("tag_code").isin(*codes)).groupBy("dt", "uid", "tag_code") \
+        .agg(F.max("tag_value").alias("tag_value")).where(F.col("tag_value").isNotNull())
+    index = X.bitmap_index(X.with_member(cells, strict=True), keys=("dt", "tag_code", "tag_value"))
+    both = cut_lineage(A.evaluate(index, cond, ("dt", "bucket")), "churn")
+    old = both.where(F.col("dt") == old_dt).select("bucket", "us")
+    new = both.where(F.col("dt") == new_dt).select("bucket", "us")
+
+    def decoded(bitmaps: DataFrame, change: str) -> DataFrame:
+        rows_ = bitmaps.withColumn("_k", F.lit(change)).withColumn("members", F.lit(None).cast("array<bigint>"))
+        return X.bitmap_members(rows_, keys=("_k",)).select("member", F.col("_k").alias("change"))
+
+    return decoded(X.and_not(new, old), "joined").unionByName(decoded(X.and_not(old, new), "left"))
+
+
+AUDIENCE_CHURN_SQL = "WITH " + ALL_DAYS_CELLS_CTE + """, m AS (
+  SELECT dt, CAST(uid AS BIGINT) AS member, tag_code, tag_value FROM cells WHERE tag_value IS NOT NULL),
+aud AS (
+  SELECT dt, member FROM m WHERE tag_code = 'tg_base_gender' AND tag_value = 'male'
+  EXCEPT
+  SELECT dt, member FROM m WHERE tag_code = 'tg_base_user_level' AND tag_value = 'bronze'),
+a AS (SELECT member FROM aud WHERE dt = '{old_dt}'),
+b AS (SELECT member FROM aud WHERE dt = '{new_dt}')
+SELECT member, 'joined' AS change FROM (SELECT member FROM b EXCEPT SELECT member FROM a)
+UNION ALL
+SELECT member, 'left' FROM (SELECT member FROM a EXCEPT SELECT member FROM b)"""
