@@ -110,3 +110,24 @@ def test_rules_are_broadcast(spark):
     plan = _plan(tag_rule_map(source, rules, 1))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
+
+
+def test_export_files_are_in_uid_order(spark, sf01):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from tagloom.plans.profile_reports import export_profile_files
+
+    path = fresh_dir(spark, "export")
+    back = export_profile_files(spark, sf01, "2026-11-30", path)
+    uids, per_file = [], []
+    for name in sorted(glob.glob(f"{path.replace('file:', '')}/part-*.parquet")):
+        column = pq.read_table(name, columns=["uid"]).column("uid").to_pylist()
+        uids += column
+        per_file.append(set(column))
+    assert uids == sorted(uids) and len(uids) == back.count()
+    assert sum(len(s) for s in per_file) == len(set().union(*per_file))
+    # A rerun replaces the folder rather than adding to it.
+    export_profile_files(spark, sf01, "2026-11-30", path)
+    assert spark.read.parquet(path).count() == len(uids)
