@@ -209,7 +209,7 @@ def profile_codes(snap: CatalogSnapshot) -> list[str]:
 def profile_schema(cat: Catalog) -> DataFrame:
     """uid at position 0, then one string column per enabled tag in tag id order."""
     spark = cat.spark
-    ordered = Window.orderBy("id")
+    ordered = Window.orderBy("id")  # over the enabled tags only: a catalog-sized window
     tags = enabled_tags(cat).select(
         F.row_number().over(ordered).cast("int").alias("position"),
         F.lower("tag_code").alias("column_name"),

@@ -103,6 +103,7 @@ def tag_value_trend(spark: SparkSession, base: str) -> DataFrame:
     # Small once aggregated, and read twice below: stored once.
     counts = cut_lineage(value_counts(P.all_days_profile_long(rows, codes), ("dt", "tag_code", "tag_value")),
                          "value-counts")
+    # One row per stored day, so ordering the days in a single task is cheap.
     days = rows.select("dt").distinct().withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt")))
     prev = counts.select(F.col("dt").alias("prev_dt"), "tag_code", "tag_value", F.col("users").alias("_prev"))
     return (
@@ -284,6 +285,7 @@ def tag_value_drift(spark: SparkSession, base: str) -> DataFrame:
     totals = counts.groupBy("dt", "tag_code").agg(F.sum("users").alias("_total"))
     shares = counts.join(totals, ["dt", "tag_code"]).select(
         "dt", "tag_code", "tag_value", (F.col("users") / F.col("_total")).alias("share"))
+    # One row per stored day, so ordering the days in a single task is cheap.
     days = rows.select("dt").distinct().withColumn("prev_dt", F.lag("dt").over(Window.orderBy("dt"))) \
         .where(F.col("prev_dt").isNotNull())
     now = shares.join(days, "dt").select("dt", "prev_dt", "tag_code", "tag_value", F.col("share").alias("p"))
