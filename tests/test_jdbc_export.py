@@ -1,0 +1,36 @@
+"""The JDBC export asks for the serving table's write settings (no database is contacted here)."""
+
+from __future__ import annotations
+
+from pyspark.sql.readwriter import DataFrameWriter
+
+from tagloom.plans import jobs
+
+
+def test_export_settings_and_null_text(spark, monkeypatch):
+    seen = {"options": {}}
+    original_option = DataFrameWriter.option
+
+    def option(self, key, value):
+        seen["options"][key] = value
+        return original_option(self, key, value)
+
+    def mode(self, save_mode):
+        seen["mode"] = save_mode
+        return self
+
+    def jdbc(self, url, table, mode=None, properties=None):
+        seen["target"] = (url, table, properties)
+        seen["rows"] = sorted(map(tuple, self._df.collect()), key=repr)
+
+    monkeypatch.setattr(DataFrameWriter, "option", option)
+    monkeypatch.setattr(DataFrameWriter, "mode", mode)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", jdbc)
+    # Made-up profile rows for the test.
+    wide = spark.createDataFrame([("1", "male", None), ("2", None, "gold")], "uid string, g string, l string")
+    jobs.export_profile_jdbc(wide, "jdbc:example://serving", "tg_profile", {"user": "u"}, null_as="")
+    assert seen["mode"] == "overwrite"
+    assert seen["options"] == {"truncate": "false", "batchsize": "500", "isolationLevel": "NONE",
+                               "numPartitions": "4"}
+    assert seen["target"] == ("jdbc:example://serving", "tg_profile", {"user": "u"})
+    assert seen["rows"] == [("1", "male", ""), ("2", "", "gold")]
