@@ -1,4 +1,4 @@
-"""The JDBC export asks for the serving table's write settings (no database is contacted here)."""
+"""JDBC export settings and the JDBC catalog reader, with the database calls patched out."""
 
 from __future__ import annotations
 
@@ -34,3 +34,23 @@ def test_export_settings_and_null_text(spark, monkeypatch):
                                "numPartitions": "4"}
     assert seen["target"] == ("jdbc:example://serving", "tg_profile", {"user": "u"})
     assert seen["rows"] == [("1", "male", ""), ("2", "", "gold")]
+
+
+def test_catalog_from_a_database_gets_the_fixed_schemas(spark, sf01, monkeypatch):
+    from pyspark.sql import functions as F
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from tagloom.sources.catalog import catalog_from_jdbc
+    from tagloom.sources.warehouse import TAG_INFO, TASK_INFO, TASK_TAG_RULE, read_table
+
+    def jdbc(self, url, table, properties=None, **kwargs):
+        # A database may hand back ids as text; the reader must restore the declared types.
+        df = read_table(spark, sf01, table)
+        return df.select([F.col(c).cast("string").alias(c) if c.endswith("id") else F.col(c) for c in df.columns])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    cat = catalog_from_jdbc(spark, "jdbc:example://catalog", {"user": "u"})
+    assert cat.tasks.schema == TASK_INFO
+    assert cat.tags.schema == TAG_INFO
+    assert cat.rules.schema == TASK_TAG_RULE
+    assert cat.tags.count() == read_table(spark, sf01, "tag_info").count()
