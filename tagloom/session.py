@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +13,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables, stream progress and lineage cuts live here so that
-    any executor can read them after another one is lost.  When the session
-    names none, a folder inside the session's table warehouse (also shared by
-    every executor) is used and registered as the checkpoint folder.
+    any executor can read them after another one is lost.  A session on a
+    cluster must name one; a local session, whose executor shares the machine
+    with the driver, gets a new temporary folder when it names none.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if not found:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            found = f"{warehouse.rstrip('/')}/_tagloom_work"
-        spark.sparkContext.setCheckpointDir(found)
-        found = spark.sparkContext.getCheckpointDir() or found
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(found or tempfile.mkdtemp(prefix="tagloom-"))
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 
