@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm import linking, scan
@@ -121,11 +121,17 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that have the smallest id of their group of near copies.
+    """One document of each group of near copies, the one with the smallest id, with its columns as they were.
 
-    Of rows that repeat an id, one stays: the smallest by all columns.  Rows
-    with a null id can't be told apart and all stay.
+    Of rows that repeat an id, the first by all columns stays.  Rows with a
+    null id can't be told apart and all stay.
     """
-    groups = fingerprint_groups(docs, id_column, text)
-    copies = groups.where("id != component_id").select(F.col("id").alias("_copy")).distinct()
-    return docs.join(copies, docs[id_column] == copies["_copy"], "left_anti")
+    groups = fingerprint_groups(docs, id_column, text).where("id IS NOT NULL")
+    marked = cut_lineage(groups.groupBy(F.col("id").alias("_id")).agg(
+        F.min("component_id").alias("_first"), F.count("*").alias("_rows")).where("_first != _id OR _rows > 1"), "copies")
+    own = docs[id_column]
+    single = docs.join(marked, own == marked["_id"], "left_anti")
+    order = Window.partitionBy(id_column).orderBy(*[c for c in docs.columns if c != id_column])
+    repeated = docs.join(marked.where("_first = _id"), own == marked["_id"], "left_semi") \
+        .withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+    return single.unionByName(repeated)

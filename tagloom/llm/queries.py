@@ -7,16 +7,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import fingerprints, pieces, repetition
+from tagloom.llm import archives, fingerprints, language, mixing, pieces, pivots, preference, repetition
+from tagloom.session import cut_lineage, fresh_dir
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(id_column: str, folds: int) -> Column:
+    """Which of so many folds a row belongs to, by its id; rows without an id are in fold 0."""
+    return F.coalesce(F.pmod(F.crc32(F.col(id_column).cast("string")), F.lit(folds)), F.lit(0))
+
+
 def piece_model(path: str | None = None) -> bytes:
     """The content of a SentencePiece model file; by default the one in the folder ``TOKENIZER_DIR`` names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -48,3 +54,47 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     groups = fingerprints.fingerprint_groups(_read(spark, folder, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labels of two folds in three."""
+    docs = _read(spark, folder, "documents")
+    measured = cut_lineage(docs.select(F.col("doc_id").alias("id"),
+                                       preference.quality_measures(F.col("text")).alias("measures")), "measures")
+    labels = _read(spark, folder, "labels").where(fold("doc_id", 3) != 1) \
+        .select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("better"))
+    return preference.preference_scores(measured, labels).select(
+        F.col("id").alias("doc_id"), (fold("id", 3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of every document, with the size and target of its source."""
+    return mixing.mix_sources(_read(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target",
+        (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the known languages of three folds in four."""
+    docs = _read(spark, folder, "documents")
+    model = language.learn_languages(docs.where(fold("doc_id", 4) != 2))
+    return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"),
+                       language.identify(F.col("text"), model).alias("found")) \
+        .select("doc_id", "held_out", "found.*")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's number of near copies with its label, and the smallest id that they lead to."""
+    found = pivots.near_vectors(_read(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to compressed archives, read these back and report every record."""
+    pages = _read(spark, folder, "pages")
+    paths = archives.write_archives(pages, archives.find_revisits(pages), fresh_dir(spark, "warc"),
+                                    archives.train_dictionary(pages))
+    return archives.read_archives(paths, payloads=False) \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
