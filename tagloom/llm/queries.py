@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import archives, fingerprints, language, mixing, pieces, pivots, preference, repetition
+from tagloom.llm import archives, fingerprints, language, mixing, ngrams, pieces, pivots, preference, repetition
 from tagloom.session import cut_lineage, fresh_dir
 
 
@@ -98,3 +98,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
                                     archives.train_dictionary(pages))
     return archives.read_archives(paths, payloads=False) \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a model of word pairs, learned from six folds in seven."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
+    model = ngrams.train(docs.where("NOT held_out").select("text"))
+    scored = cut_lineage(docs.select("doc_id", "held_out", ngrams.text_scores(F.col("text"), model).alias("found"))
+                         .select("doc_id", "held_out", "found.*", F.lit(model.tokens).cast("long").alias("train_tokens")),
+                         "text-scores")
+    ngrams.release(docs, model)
+    return scored
