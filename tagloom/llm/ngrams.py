@@ -35,6 +35,9 @@ LEAST_NEW = 0.01
 MOST_NEW = 0.999
 STEP = 12.75 / 255
 
+#: Larger slices hold fewer distinct words and pairs in all.
+SLICE_BYTES = 4 << 20
+
 _END = np.uint64(0x5D5E0B6B7F4A7C15)
 _ONE = np.uint64(1)
 _HINT = 64
@@ -239,7 +242,7 @@ def _within(hashes: np.ndarray, bits: int) -> np.ndarray:
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in scan.slices(batch["text"]):
+            for part in scan.slices(batch["text"], size=SLICE_BYTES):
                 words, counts = np.unique(_tokens(*part)[0], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "count": counts})
 
@@ -283,7 +286,7 @@ def train(texts: DataFrame) -> WordPairModel:
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, bounds in scan.slices(batch["text"]):
+            for text, bounds in scan.slices(batch["text"], size=SLICE_BYTES):
                 tokens, rows = _tokens(text, bounds)
                 distinct, place = np.unique(tokens, return_inverse=True)
                 number = model.numbers(distinct)[0]
@@ -362,7 +365,7 @@ def text_scores(text: Column, model: WordPairModel) -> Column:
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [model.score(*part) for part in scan.slices(texts)]
+        parts = [model.score(*part) for part in scan.slices(texts, size=SLICE_BYTES)]
         columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, t) for t in ("i8", "i8", "f8", "f8")]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
 

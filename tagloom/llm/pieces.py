@@ -22,11 +22,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-TABLE_WORDS = 600_000
+TABLE_WORDS = 400_000
 TEXTS_AT_ONCE = 256
 
-#: Markers and what follows them up to the next marker.
-_MARKED = re.compile(f"{MARK}+[^{MARK}]*")
+#: Spaces and what follows them up to the next space.
+_SPACED = re.compile(" +[^ ]*")
+
+
+def _words(text: str) -> list[str]:
+    """The marked words of a text, each without its first marker, which the model adds by itself."""
+    text = text.replace(MARK, " ")
+    words = text.split(" ")
+    return words if "" not in words else [w[1:] for w in _SPACED.findall(" " + text)]
 
 
 class WordTable:
@@ -46,16 +53,15 @@ class WordTable:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The packed ids of each text; null texts have none."""
-        words = [_MARKED.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        words = [_words(t) if t else [] for t in texts]
         new = list(set().union(*words).difference(self.ids))
         if len(self.ids) + len(new) > TABLE_WORDS:
             self.ids.clear()
             new = list(set().union(*words))
-        # The model puts a marker of its own before each word, in place of the first one here.
-        segmented = self.model.encode([w[1:] for w in new], num_threads=1)
+        segmented = self.model.encode(new, num_threads=1)
         self.ids.update((w, array("i", ids).tobytes()) for w, ids in zip(new, segmented))
-        if MARK in self.ids:
-            self.ids[MARK] = array("i", [self.model.piece_to_id(MARK)]).tobytes()
+        if "" in self.ids:  # a marker alone, which the model leaves out for an empty text
+            self.ids[""] = array("i", [self.model.piece_to_id(MARK)]).tobytes()
         for w in words:
             yield b"".join(map(self.ids.__getitem__, w))
 

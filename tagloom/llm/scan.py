@@ -18,7 +18,7 @@ GAP = np.zeros(256, bool)
 GAP[[9, 10, 11, 12, 13, 32]] = True
 LINE_FEED = 10
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 4096
 
 
@@ -44,7 +44,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def slices(texts: pa.Array, most: int = SLICE_TEXTS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, most: int = SLICE_TEXTS, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The texts' bytes and bounds, in slices of bounded size (one very long text is a slice of its own).
 
     ``bounds`` has one entry more than the slice has texts; nulls read as empty.
@@ -57,7 +57,7 @@ def slices(texts: pa.Array, most: int = SLICE_TEXTS) -> Iterator[tuple[np.ndarra
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     at = 0
     while at < len(column):
-        to = int(np.searchsorted(ends, ends[at] + SLICE_BYTES, "right")) - 1
+        to = int(np.searchsorted(ends, ends[at] + size, "right")) - 1
         to = min(max(to, at + 1), at + most, len(column))
         yield data[ends[at]:ends[to]], ends[at:to + 1] - ends[at]
         at = to
