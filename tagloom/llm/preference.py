@@ -95,7 +95,7 @@ def preference_scores(measured: DataFrame, preferred: DataFrame, sample: int = S
     ``preferred`` has ``id`` and ``better``, true for documents that win against
     those where it is false.  About ``sample`` rows of either kind are used to fit
     the weights.  The dividing score is the quantile of all documents' scores
-    that separates the fitted rows best; where several do, the middle one.
+    that separates the fitted rows best; where several do, that in the widest gap.
     Without rows of both kinds every score is 0.5.
     """
     known = preferred.where("id IS NOT NULL AND better IS NOT NULL")
@@ -115,10 +115,10 @@ def preference_scores(measured: DataFrame, preferred: DataFrame, sample: int = S
         return measured.withColumn("score", F.lit(0.5))
     weights = _rank(measures[better], measures[~better])
     steps = [k / QUANTILES for k in range(QUANTILES + 1)]
-    cuts = np.array(measured.select(F.percentile_approx(_worth(F.col("measures"), weights), steps, 20_000)).head()[0])
-    cuts = (cuts[1:] + cuts[:-1]) / 2
+    marks = np.array(measured.select(F.percentile_approx(_worth(F.col("measures"), weights), steps, 20_000)).head()[0])
+    cuts, gaps = (marks[1:] + marks[:-1]) / 2, np.diff(marks)
     worth = measures @ weights
     right = [(worth[better] >= c).mean() + (worth[~better] < c).mean() for c in cuts]
     best = np.flatnonzero(np.isclose(right, max(right)))
-    cut = float(cuts[best[len(best) // 2]])
+    cut = float(cuts[best[gaps[best].argmax()]])
     return measured.withColumn("score", 1 / (1 + F.exp(cut - _worth(F.col("measures"), weights))))
