@@ -54,8 +54,9 @@ def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
         F.min("ts").alias("_start"), F.max("ts").alias("_end"),
         F.count("*").alias("_events"), F.collect_set("page_id").alias("_pages"))
     order = Window.partitionBy("user_id").orderBy("_start")
-    gap = F.unix_timestamp("_start") - F.unix_timestamp(F.lag("_end").over(order))
-    starts = chunks.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    before = F.lag("_end").over(order)
+    resumed = F.col("_start") > before + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    starts = chunks.withColumn("_new", F.when(before.isNull() | resumed, 1).otherwise(0))
     numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("user_id", "_session").agg(
         F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
@@ -71,9 +72,10 @@ def page_funnel(log: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES) -> DataFr
     time that day.  Each step is a join of that page's visits with the previous
     step's one row per (user, day), followed by a partial ``min``.
     """
-    rows = with_event_day(logged_in(dedup(log))).select("user_id", "event_day", "page_id", "ts")
+    # Repeated rows change neither earliest times nor which users reach a step.
+    rows = with_event_day(logged_in(log)).select("user_id", "event_day", "page_id", "ts")
     days = cut_lineage(rows.select("event_day").distinct(), "funnel-days")
-    # The deduplicated visits of funnel pages, stored once and read by every step.
+    # The visits of funnel pages, stored once and read by every step.
     rows = cut_lineage(rows.where(F.col("page_id").isin(*pages)), "funnel-visits")
     reached = rows.where(F.col("page_id") == pages[0]).groupBy("user_id", "event_day") \
         .agg(F.min("ts").alias("_t"))
@@ -143,7 +145,7 @@ def cart_abandonment(log: DataFrame, window_hours: int = 24, chunk_seconds: int
     carried = chunks.select("user_id", "_chunk", F.min("_first").over(later).alias("_later"))
     carts = marked.where(F.col("action_id") == "cart_add").join(carried, ["user_id", "_chunk"])
     nxt = F.coalesce(F.col("_next"), F.col("_later"))
-    followed = nxt.isNotNull() & (F.unix_timestamp(nxt) - F.unix_timestamp("ts") <= window_hours * 3600)
+    followed = nxt.isNotNull() & (nxt <= F.col("ts") + F.expr(f"INTERVAL {int(window_hours)} HOURS"))
     return carts.groupBy("user_id").agg(
         F.count("*").alias("cart_adds"), F.sum((~followed).cast("int")).cast("bigint").alias("abandoned"))
 

@@ -152,10 +152,14 @@ def validate_catalog(cat: Catalog) -> DataFrame:
     return out
 
 
-def check_catalog(snap: CatalogSnapshot) -> None:
-    """Raise before any write when the enabled tags cannot produce a valid run."""
+def check_catalog(snap: CatalogSnapshot, runs_sql: bool = True) -> None:
+    """Raise before any write when the enabled tags cannot produce a valid run.
+
+    A task without SQL stops only jobs that run it, not those that merge stored rows.
+    """
+    problems = [p for p in FATAL_PROBLEMS if runs_sql or p != "missing_sql"]
     fatal = (
-        validate_catalog(snap.catalog).where(F.col("problem").isin(*FATAL_PROBLEMS))
+        validate_catalog(snap.catalog).where(F.col("problem").isin(*problems))
         .orderBy("problem", "tag_id").collect()
     )
     if fatal:

@@ -74,13 +74,18 @@ def bitmap_cardinality(index: DataFrame, keys: tuple[str, ...] = ("tag_code", "t
     return index.groupBy(*keys).agg(F.sum("users").cast("bigint").alias("users"))
 
 
+#: Bitmaps decoded into one frame: at most this many times 32768 members.
+DECODED_AT_ONCE = 64
+
+
 def _decode_batches(keys: tuple[str, ...]):
     """A mapInPandas function turning (keys, bucket, us) rows into (keys, member) rows."""
     import numpy as np
     import pandas as pd
 
     def decode(batches):
-        for pdf in batches:
+        for pdf in (batch.iloc[at:at + DECODED_AT_ONCE] for batch in batches
+                    for at in range(0, len(batch), DECODED_AT_ONCE)):
             counts, members = [], []
             for bucket, us in zip(pdf["bucket"].to_numpy(), pdf["us"]):
                 bits = np.unpackbits(np.frombuffer(us, dtype=np.uint8), bitorder="little")

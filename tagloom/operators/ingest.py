@@ -43,16 +43,19 @@ def order_info_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def split_valid(rows: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(valid distinct rows, invalid distinct rows with a ``reason``)."""
+def checked(rows: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+    """The distinct rows with the ``reason`` why a row is invalid, null for valid ones."""
     reason = F.lit(None).cast("string")
     for name, broken in reversed(rules):
         reason = F.when(F.coalesce(broken, F.lit(False)), F.lit(name)).otherwise(reason)
-    tagged = rows.distinct().withColumn("reason", reason)
-    return (tagged.where(F.col("reason").isNull()).drop("reason"),
-            tagged.where(F.col("reason").isNotNull()))
+    return rows.distinct().withColumn("reason", reason)
 
 
-def write_by_day(valid: DataFrame, path: str, partition: str = "dt") -> None:
-    """Write rows partitioned by day, replacing only the days present."""
-    valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+def load_by_day(rows: DataFrame, path: str, partition: str = "dt") -> DataFrame:
+    """Store checked rows by day and return the whole table, types kept.
+
+    Valid and quarantined rows of a day share its partition, so loading a day
+    again replaces both and leaves all other days as they were.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

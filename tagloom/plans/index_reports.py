@@ -69,7 +69,7 @@ def uid_to_integer(spark: SparkSession, base: str) -> DataFrame:
 def build_indexes(spark: SparkSession, base: str, dt: str) -> DataFrame:
     """Build and store the day's four typed indexes, then read them back."""
     snap = open_catalog(spark, base)
-    check_catalog(snap)
+    check_catalog(snap, runs_sql=False)
     defs = enabled_defs(snap)
     codes = [d.table_name for d in defs]
     store = new_store(spark, "indexes")

@@ -12,26 +12,23 @@ from tagloom.sources.warehouse import read_table
 
 
 def ingest_action_log(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Load the action log with its schema, quarantine invalid rows and write valid ones by day.
+    """Load the action log with its schema by load day and return the valid rows with their event day.
 
-    Returns the valid rows read back, with the event day.  The quarantine (rows
-    with a ``reason``) is written beside the output.
+    Invalid rows are kept in the same table with a ``reason``.
     """
-    target = output or fresh_dir(spark, "action-log")
-    valid, bad = IN.split_valid(read_table(spark, base, "action_log"), IN.action_log_rules())
-    IN.write_by_day(valid.withColumn("event_day", F.to_date("ts")), f"{target}/valid")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/valid").select("mid", "user_id", "page_id", "ts", "dt", "event_day")
+    rows = IN.checked(read_table(spark, base, "action_log"), IN.action_log_rules())
+    return IN.load_by_day(rows, output or fresh_dir(spark, "action-log")).where("reason IS NULL") \
+        .select("mid", "user_id", "page_id", "ts", "dt", F.to_date("ts").alias("event_day"))
 
 
 def ingest_order_info(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Load order files with their schema, quarantine invalid rows and write valid ones by load day."""
-    target = output or fresh_dir(spark, "order-info")
-    valid, bad = IN.split_valid(read_table(spark, base, "order_info"), IN.order_info_rules())
-    IN.write_by_day(valid, f"{target}/valid")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/valid").select(
-        "id", "user_id", "total_amount", "order_status", "create_time", "dt")
+    """Load order files with their schema by load day and return the valid rows.
+
+    Invalid rows are kept in the same table with a ``reason``.
+    """
+    rows = IN.checked(read_table(spark, base, "order_info"), IN.order_info_rules())
+    return IN.load_by_day(rows, output or fresh_dir(spark, "order-info")).where("reason IS NULL") \
+        .select("id", "user_id", "total_amount", "order_status", "create_time", "dt")
 
 
 def delimited_text_table(spark: SparkSession, base: str, dt: str, path: str | None = None) -> DataFrame:

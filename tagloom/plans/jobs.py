@@ -54,7 +54,12 @@ def compute_tag(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, tas
 
     A missing task or tag, or an unknown value type, fails before any write.
     """
-    tag = definition_for_task(snap, task_id)
+    return store_tag_day(spark, snap, store, definition_for_task(snap, task_id), dt, lenient)
+
+
+def store_tag_day(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, tag: TagDef, dt: str,
+                  lenient: bool = False) -> str:
+    """Compute one tag for ``dt`` and replace that day of its table."""
     table = store.tag_table(tag)
     store.replace_day(table, tag_rows_for_day(spark, snap, tag, dt, lenient), dt, ["uid", "tag_value"])
     return table
@@ -68,7 +73,7 @@ def compute_all_tags(spark: SparkSession, snap: CatalogSnapshot, store: TagStore
     for tag in defs:
         store.tag_table(tag)
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        futures = [pool.submit(compute_tag, spark, snap, store, tag.task_id, dt) for tag in defs]
+        futures = [pool.submit(store_tag_day, spark, snap, store, tag, dt) for tag in defs]
         for f in futures:
             f.result()
     return defs

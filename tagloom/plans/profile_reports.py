@@ -47,7 +47,7 @@ def build_profile(spark: SparkSession, base: str, dt: str) -> DataFrame:
     snap = open_catalog(spark, base)
     from tagloom.operators.catalog import check_catalog
 
-    check_catalog(snap)
+    check_catalog(snap, runs_sql=False)
     codes = profile_codes(snap)
     store = new_store(spark, "profiles")
     store.write_profile(jobs.build_profile(stored_tags(spark, base), codes, dt), dt)
@@ -85,7 +85,7 @@ def profile_history(spark: SparkSession, base: str, tag_code: str) -> DataFrame:
 
 def value_counts(cells: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Distinct integer members per key over non-NULL cells (uid texts reading as one id merge)."""
-    members = with_member(cells.where(F.col("tag_value").isNotNull()), strict=False)
+    members = with_member(cells.where(F.col("tag_value").isNotNull()), strict=True)
     return members.groupBy(*keys).agg(F.count_distinct("member").alias("users"))
 
 

@@ -22,7 +22,7 @@ from tagloom.session import discard, stage
 
 INDEX_TYPES = ("string", "long", "decimal", "date")
 INDEX_VALUE_TYPES = {"string": "string", "long": "bigint", "decimal": "decimal(6,2)", "date": "date"}
-_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 
 
 def profile_table_name(dt: str) -> str:
@@ -115,11 +115,14 @@ class TagStore:
 
     # Profiles: one table per day, replaced with its schema.
     def write_profile(self, wide: DataFrame, dt: str) -> str:
+        """Replace the day's profile; it is computed in full before the stored one goes."""
         table = profile_table_name(dt)
         name = self.qualified(table)
+        staged, path = stage(wide, "profile")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        wide.write.mode("overwrite").option("path", self.location(table)).format("parquet") \
+        staged.write.mode("overwrite").option("path", self.location(table)).format("parquet") \
             .saveAsTable(f"{self.database}.{table}")
+        discard(self.spark, path)
         return table
 
     def read_profile(self, dt: str) -> DataFrame:

@@ -114,7 +114,7 @@ def unmatched_raw_values(spark: SparkSession, base: str) -> DataFrame:
     snap = open_catalog(spark, base)
     with_warehouse(spark, base)
     parts = []
-    for tag in enabled_defs(snap):
+    for tag in {t.task_id: t for t in enabled_defs(snap)}.values():
         rules, count = jobs.task_rules(snap, tag.task_id)
         if count == 0:
             continue

@@ -16,7 +16,6 @@ from tagloom.session import discard, stage
 from tagloom.sources.warehouse import ACTION_LOG
 
 EVENT_KEY = ("mid", "user_id", "page_id", "action_id", "item", "ts")
-MAX_DELAY_DAYS = 3
 
 
 def read_log_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -40,7 +39,9 @@ def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
 def _existing(spark: SparkSession, path: str, schema: str, partition: str, days: list) -> DataFrame | None:
     try:
         current = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None  # nothing written yet
     return current.where(F.col(partition).isin(days))
 
@@ -53,16 +54,14 @@ INGEST_SCHEMA = ("mid string, user_id bigint, page_id string, action_id string,
                  "ts timestamp_ntz, dt string, event_day date")
 
 
-def merge_ingest_batch(batch: DataFrame, path: str, max_delay_days: int = MAX_DELAY_DAYS) -> None:
+def merge_ingest_batch(batch: DataFrame, path: str) -> None:
     """Merge one micro-batch into the deduplicated log: one row per event key, smallest ``dt`` kept.
 
-    Only the event days the batch touches (a handful: rows are at most
-    ``max_delay_days`` late) are read and replaced.
+    Only the event days that the batch touches are read and replaced, however late its rows are.
     """
     spark = batch.sparkSession
     rows = (
         batch.withColumn("event_day", F.to_date("ts"))
-        .where(F.datediff(F.to_date("dt"), F.col("event_day")) <= max_delay_days)
         .select(*EVENT_KEY, "dt", "event_day")
     )
     rows, rows_path = stage(rows, "log-batch")
