@@ -7,6 +7,8 @@ Examples::
         --task-id 501 --dt 2026-11-30
     python -m tagloom backfill --warehouse /data/wh --store /data/tags --database tags \\
         --task-id 501 --start 2026-11-01 --end 2026-11-30
+    python -m tagloom merge --warehouse /data/wh --store /data/tags --database tags --dt 2026-11-30
+    python -m tagloom index --warehouse /data/wh --store /data/tags --database tags --dt 2026-11-30
     python -m tagloom validate --warehouse /data/wh
 
 The session is taken from ``spark-submit`` when there is one; otherwise a local
@@ -53,14 +55,20 @@ def main(argv: list[str] | None = None) -> int:
     back.add_argument("--task-id", type=int, required=True)
     back.add_argument("--start", required=True)
     back.add_argument("--end", required=True)
+    merge = job("merge", "merge one day's stored tags into its profile, without computing any")
+    merge.add_argument("--dt", required=True)
+    merge.add_argument("--export", help="folder for the uid-sorted profile files")
+    index = job("index", "rebuild one day's indexes from its stored profile")
+    index.add_argument("--dt", required=True)
     job("validate", "list catalog defects", store=False)
     args = parser.parse_args(argv)
 
-    from tagloom.operators.catalog import validate_catalog
+    from tagloom.operators.catalog import check_catalog, enabled_defs, validate_catalog
     from tagloom.plans import jobs
-    from tagloom.plans.context import open_catalog, with_warehouse
+    from tagloom.plans.context import open_catalog
     from tagloom.plans.storage import TagStore
     from tagloom.plans.tag_runs import day_range
+    from tagloom.sources.warehouse import register_warehouse, stored_tables
 
     spark = _session()
     snap = open_catalog(spark, args.warehouse)
@@ -69,8 +77,15 @@ def main(argv: list[str] | None = None) -> int:
         for row in problems:
             print(f"{row.problem}\ttag={row.tag_id}\trule={row.rule_id}")
         return 1 if problems else 0
-    with_warehouse(spark, args.warehouse)
     store = TagStore(spark, args.store, args.database)
+    if args.command in ("merge", "index"):
+        check_catalog(snap, runs_sql=False)
+        if args.command == "merge":
+            jobs.merge_profile(store, enabled_defs(snap), args.dt, args.export)
+        else:
+            jobs.build_indexes(store, store.read_profile(args.dt), enabled_defs(snap), args.dt)
+        return 0
+    register_warehouse(spark, args.warehouse, stored_tables(spark, args.warehouse))
     if args.command == "daily":
         jobs.daily_run(spark, snap, store, args.dt, args.export)
     elif args.command == "compute-tag":

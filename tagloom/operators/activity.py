@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagloom.session import cut_lineage, discard, stage
 
 SESSION_GAP_SECONDS = 30 * 60
+FUNNEL_PARTS = 8
 FUNNEL_PAGES = ("home", "good_detail", "cart", "trade", "payment")
 
 
@@ -72,19 +73,24 @@ def page_funnel(log: DataFrame, pages: tuple[str, ...] = FUNNEL_PAGES) -> DataFr
     time that day.  Each step is a join of that page's visits with the previous
     step's one row per (user, day), followed by a partial ``min``.
     """
-    # Repeated rows change neither earliest times nor which users reach a step.
+    # Repeated rows change neither earliest times nor which users reach a step.  One account may hold a
+    # large share of a day's visits, so every (user, day) is split into parts.
     rows = with_event_day(logged_in(log)).select("user_id", "event_day", "page_id", "ts")
     days = cut_lineage(rows.select("event_day").distinct(), "funnel-days")
     # The visits of funnel pages, stored once and read by every step.
-    rows = cut_lineage(rows.where(F.col("page_id").isin(*pages)), "funnel-visits")
+    rows = rows.where(F.col("page_id").isin(*pages)).withColumn("_part", F.pmod(F.xxhash64("ts"), F.lit(FUNNEL_PARTS)))
+    rows = cut_lineage(rows, "funnel-visits")
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(FUNNEL_PARTS - 1).cast("bigint")))
     reached = rows.where(F.col("page_id") == pages[0]).groupBy("user_id", "event_day") \
         .agg(F.min("ts").alias("_t"))
     counts = [reached.groupBy("event_day").agg(F.count("*").alias("users")).withColumn("step", F.lit(1))]
     for step, page in enumerate(pages[1:], start=2):
         visits = rows.where(F.col("page_id") == page)
         reached = (
-            visits.join(reached.withColumnRenamed("_t", "_prev"), ["user_id", "event_day"])
+            visits.join(reached.withColumnRenamed("_t", "_prev").withColumn("_part", every_part),
+                        ["user_id", "event_day", "_part"])
             .where(F.col("ts") >= F.col("_prev"))
+            .groupBy("user_id", "event_day", "_part").agg(F.min("ts").alias("ts"))
             .groupBy("user_id", "event_day").agg(F.min("ts").alias("_t"))
         )
         reached = cut_lineage(reached)

@@ -135,7 +135,8 @@ def validate_catalog(cat: Catalog) -> DataFrame:
         "missing_task")
     group = Window.partitionBy("task_id", "query_value")
     shadowed = rule_problem(
-        cat.rules.withColumn("_first", F.min("id").over(group))
+        cat.rules.join(label_ids, cat.rules["sub_tag_id"] == label_ids["_lid"], "left_semi")
+        .withColumn("_first", F.min("id").over(group))
         .withColumn("_winner", F.min_by("sub_tag_id", "id").over(group))
         .where((F.col("id") != F.col("_first"))
                & ~F.col("sub_tag_id").eqNullSafe(F.col("_winner"))),

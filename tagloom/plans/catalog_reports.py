@@ -86,7 +86,8 @@ WITH enabled AS (
   SELECT * FROM tag_info WHERE tag_task_id IN (SELECT id FROM task_info WHERE task_status = '1')
 ), ranked AS (
   SELECT r.*, min(id) OVER w AS first_id, arg_min(sub_tag_id, id) OVER w AS winner
-  FROM task_tag_rule r WINDOW w AS (PARTITION BY task_id, query_value)
+  FROM task_tag_rule r WHERE sub_tag_id IN (SELECT id FROM tag_info)
+  WINDOW w AS (PARTITION BY task_id, query_value)
 )
 SELECT 'bad_type' AS problem, id AS tag_id, NULL::BIGINT AS rule_id FROM enabled
   WHERE tag_value_type IS NULL OR tag_value_type NOT IN ('1', '2', '3', '4')

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.values import member_of
+from tagloom.functions.values import BUCKET_SIZE, bucket_of, member_of
 from tagloom.operators import audience as A
 from tagloom.operators import index as X
 from tagloom.operators import profile as P
@@ -54,9 +54,11 @@ def bitmap_members(spark: SparkSession, base: str, dt: str) -> DataFrame:
 
 
 def member_tags(spark: SparkSession, base: str, dt: str, members: list[int]) -> DataFrame:
-    """All tag values held by the given members on the day, probed in the index."""
+    """All tag values held by the given members on the day, probed in the index of their buckets."""
     probe = spark.createDataFrame([(int(m),) for m in members], "member bigint")
-    return X.member_lookup(day_index(spark, base, dt), probe)
+    buckets = sorted({int(m) // BUCKET_SIZE for m in members})
+    cells = profile_cells(spark, base, dt).where(bucket_of(F.col("member")).isin(buckets))
+    return X.member_lookup(X.bitmap_index(cells), probe)
 
 
 def uid_to_integer(spark: SparkSession, base: str) -> DataFrame:

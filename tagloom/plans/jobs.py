@@ -171,6 +171,20 @@ def export_profile_jdbc(wide: DataFrame, url: str, table: str, properties: dict[
     )
 
 
+def merge_profile(store: TagStore, defs: list[TagDef], dt: str, export_path: str | None = None) -> DataFrame:
+    """Merge the day's stored tags into its profile, and export it when a folder is given.
+
+    No tag is computed, so this is how a repaired tag reaches the profile.
+    """
+    for tag in defs:
+        store.tag_table(tag)
+    store.write_profile(build_profile(stored_long_rows(store, defs, dt), [d.table_name for d in defs], dt), dt)
+    profile = store.read_profile(dt)
+    if export_path is not None:
+        export_profile_files(profile, export_path)
+    return profile
+
+
 def daily_run(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, dt: str,
               export_path: str) -> DataFrame:
     """Compute all tags, merge and store the profile, export it and rebuild the indexes for ``dt``.
@@ -179,11 +193,7 @@ def daily_run(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, dt: s
     any stage leaves the same tables as one uninterrupted run.
     """
     defs = compute_all_tags(spark, snap, store, dt)
-    codes = [d.table_name for d in defs]
-    wide = build_profile(stored_long_rows(store, defs, dt), codes, dt)
-    store.write_profile(wide, dt)
-    profile = store.read_profile(dt)
-    export_profile_files(profile, export_path)
+    profile = merge_profile(store, defs, dt, export_path)
     build_indexes(store, profile, defs, dt)
     return profile
 

@@ -126,7 +126,10 @@ class TagStore:
         return table
 
     def read_profile(self, dt: str) -> DataFrame:
-        return self.spark.table(self.qualified(profile_table_name(dt)))
+        """The day's profile, also when an earlier session stored it and this one's catalog lacks it."""
+        table = profile_table_name(dt)
+        return self.spark.table(self.qualified(table)) if self.exists(table) \
+            else self.spark.read.parquet(self.location(table))
 
     # Typed indexes: four tables partitioned by day.
     def index_table(self, index_type: str) -> str:

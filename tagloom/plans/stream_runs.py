@@ -35,7 +35,7 @@ def streaming_last_seen_tag(spark: SparkSession, base: str, output: str | None =
 
 STREAMING_ACTION_INGEST_SQL = """
 SELECT mid, user_id, page_id, action_id, item, ts, min(dt) AS dt, CAST(ts AS DATE) AS event_day
-FROM action_log WHERE date_diff('day', CAST(ts AS DATE), CAST(dt AS DATE)) <= 3
+FROM action_log
 GROUP BY mid, user_id, page_id, action_id, item, ts"""
 
 STREAMING_ACTIVE_USERS_SQL = """

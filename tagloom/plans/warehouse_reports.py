@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import activity as ACT
 from tagloom.operators import dimension as DIM
 from tagloom.operators import orders as ORD
+from tagloom.session import fresh_dir
 from tagloom.sources.warehouse import read_table
 
 
@@ -52,9 +53,9 @@ def signup_to_first_order(spark: SparkSession, base: str) -> DataFrame:
         F.datediff(F.to_date("first_order_time"), F.to_date("signup_time")).cast("int").alias("days"))
 
 
-def order_latest_state(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per order."""
-    return ORD.order_latest_state(read_table(spark, base, "order_info"))
+def order_latest_state(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Merge the order loads into the order table (a new one by default) and return one current row per order."""
+    return ORD.merge_loads(read_table(spark, base, "order_info"), output or fresh_dir(spark, "orders"))
 
 
 def repurchase_interval_tag(spark: SparkSession, base: str) -> DataFrame:

@@ -65,7 +65,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "tag_rows": TAG_ROWS,
 }
 
-# Tables a tag task's SELECT may read.
+# Tables that tag tasks read unless others are named.
 WAREHOUSE_TABLES = ("dim_user_zip", "order_info", "action_log")
 
 
@@ -81,6 +81,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def stored_tables(spark: SparkSession, base: str) -> tuple[str, ...]:
+    """The names of all tables under ``base``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in files]
+    return tuple(sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet")))
+
+
 def register_warehouse(spark: SparkSession, base: str, names: tuple[str, ...] = WAREHOUSE_TABLES) -> None:
     """Expose warehouse tables under their own names so stored tag SQL resolves them."""
     for name in names:

@@ -2,17 +2,16 @@
 
 Each job reads log files as they land (any order, any batch size), keeps its
 progress in a checkpoint folder so a restart resumes where it stopped, and
-writes with idempotent per-partition replacements, so a micro-batch that is
-replayed after a failure leaves the same tables.
+writes every micro-batch to partitions of its own.  A batch that is replayed
+after a failure replaces only what it wrote itself, so no stop can cost rows of
+an earlier batch.  An output folder belongs to one progress folder.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.session import discard, stage
 from tagloom.sources.warehouse import ACTION_LOG
 
 EVENT_KEY = ("mid", "user_id", "page_id", "action_id", "item", "ts")
@@ -31,79 +30,56 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+def _replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     """Replace exactly the partitions present in ``df`` (others are untouched)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def _existing(spark: SparkSession, path: str, schema: str, partition: str, days: list) -> DataFrame | None:
-    try:
-        current = spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None  # nothing written yet
-    return current.where(F.col(partition).isin(days))
-
-
-def _touched_days(batch: DataFrame, column: str) -> list:
-    return [r[0] for r in batch.select(column).distinct().collect()]
+INGEST_SCHEMA = ("mid string, user_id bigint, page_id string, action_id string, item string, "
+                 "ts timestamp_ntz, dt string, event_day date, batch bigint")
 
 
-INGEST_SCHEMA = ("mid string, user_id bigint, page_id string, action_id string, item string, "
-                 "ts timestamp_ntz, dt string, event_day date")
+def add_ingest_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store one micro-batch in partitions of its own, by event day, however late its rows are."""
+    rows = batch.select(*EVENT_KEY, "dt", F.to_date("ts").alias("event_day"),
+                        F.lit(batch_id).cast("bigint").alias("batch"))
+    _replace_partitions(rows, path, "event_day", "batch")
 
 
-def merge_ingest_batch(batch: DataFrame, path: str) -> None:
-    """Merge one micro-batch into the deduplicated log: one row per event key, smallest ``dt`` kept.
+def ingested_log(spark: SparkSession, path: str) -> DataFrame:
+    """The deduplicated log: one row per event key with its smallest ``dt``, over all stored batches.
 
-    Only the event days that the batch touches are read and replaced, however late its rows are.
+    A filter on ``event_day`` reads only the partitions of those days.
     """
-    spark = batch.sparkSession
-    rows = (
-        batch.withColumn("event_day", F.to_date("ts"))
-        .select(*EVENT_KEY, "dt", "event_day")
-    )
-    rows, rows_path = stage(rows, "log-batch")
-    days = _touched_days(rows, "event_day")
-    if days:
-        old = _existing(spark, path, INGEST_SCHEMA, "event_day", days)
-        merged = rows if old is None else rows.unionByName(old)
-        key = [F.col(c) for c in EVENT_KEY]
-        reduced = merged.groupBy(*key).agg(F.min("dt").alias("dt")).withColumn("event_day", F.to_date("ts"))
-        reduced, reduced_path = stage(reduced, "log-merge")
-        _replace_partitions(reduced, path, "event_day")
-        discard(spark, reduced_path)
-    discard(spark, rows_path)
+    stored = spark.read.schema(INGEST_SCHEMA).parquet(path)
+    return stored.groupBy(*EVENT_KEY, "event_day").agg(F.min("dt").alias("dt")).select(*EVENT_KEY, "dt", "event_day")
 
 
 def streaming_action_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
                             files_per_batch: int | None = None) -> DataFrame:
-    """Ingest the log stream into a deduplicated table partitioned by event day; returns the table."""
+    """Ingest the log stream into a table partitioned by event day; returns its deduplicated rows."""
     stream = read_log_stream(spark, source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: merge_ingest_batch(df, output))
-    _run(writer, checkpoint)
-    return spark.read.schema(INGEST_SCHEMA).parquet(output)
+    _run(stream.writeStream.foreachBatch(lambda df, n: add_ingest_batch(df, n, output)), checkpoint)
+    return ingested_log(spark, output)
 
 
-DISTINCT_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACTION_LOG.fields) + ", event_day date"
+ACTIVITY_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACTION_LOG.fields) \
+    + ", event_day date, batch bigint"
 COUNTS_SCHEMA = "active_users bigint, events bigint, event_day date"
 
 
-def merge_activity_batch(batch: DataFrame, rows_path: str, counts_path: str) -> None:
-    """Fold a micro-batch into the distinct rows of its event days, then recount those days."""
-    spark = batch.sparkSession
-    rows, batch_path = stage(batch.withColumn("event_day", F.to_date("ts")).distinct(), "log-batch")
-    days = _touched_days(rows, "event_day")
-    if days:
-        old = _existing(spark, rows_path, DISTINCT_SCHEMA, "event_day", days)
-        merged, merged_path = stage((rows if old is None else rows.unionByName(old)).distinct(), "log-merge")
-        _replace_partitions(merged, rows_path, "event_day")
-        counts = merged.groupBy("event_day").agg(
-            F.count_distinct("user_id").alias("active_users"), F.count("*").alias("events"))
-        _replace_partitions(counts, counts_path, "event_day")
-        discard(spark, merged_path)
-    discard(spark, batch_path)
+def add_activity_batch(batch: DataFrame, batch_id: int, rows_path: str, counts_path: str) -> None:
+    """Store a micro-batch's rows in partitions of their own, then recount the event days that it touches."""
+    rows = batch.distinct().withColumns({"event_day": F.to_date("ts"), "batch": F.lit(batch_id).cast("bigint")})
+    _replace_partitions(rows, rows_path, "event_day", "batch")
+    stored = batch.sparkSession.read.schema(ACTIVITY_SCHEMA).parquet(rows_path)
+    days = [r[0] for r in stored.where(F.col("batch") == batch_id).select("event_day").distinct().collect()]
+    touched = F.col("event_day").isin([d for d in days if d is not None])
+    if None in days:
+        touched = F.col("event_day").isNull() | touched
+    counts = stored.where(touched).drop("batch").distinct().groupBy("event_day").agg(
+        F.count_distinct("user_id").alias("active_users"), F.count("*").alias("events"))
+    _replace_partitions(counts, counts_path, "event_day")
 
 
 def streaming_active_users(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -111,8 +87,7 @@ def streaming_active_users(spark: SparkSession, source: str, output: str, checkp
     """Running distinct logged-in users and distinct rows per event day, updated by late rows."""
     rows_path, counts_path = f"{output}/rows", f"{output}/counts"
     stream = read_log_stream(spark, source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: merge_activity_batch(df, rows_path, counts_path))
-    _run(writer, checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda df, n: add_activity_batch(df, n, rows_path, counts_path)), checkpoint)
     return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path).select("event_day", "active_users", "events")
 
 

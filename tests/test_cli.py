@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from tagloom.__main__ import main
 from tagloom.session import fresh_dir
 
@@ -23,3 +25,15 @@ def test_compute_tag_and_backfill(spark, sf01):
     days = {r.dt for r in spark.table(f"{database}.tg_trade_order_count").select("dt").distinct().collect()}
     assert days == {"2026-11-29", "2026-11-30"}
     assert spark.table(f"{database}.tg_base_gender").count() > 0
+
+
+def test_a_repaired_tag_reaches_profile_and_indexes(spark, sf01):
+    store = fresh_dir(spark, "cli-store")
+    database = "cli_" + uuid.uuid4().hex[:8]
+    args = ["--warehouse", sf01, "--store", store, "--database", database, "--dt", "2026-11-30"]
+    assert main(["compute-tag", *args, "--task-id", "501"]) == 0
+    assert main(["merge", *args]) == 0 and main(["index", *args]) == 0
+    profile = spark.table(f"{database}.tg_merge_profile_20261130")
+    indexed = spark.table(f"{database}.user_tag_value_string").agg(F.sum("users")).first()[0]
+    assert profile.where("tg_base_gender IS NOT NULL").count() == indexed > 0
+    assert profile.where("tg_trade_pay_way IS NOT NULL").isEmpty()

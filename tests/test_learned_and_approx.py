@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +128,23 @@ def test_gender_model_beats_the_majority_label_on_held_out_users(spark, sf01):
     assert pred.where("prob_male < 0 or prob_male > 1").isEmpty()
 
 
+def test_gender_model_learns_a_planted_signal(spark):
+    """Made-up users: most men use one device system, most women the other."""
+    men = [k % 5 < 2 for k in range(600)]
+    system = ["ios" if man != (k % 17 == 0) else "android" for k, man in enumerate(men)]
+    current = spark.createDataFrame([(k, "M" if man else "F") for k, man in enumerate(men)], "id bigint, gender string")
+    log = spark.createDataFrame(
+        [("m", k, "home", None, os, datetime(2026, 11, 1), 5, "books") for k, os in enumerate(system)],
+        "mid string, user_id bigint, page_id string, action_id string, os string, ts timestamp_ntz, "
+        "during_time bigint, category string")
+    orders = spark.createDataFrame([], "id bigint, user_id bigint, total_amount decimal(16,2)")
+    _, _, model, accuracy, majority, _ = M.gender_model(current, log, orders)
+    assert model is not None and accuracy > majority + 0.2
+    unknown = current.where("id < 100").withColumn("gender", F.lit(None).cast("string"))
+    both = current.where("id >= 100").unionByName(unknown)
+    assert {r.predicted for r in M.predict_gender(both, log, orders).collect()} == {"M", "F"}
+
+
 def test_purchase_propensity_held_out_auc(spark, sf01):
     auc = model_runs.purchase_propensity_auc(spark, sf01, "2026-11-24", DAY)
     assert auc >= 0.55
@@ -154,11 +173,10 @@ def test_lookalike_equals_brute_force_cosine(spark, sf01):
     tokens = {}
     for r in cells:
         tokens.setdefault(r.member, set()).add(f"{r.tag_code}={r.tag_value}")
-    counts = {}
-    for ts in tokens.values():
-        for t in ts:
-            counts[t] = counts.get(t, 0) + 1
-    vocab = sorted(t for t, c in counts.items() if c >= 2)
+    for r in read_table(spark, sf01, "action_log").where("user_id IS NOT NULL AND category IS NOT NULL") \
+            .select("user_id", "category").distinct().collect():
+        tokens.setdefault(r.user_id, set()).add(f"visited {r.category}")
+    vocab = sorted(set().union(*tokens.values()))
     index = {t: i for i, t in enumerate(vocab)}
 
     def vec(ts):
@@ -171,7 +189,7 @@ def test_lookalike_equals_brute_force_cosine(spark, sf01):
 
     centre = np.mean([vec(tokens[m]) for m in seeds if m in tokens], axis=0)
     centre = centre / np.linalg.norm(centre)
-    sims = sorted(((-float(vec(ts) @ centre), m) for m, ts in tokens.items() if m not in seeds))
+    sims = sorted(((-round(float(vec(ts) @ centre), 12), m) for m, ts in tokens.items() if m not in seeds))
     assert [r.member for r in got] == [m for _, m in sims[:50]]
     assert all(r.member not in seeds for r in got)
     assert [r.similarity for r in got] == pytest.approx([-s for s, _ in sims[:50]])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from tagloom.operators import activity, ingest
+from tagloom.operators import activity, ingest, orders
+from tagloom.operators.catalog import validate_catalog
+from tagloom.sources.catalog import Catalog
 from tagloom.sources.text import read_delimited, write_delimited
-from tagloom.sources.warehouse import ACTION_LOG
-from tagloom.streaming.action_stream import INGEST_SCHEMA, merge_ingest_batch
+from tagloom.sources.warehouse import ACTION_LOG, TAG_INFO, TASK_INFO, TASK_TAG_RULE
+from tagloom.streaming.action_stream import add_activity_batch, add_ingest_batch, ingested_log
 
 
 def _log(spark, rows):
@@ -30,8 +32,43 @@ def test_sessions_split_after_more_than_thirty_minutes(spark):
 
 def test_very_late_rows_are_merged(spark, tmp_path):
     path = f"file://{tmp_path}/log"
-    merge_ingest_batch(_log(spark, [_row(datetime(2026, 11, 1), dt="2026-11-11")]), path)
-    assert [r["dt"] for r in spark.read.schema(INGEST_SCHEMA).parquet(path).collect()] == ["2026-11-11"]
+    add_ingest_batch(_log(spark, [_row(datetime(2026, 11, 1), dt="2026-11-11")]), 0, path)
+    assert [r["dt"] for r in ingested_log(spark, path).collect()] == ["2026-11-11"]
+
+
+def test_a_stopped_batch_costs_no_row_of_another(spark, tmp_path):
+    path, rows, counts = (f"file://{tmp_path}/{n}" for n in ("log", "rows", "counts"))
+    first = _log(spark, [_row(datetime(2026, 11, 1, h)) for h in range(3)])
+    second = _log(spark, [_row(datetime(2026, 11, 1, h), user_id=2) for h in range(2, 6)])
+    # The second batch stops after half of its rows and is replayed whole.
+    for n, batch in enumerate((first, second.limit(2), second)):
+        add_ingest_batch(batch, min(n, 1), path)
+        add_activity_batch(batch, min(n, 1), rows, counts)
+        assert ingested_log(spark, path).where("user_id = 1").count() == 3
+    assert ingested_log(spark, path).count() == 7
+    assert [(r.active_users, r.events) for r in spark.read.parquet(counts).collect()] == [(2, 7)]
+
+
+def test_order_days_merge_in_any_order(spark, tmp_path):
+    """Made-up loads: one order changes on two days, another one stays."""
+    schema = ("id long, user_id long, order_status string, total_amount decimal(16,2), "
+              "create_time timestamp_ntz, operate_time timestamp_ntz, dt string")
+    made = datetime(2026, 11, 1, 9)
+    one = spark.createDataFrame([(1, 7, "1001", None, made, None, "2026-11-01"),
+                                 (2, 7, "1002", None, made, None, "2026-11-01")], schema)
+    two = spark.createDataFrame([(1, 7, "1002", None, made, datetime(2026, 11, 2, 8), "2026-11-02")], schema)
+    for k, days in enumerate(([one, two], [two, one], [one, two, one, two])):
+        for day in days:
+            state = orders.merge_loads(day, f"file://{tmp_path}/orders{k}")
+        assert sorted((r.id, r.order_status, r.dt) for r in state.collect()) == \
+            [(1, "1002", "2026-11-02"), (2, "1002", "2026-11-01")]
+
+
+def test_a_rule_without_a_label_shadows_no_other(spark):
+    rules = spark.createDataFrame([(1, 9, 5, "a", 404), (2, 9, 5, "a", 11), (3, 9, 5, "a", 12)], TASK_TAG_RULE)
+    labels = spark.createDataFrame([(n, *[None] * 10) for n in (11, 12)], TAG_INFO)
+    found = validate_catalog(Catalog(spark.createDataFrame([], TASK_INFO), labels, rules)).collect()
+    assert [r.rule_id for r in found if r.problem == "shadowed_rule"] == [3]
 
 
 def test_loading_a_day_keeps_the_quarantine_of_others(spark, tmp_path):

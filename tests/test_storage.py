@@ -89,7 +89,7 @@ def test_stream_restart_gives_the_same_table(spark, sf01):
     second.repartition(2).write.parquet(f"{landing}/part2")
     first.limit(50).write.parquet(f"{landing}/part3")  # repeated rows arriving again
     S.streaming_action_ingest(spark, f"{landing}/*", out, progress, files_per_batch=2)
-    got = spark.read.parquet(out)
+    got = S.ingested_log(spark, out)
     want = log.withColumn("event_day", F.to_date("ts")).groupBy(*S.EVENT_KEY).agg(F.min("dt").alias("dt"))
     assert got.count() == want.count()
     assert got.select(*S.EVENT_KEY, "dt").exceptAll(want.select(*S.EVENT_KEY, "dt")).isEmpty()
