@@ -12,7 +12,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm import files
@@ -61,18 +61,21 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def _payload() -> Column:
+    return F.coalesce(F.encode("html", "utf-8"), F.lit(b""))
+
+
 def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Pages whose payload an earlier page has: (``page_id``, ``refers_to``).
+    """Pages whose payload an earlier page has: (``page_id``, ``digest``, ``refers_to``).
 
     Of equal payloads with at least ``least_bytes`` bytes, that of the smallest page id is the first.
+    The digest tells apart pages that share an id.
     """
-    payload = F.coalesce(F.encode("html", "utf-8"), F.lit(b""))
-    digests = cut_lineage(pages.where("page_id IS NOT NULL").select("page_id", payload.alias("payload"))
-                          .where(F.octet_length("payload") >= least_bytes)
-                          .select("page_id", F.sha1("payload").alias("digest")), "digests")
+    digests = cut_lineage(pages.where("page_id IS NOT NULL").where(F.octet_length(_payload()) >= least_bytes)
+                          .select("page_id", F.sha1(_payload()).alias("digest")), "digests")
     shared = cut_lineage(digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
                          .where("last > refers_to").drop("last"), "shared")
-    return digests.join(shared, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(shared, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, revisits: DataFrame, folder: str, dictionary: bytes = b"") -> DataFrame:
@@ -100,7 +103,8 @@ def write_archives(pages: DataFrame, revisits: DataFrame, folder: str, dictionar
             number += 1
             yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    rows = pages.select("page_id", "url", "html", F.sha1(_payload()).alias("digest")) \
+        .join(revisits, ["page_id", "digest"], "left").drop("digest")
     return cut_lineage(rows.mapInArrow(write, "path string"), "archives")
 
 

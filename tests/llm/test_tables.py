@@ -39,6 +39,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert rows[1]["payload"].decode() == "<p>é</p>" * 50 and rows[3]["payload_bytes"] == 450
 
 
+def test_pages_that_share_an_id_keep_their_own_record(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "b"), (5, "u", "a"), (5, "u", "b"), (5, "u", "c"), (None, "u", "a")],
+                                  "page_id long, url string, html string")
+    paths = archives.write_archives(pages, archives.find_revisits(pages), f"file://{tmp_path}")
+    rows = [(r["page_id"], r["refers_to"], r["payload"] and r["payload"].decode()) for r in archives.read_archives(paths).collect()]
+    assert sorted(rows, key=str) == sorted(
+        [(1, None, "a"), (2, None, "b"), (5, 1, None), (5, 2, None), (5, None, "c"), (None, None, "a")], key=str)
+
+
 def test_damaged_records_are_refused():
     record = archives._record(1, "u", b"body", None, "2026-01-01T00:00:00Z")
     assert archives.parse_record(record)["payload"] == b"body"
