@@ -159,6 +159,6 @@ def repeat_by_mix(docs: DataFrame, id_column: str = "doc_id", source: str = "sou
     Rows that repeat an id share its largest number of copies.
     """
     copies = mix_sources(docs, id_column, source, text).groupBy(F.col("id").alias("_id")) \
-        .agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, docs[id_column].eqNullSafe(copies["_id"])) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+        .agg(F.max("copies").alias("copies")).where("copies > 0") \
+        .select("_id", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return docs.join(copies, docs[id_column].eqNullSafe(copies["_id"])).select(*[docs[c] for c in docs.columns])

@@ -132,3 +132,12 @@ def test_mix_reaches_targets(spark):
         own = [r for r in mixed if r["source"] == source]
         assert all(r["copies"] in (0, 1, 2) for r in own)
         assert sum(r["copies"] * r["size"] for r in own) == pytest.approx(own[0]["target"], rel=0.01)
+
+
+def test_repeated_rows_keep_their_columns(spark):
+    rows = [(k, "x " * (k % 9 + 1), "ab"[k % 2], k, -k) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long, _id long")
+    copies = {r["id"]: r["copies"] for r in mixing.mix_sources(docs).collect()}
+    found = mixing.repeat_by_mix(docs)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == sorted(r for r in rows for _ in range(copies[r[0]]))
