@@ -31,9 +31,10 @@ _RECORD_TYPE = "page_id long, url string, record_type string, refers_to long, pa
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A compression dictionary from the pages of smallest hash; empty if they are too few or too short."""
-    rows = pages.select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).dropna() \
-        .orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
+    """A compression dictionary from about 500 pages spread over all; empty if they are too few or too short."""
+    every = pages.count() // SAMPLE_PAGES + 1
+    rows = pages.where(F.pmod(F.xxhash64("page_id", "url", "html"), F.lit(every)) == 0) \
+        .select(F.substring("html", 1, SAMPLE_CHARS).alias("html")).dropna().limit(SAMPLE_PAGES).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r["html"].encode() for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):
