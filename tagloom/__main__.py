@@ -73,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     snap = open_catalog(spark, args.warehouse)
     if args.command == "validate":
-        problems = validate_catalog(snap.catalog).collect()
+        problems = validate_catalog(snap).collect()
         for row in problems:
             print(f"{row.problem}\ttag={row.tag_id}\trule={row.rule_id}")
         return 1 if problems else 0

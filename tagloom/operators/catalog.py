@@ -1,8 +1,8 @@
 """Catalog lookups: enabled tags, definitions, rules, validation and the tag tree.
 
 All inputs are the small catalog tables; outputs are DataFrames so they can be
-joined with user data, plus a few driver-side helpers that turn the snapshot
-into the plan's column list.
+joined with user data, plus a few helpers that read the definitions of enabled
+tags, which become the plan's column list.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.session import cut_lineage
-from tagloom.sources.catalog import Catalog, CatalogSnapshot
+from tagloom.sources.catalog import Catalog
 
 # Declared value types: code -> (name, stored Spark type, index table).
 VALUE_TYPES = {
@@ -153,14 +153,14 @@ def validate_catalog(cat: Catalog) -> DataFrame:
     return out
 
 
-def check_catalog(snap: CatalogSnapshot, runs_sql: bool = True) -> None:
+def check_catalog(cat: Catalog, runs_sql: bool = True) -> None:
     """Raise before any write when the enabled tags cannot produce a valid run.
 
     A task without SQL stops only jobs that run it, not those that merge stored rows.
     """
     problems = [p for p in FATAL_PROBLEMS if runs_sql or p != "missing_sql"]
     fatal = (
-        validate_catalog(snap.catalog).where(F.col("problem").isin(*problems))
+        validate_catalog(cat).where(F.col("problem").isin(*problems))
         .orderBy("problem", "tag_id").collect()
     )
     if fatal:
@@ -169,28 +169,22 @@ def check_catalog(snap: CatalogSnapshot, runs_sql: bool = True) -> None:
         raise ValueError(f"catalog rejected: {listed}")
 
 
-def enabled_defs(snap: CatalogSnapshot) -> list[TagDef]:
-    """Enabled tags in tag id order, resolved on the driver from the snapshot rows."""
-    tasks = {r.id: r for r in snap.task_rows}
-    out = []
-    for tag in sorted(snap.tag_rows, key=lambda r: r.id):
-        task = tasks.get(tag.tag_task_id)
-        if task is None or task.task_status != ENABLED_STATUS:
-            continue
-        out.append(TagDef(tag.id, tag.tag_code, tag.tag_name, tag.tag_value_type, task.id,
-                          task.task_sql, task.task_status))
-    return out
+def enabled_defs(cat: Catalog) -> list[TagDef]:
+    """Enabled tags in tag id order, as many as the profile has columns."""
+    live = cat.tasks.where(F.col("task_status") == ENABLED_STATUS) \
+        .groupBy(F.col("id").alias("task_id")).agg(F.min("task_sql").alias("task_sql"))
+    rows = cat.tags.join(live, cat.tags["tag_task_id"] == live["task_id"]).orderBy("id").collect()
+    return [TagDef(r.id, r.tag_code, r.tag_name, r.tag_value_type, r.task_id, r.task_sql, ENABLED_STATUS) for r in rows]
 
 
-def definition_for_task(snap: CatalogSnapshot, task_id: int) -> TagDef:
+def definition_for_task(cat: Catalog, task_id: int) -> TagDef:
     """The tag computed by ``task_id`` (lowest tag id), whatever the task status."""
-    task = next((r for r in snap.task_rows if r.id == task_id), None)
+    task = cat.tasks.where(F.col("id") == task_id).head()
     if task is None:
         raise ValueError(f"task {task_id} does not exist")
-    tags = sorted((r for r in snap.tag_rows if r.tag_task_id == task_id), key=lambda r: r.id)
-    if not tags:
+    tag = cat.tags.where(F.col("tag_task_id") == task_id).orderBy("id").head()
+    if tag is None:
         raise ValueError(f"task {task_id} has no tag")
-    tag = tags[0]
     if not (task.task_sql or "").strip():
         raise ValueError(f"task {task_id} has no SQL")
     if tag.tag_value_type not in VALUE_TYPES:
@@ -206,9 +200,9 @@ def _plain_code(code: str) -> bool:
         and code.lower() not in RESERVED_CODES
 
 
-def profile_codes(snap: CatalogSnapshot) -> list[str]:
+def profile_codes(cat: Catalog) -> list[str]:
     """The profile's tag columns: lower-cased enabled codes in tag id order."""
-    return [d.table_name for d in enabled_defs(snap)]
+    return [d.table_name for d in enabled_defs(cat)]
 
 
 def profile_schema(cat: Catalog) -> DataFrame:

@@ -6,15 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.operators.catalog import enabled_defs
+from tagloom.operators.catalog import profile_codes
 from tagloom.plans.storage import TagStore
 from tagloom.session import fresh_dir
-from tagloom.sources.catalog import CatalogSnapshot, catalog_from_files, snapshot
+from tagloom.sources.catalog import Catalog, catalog_from_files, snapshot
 from tagloom.sources.warehouse import read_table, register_warehouse
 
 
-def open_catalog(spark: SparkSession, base: str) -> CatalogSnapshot:
-    """Read the catalog under ``base`` once."""
+def open_catalog(spark: SparkSession, base: str) -> Catalog:
+    """Copy the catalog under ``base`` once."""
     return snapshot(catalog_from_files(spark, base))
 
 
@@ -23,8 +23,9 @@ def stored_tags(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "tag_rows")
 
 
-def profile_codes(snap: CatalogSnapshot) -> list[str]:
-    return [d.table_name for d in enabled_defs(snap)]
+def enabled_codes(spark: SparkSession, base: str) -> list[str]:
+    """The profile's tag columns by the catalog under ``base``, for reports that need nothing else of it."""
+    return profile_codes(catalog_from_files(spark, base))
 
 
 def new_store(spark: SparkSession, label: str = "tag-store") -> TagStore:

@@ -11,7 +11,7 @@ from tagloom.operators import index as X
 from tagloom.operators import profile as P
 from tagloom.operators.catalog import check_catalog, enabled_defs
 from tagloom.plans import jobs
-from tagloom.plans.context import new_store, open_catalog, profile_codes, stored_tags
+from tagloom.plans.context import enabled_codes, new_store, open_catalog, stored_tags
 from tagloom.plans.profile_reports import ALL_DAYS_CELLS_CTE, DAY_CELLS_CTE, value_counts
 from tagloom.session import cut_lineage, fresh_dir
 
@@ -25,7 +25,7 @@ def profile_cells(spark: SparkSession, base: str, dt: str, only: set[str] | None
     With ``only``, just those tags are read: a tag's cells do not depend on the
     other tags, so an audience over three tags never scans the rest.
     """
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     if only is not None:
         codes = [c for c in codes if c in only]
     cells = P.tag_conflict_max(P.tag_day(stored_tags(spark, base), dt, codes))
@@ -115,7 +115,7 @@ def audience_overlap(spark: SparkSession, base: str, dt: str, tag_a: str, tag_b:
 
 def audience_size_history(spark: SparkSession, base: str, cond: A.Condition) -> DataFrame:
     """The size of one audience on every stored day (0 on days nobody matches)."""
-    codes = [c for c in profile_codes(open_catalog(spark, base)) if c in A.tags_used(cond)]
+    codes = [c for c in enabled_codes(spark, base) if c in A.tags_used(cond)]
     rows = stored_tags(spark, base)
     cells = rows.where(F.col("tag_code").isin(*codes)).groupBy("dt", "uid", "tag_code") \
         .agg(F.max("tag_value").alias("tag_value")).where(F.col("tag_value").isNotNull())
@@ -283,7 +283,7 @@ def audience_churn(spark: SparkSession, base: str, cond: A.Condition, old_dt: st
     Both days are evaluated in one pass over an index addressed by (dt, bucket);
     the two differences are taken bucket by bucket and only they are decoded.
     """
-    codes = [c for c in profile_codes(open_catalog(spark, base)) if c in A.tags_used(cond)]
+    codes = [c for c in enabled_codes(spark, base) if c in A.tags_used(cond)]
     rows = stored_tags(spark, base).where(F.col("dt").isin(old_dt, new_dt))
     cells = rows.where(F.col("tag_code").isin(*codes)).groupBy("dt", "uid", "tag_code") \
         .agg(F.max("tag_value").alias("tag_value")).where(F.col("tag_value").isNotNull())

@@ -8,72 +8,65 @@ resumed after a failure at any stage and ends in the same tables.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.values import canonical_value
 from tagloom.operators.catalog import (VALUE_TYPES, TagDef, check_catalog, definition_for_task,
-                                       enabled_defs)
+                                       effective_rules, enabled_defs)
 from tagloom.operators.index import bitmap_index, with_member
 from tagloom.operators.profile import profile_pivot, profile_unpivot, tag_day, union_all
 from tagloom.operators.tagging import compute_tag_rows, tag_long_form
 from tagloom.plans.storage import INDEX_TYPES, INDEX_VALUE_TYPES, TagStore
-from tagloom.session import cut_lineage
-from tagloom.sources.catalog import CatalogSnapshot
+from tagloom.session import discard, stage
+from tagloom.sources.catalog import Catalog
 
 # Independent tag tasks run as concurrent Spark jobs from this many driver threads.
 TAG_JOB_THREADS = 8
 
 
-def task_rules(snap: CatalogSnapshot, task_id: int) -> tuple[DataFrame, int]:
+def task_rules(cat: Catalog, task_id: int) -> tuple[DataFrame, int]:
     """The task's effective rules as (query_value, rule_id, sub_tag_value) and their count."""
-    labels = {r.id: r.tag_name for r in snap.tag_rows}
-    best: dict[str | None, tuple[int, str]] = {}
-    for r in snap.rule_rows:
-        if r.task_id != task_id or r.sub_tag_id not in labels:
-            continue
-        if r.query_value not in best or r.id < best[r.query_value][0]:
-            best[r.query_value] = (r.id, labels[r.sub_tag_id])
-    spark = snap.catalog.spark
-    rows = [(k, v[0], v[1]) for k, v in best.items()]
-    frame = spark.createDataFrame(rows, "query_value string, rule_id bigint, sub_tag_value string")
-    return frame, len(rows)
-
-
-def tag_rows_for_day(spark: SparkSession, snap: CatalogSnapshot, tag: TagDef, dt: str,
+    rules = effective_rules(replace(cat, rules=cat.rules.where(F.col("task_id") == task_id))) \
+        .select("query_value", "rule_id", "sub_tag_value")
+    return rules, rules.count()
+
+
+def tag_rows_for_day(spark: SparkSession, cat: Catalog, tag: TagDef, dt: str,
                      lenient: bool = False) -> DataFrame:
     """The typed (uid, tag_value) rows one tag yields for a day, not yet stored."""
-    rules, count = task_rules(snap, tag.task_id)
+    rules, count = task_rules(cat, tag.task_id)
     return compute_tag_rows(spark, tag, rules, count, dt, lenient)
 
 
-def compute_tag(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, task_id: int, dt: str,
+def compute_tag(spark: SparkSession, cat: Catalog, store: TagStore, task_id: int, dt: str,
                 lenient: bool = False) -> str:
     """Compute the tag of ``task_id`` for ``dt`` and replace that day of its table.
 
     A missing task or tag, or an unknown value type, fails before any write.
     """
-    return store_tag_day(spark, snap, store, definition_for_task(snap, task_id), dt, lenient)
+    return store_tag_day(spark, cat, store, definition_for_task(cat, task_id), dt, lenient)
 
 
-def store_tag_day(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, tag: TagDef, dt: str,
+def store_tag_day(spark: SparkSession, cat: Catalog, store: TagStore, tag: TagDef, dt: str,
                   lenient: bool = False) -> str:
     """Compute one tag for ``dt`` and replace that day of its table."""
     table = store.tag_table(tag)
-    store.replace_day(table, tag_rows_for_day(spark, snap, tag, dt, lenient), dt, ["uid", "tag_value"])
+    store.replace_day(table, tag_rows_for_day(spark, cat, tag, dt, lenient), dt, ["uid", "tag_value"])
     return table
 
 
-def compute_all_tags(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, dt: str,
+def compute_all_tags(spark: SparkSession, cat: Catalog, store: TagStore, dt: str,
                      threads: int = TAG_JOB_THREADS) -> list[TagDef]:
     """Compute every enabled tag for ``dt``; the catalog is validated before any write."""
-    check_catalog(snap)
-    defs = enabled_defs(snap)
+    check_catalog(cat)
+    defs = enabled_defs(cat)
     for tag in defs:
         store.tag_table(tag)
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        futures = [pool.submit(store_tag_day, spark, snap, store, tag, dt) for tag in defs]
+        futures = [pool.submit(store_tag_day, spark, cat, store, tag, dt) for tag in defs]
         for f in futures:
             f.result()
     return defs
@@ -112,13 +105,13 @@ def build_indexes(store: TagStore, wide: DataFrame, defs: list[TagDef], dt: str)
     """Replace day ``dt`` in all four typed indexes (a type without tags is emptied).
 
     The index rows are materialised before the first write, so a bad user id
-    stops the job with every index untouched.  Returns the staged rows.
+    stops the job with every index untouched.  Returns the stored rows.
     """
     rows = bitmap_index(index_cells(wide, defs), keys=("index_type", "tag_code", "tag_value"))
     columns = ["tag_code", "tag_value", "bucket", "users", "us", "members"]
-    staged = cut_lineage(rows.select("index_type", *columns))
+    staged, path = stage(rows.select("index_type", *columns), "index")
 
-    def replace(index_type: str) -> None:
+    def refresh(index_type: str) -> None:
         table = store.index_table(index_type)
         part = staged.where(F.col("index_type") == index_type).select(
             "tag_code", F.col("tag_value").cast(INDEX_VALUE_TYPES[index_type]).alias("tag_value"),
@@ -126,9 +119,10 @@ def build_indexes(store: TagStore, wide: DataFrame, defs: list[TagDef], dt: str)
         store.replace_day(table, part, dt, columns, materialize=False)
 
     with ThreadPoolExecutor(max_workers=len(INDEX_TYPES)) as pool:
-        for done in [pool.submit(replace, t) for t in INDEX_TYPES]:
+        for done in [pool.submit(refresh, t) for t in INDEX_TYPES]:
             done.result()
-    return staged
+    discard(store.spark, path)
+    return read_indexes(store, dt)
 
 
 def read_indexes(store: TagStore, dt: str) -> DataFrame:
@@ -185,23 +179,23 @@ def merge_profile(store: TagStore, defs: list[TagDef], dt: str, export_path: str
     return profile
 
 
-def daily_run(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, dt: str,
+def daily_run(spark: SparkSession, cat: Catalog, store: TagStore, dt: str,
               export_path: str) -> DataFrame:
     """Compute all tags, merge and store the profile, export it and rebuild the indexes for ``dt``.
 
     Every step replaces only its own day, so running it again after a stop at
     any stage leaves the same tables as one uninterrupted run.
     """
-    defs = compute_all_tags(spark, snap, store, dt)
+    defs = compute_all_tags(spark, cat, store, dt)
     profile = merge_profile(store, defs, dt, export_path)
     build_indexes(store, profile, defs, dt)
     return profile
 
 
-def backfill(spark: SparkSession, snap: CatalogSnapshot, store: TagStore, task_id: int,
+def backfill(spark: SparkSession, cat: Catalog, store: TagStore, task_id: int,
              days: list[str]) -> str:
     """Recompute one tag for each of ``days`` (its SQL sees the day as ``:dt``)."""
     table = ""
     for day in days:
-        table = compute_tag(spark, snap, store, task_id, day)
+        table = compute_tag(spark, cat, store, task_id, day)
     return table

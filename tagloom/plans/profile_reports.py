@@ -12,32 +12,32 @@ from pyspark.sql import functions as F
 from tagloom.operators import profile as P
 from tagloom.operators.index import with_member
 from tagloom.plans import jobs
-from tagloom.plans.context import new_store, open_catalog, profile_codes, stored_tags
+from tagloom.plans.context import enabled_codes, new_store, open_catalog, profile_codes, stored_tags
 from tagloom.session import cut_lineage, fresh_dir
 
 
 def tag_union(spark: SparkSession, base: str, dt: str) -> DataFrame:
     """Distinct (uid, tag_value, tag_code) of the day's enabled tags."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     return P.tag_union(P.tag_day(stored_tags(spark, base), dt, codes))
 
 
 def tag_conflict_max(spark: SparkSession, base: str, dt: str) -> DataFrame:
     """One value per (uid, enabled tag) for the day: the greatest in string order."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     return P.tag_conflict_max(P.tag_day(stored_tags(spark, base), dt, codes)) \
         .select("uid", "tag_code", "tag_value")
 
 
 def profile_pivot(spark: SparkSession, base: str, dt: str) -> DataFrame:
     """The day's wide profile, computed without storing it."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     return jobs.build_profile(stored_tags(spark, base), codes, dt)
 
 
 def profile_unpivot(spark: SparkSession, base: str, dt: str, keep_missing: bool = False) -> DataFrame:
     """The day's profile back in long form, one row per non-NULL cell."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     wide = jobs.build_profile(stored_tags(spark, base), codes, dt)
     return P.profile_unpivot(wide, codes, keep_missing)
 
@@ -67,19 +67,19 @@ def profile_scan(spark: SparkSession, base: str, dt: str, other_days: tuple[str,
 
 def profile_day_diff(spark: SparkSession, base: str, old_dt: str, new_dt: str) -> DataFrame:
     """Cells of enabled tags whose value differs between two days' profiles."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     return P.profile_day_diff(stored_tags(spark, base), codes, old_dt, new_dt)
 
 
 def tag_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per stored day and enabled tag: profile users with a value and their share."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     return P.tag_coverage(stored_tags(spark, base), codes)
 
 
 def profile_history(spark: SparkSession, base: str, tag_code: str) -> DataFrame:
     """Each user's value of one tag on every stored day, with whether it changed."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     return P.profile_history(stored_tags(spark, base), codes, tag_code)
 
 
@@ -91,14 +91,14 @@ def value_counts(cells: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def tag_value_counts(spark: SparkSession, base: str, dt: str) -> DataFrame:
     """Users per value of every enabled tag on the day: the audience sizing report."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     cells = P.tag_conflict_max(P.tag_day(stored_tags(spark, base), dt, codes))
     return value_counts(cells, ("tag_code", "tag_value")).select("tag_code", "tag_value", "users")
 
 
 def tag_value_trend(spark: SparkSession, base: str) -> DataFrame:
     """Users per tag value on every stored day and on the stored day before it."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     rows = stored_tags(spark, base)
     # Small once aggregated, and read twice below: stored once.
     counts = cut_lineage(value_counts(P.all_days_profile_long(rows, codes), ("dt", "tag_code", "tag_value")),
@@ -130,7 +130,7 @@ def band_of(value, bands=AMOUNT_BANDS):
 
 def tag_value_bands(spark: SparkSession, base: str, dt: str, tag_code: str) -> DataFrame:
     """Users per amount band of a near-unique decimal tag, so its index stays small."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     cells = P.tag_conflict_max(P.tag_day(stored_tags(spark, base), dt, codes)) \
         .where(F.col("tag_code") == F.lit(tag_code))
     banded = cells.where(F.col("tag_value").isNotNull()).select(
@@ -140,7 +140,7 @@ def tag_value_bands(spark: SparkSession, base: str, dt: str, tag_code: str) -> D
 
 def export_profile_files(spark: SparkSession, base: str, dt: str, path: str | None = None) -> DataFrame:
     """Write the day's profile as files sorted by uid text and read the folder back."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     target = path or fresh_dir(spark, "profile-export")
     jobs.export_profile_files(jobs.build_profile(stored_tags(spark, base), codes, dt), target)
     return spark.read.parquet(target)
@@ -247,7 +247,7 @@ FROM v GROUP BY 1"""
 
 def tag_freshness(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     """Per enabled tag: the last stored day with rows, its row count and the days since ``as_of``."""
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     rows = stored_tags(spark, base).where(F.col("tag_code").isin(*codes))
     per_day = rows.groupBy("tag_code", "dt").agg(F.count("*").alias("rows"))
     last = per_day.groupBy("tag_code").agg(F.max(F.struct("dt", "rows")).alias("_l"))
@@ -278,7 +278,7 @@ def tag_value_drift(spark: SparkSession, base: str) -> DataFrame:
     over the values seen on either day.  A large index flags a tag whose
     distribution jumped, usually a broken task.
     """
-    codes = profile_codes(open_catalog(spark, base))
+    codes = enabled_codes(spark, base)
     rows = stored_tags(spark, base)
     counts = cut_lineage(value_counts(P.all_days_profile_long(rows, codes), ("dt", "tag_code", "tag_value")),
                          "drift-counts")

@@ -14,11 +14,11 @@ from tagloom.plans import jobs
 from tagloom.plans.context import new_store, open_catalog, stored_tags, with_warehouse
 from tagloom.plans.storage import TagStore
 from tagloom.session import fresh_dir
-from tagloom.sources.catalog import CatalogSnapshot
+from tagloom.sources.catalog import Catalog
 
 
-def _task_sql(snap: CatalogSnapshot, task_id: int) -> str:
-    task = next((r for r in snap.task_rows if r.id == task_id), None)
+def _task_sql(snap: Catalog, task_id: int) -> str:
+    task = snap.tasks.where(F.col("id") == task_id).head()
     if task is None:
         raise ValueError(f"task {task_id} does not exist")
     return task.task_sql
@@ -128,7 +128,7 @@ def unmatched_raw_values(spark: SparkSession, base: str) -> DataFrame:
 def tag_long_form(spark: SparkSession, base: str, tag_id: int, dt: str) -> DataFrame:
     """One stored tag's rows of a day as (uid, lower-case code, value text)."""
     snap = open_catalog(spark, base)
-    tag = next((r for r in snap.tag_rows if r.id == tag_id), None)
+    tag = snap.tags.where(F.col("id") == tag_id).head()
     if tag is None or tag.tag_code is None:
         raise ValueError(f"tag {tag_id} does not exist")
     code = tag.tag_code.lower()

@@ -1,24 +1,20 @@
-"""The tag catalog: tasks, tags and value rules, read once per run.
+"""The tag catalog: tasks, tags and value rules, copied once per run.
 
 The catalog is configuration, not user data: it decides which SQL runs and
-which columns the profile has.  It is read once into a consistent snapshot
-(so every stage of a run sees the same enabled tags) and kept as small local
-relations that Spark can broadcast with an exact size.
+which columns the profile has.  A run copies it once into the shared folder, so
+that all of its stages see the same enabled tags.  Only the definitions of
+enabled tags, as many as the profile has columns, reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.session import cut_lineage
 from tagloom.sources.warehouse import TAG_INFO, TASK_INFO, TASK_TAG_RULE, read_table
 
-# A catalog is expected to hold at most this many rows per table; a larger one
-# is almost certainly user data given by mistake and must not reach the driver.
-MAX_CATALOG_ROWS = 1_000_000
-
-
 @dataclass(frozen=True)
 class Catalog:
     tasks: DataFrame
@@ -30,16 +26,6 @@ class Catalog:
         return self.tasks.sparkSession
 
 
-@dataclass(frozen=True)
-class CatalogSnapshot:
-    """Driver-side rows of the catalog plus DataFrames built from exactly those rows."""
-
-    catalog: Catalog
-    task_rows: tuple[Row, ...]
-    tag_rows: tuple[Row, ...]
-    rule_rows: tuple[Row, ...]
-
-
 def catalog_from_files(spark: SparkSession, base: str) -> Catalog:
     """The three catalog tables stored as Parquet under ``base``."""
     return Catalog(
@@ -61,22 +47,7 @@ def catalog_from_jdbc(spark: SparkSession, url: str, properties: dict[str, str]
     return Catalog(load(tables[0], TASK_INFO), load(tables[1], TAG_INFO), load(tables[2], TASK_TAG_RULE))
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list[Row]:
-    rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CATALOG_ROWS} rows; it is not a catalog")
-    return rows
-
-
-def snapshot(catalog: Catalog) -> CatalogSnapshot:
-    """Read the catalog once; all later stages use these rows only."""
-    spark = catalog.spark
-    tasks = _bounded_rows(catalog.tasks.select([f.name for f in TASK_INFO.fields]), "task_info")
-    tags = _bounded_rows(catalog.tags.select([f.name for f in TAG_INFO.fields]), "tag_info")
-    rules = _bounded_rows(catalog.rules.select([f.name for f in TASK_TAG_RULE.fields]), "task_tag_rule")
-    frozen = Catalog(
-        tasks=spark.createDataFrame(tasks, TASK_INFO),
-        tags=spark.createDataFrame(tags, TAG_INFO),
-        rules=spark.createDataFrame(rules, TASK_TAG_RULE),
-    )
-    return CatalogSnapshot(frozen, tuple(tasks), tuple(tags), tuple(rules))
+def snapshot(catalog: Catalog) -> Catalog:
+    """Copy the catalog once; all later stages of a run use this copy only."""
+    return Catalog(*(cut_lineage(table.select(schema.fieldNames()), "catalog") for table, schema in (
+        (catalog.tasks, TASK_INFO), (catalog.tags, TAG_INFO), (catalog.rules, TASK_TAG_RULE))))
