@@ -40,17 +40,21 @@ def gather(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def compare_in_groups(rows: DataFrame, keys: list[str], row: Column,
-                      compare: Callable[[pd.DataFrame, pd.DataFrame | None], pd.DataFrame], schema: str) -> DataFrame:
+                      compare: Callable[[pd.DataFrame, pd.DataFrame | None], pd.DataFrame], schema: str,
+                      most_rows: int = BLOCK_ROWS) -> DataFrame:
     """Run ``compare`` on all pairs of rows that share ``keys``, block against block.
 
     ``compare(a, b)`` gets two blocks of one group, or one block and None for
     the pairs within it.  ``row`` identifies a row and deals it to a block.
-    ``rows`` should be a stored table, as it is read twice.
+    ``rows`` should be a stored table, as it is read twice.  Every row is copied
+    once per block of its group; blocks of up to ``most_rows`` in groups of more
+    than eight blocks keep these copies few.
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
+    block = F.greatest(F.lit(BLOCK_ROWS), F.least(F.lit(most_rows), F.col("_n") / 8))
     large, _ = stage(sizes.where(F.col("_n") > BLOCK_ROWS)
-                     .select(*keys, F.ceil(F.col("_n") / BLOCK_ROWS).cast("int").alias("_blocks")), "large-groups")
+                     .select(*keys, F.ceil(F.col("_n") / block).cast("int").alias("_blocks")), "large-groups")
     pieces = max(1, rows.count() // PIECE_ROWS)
     group = F.xxhash64(*keys)
     dealt = (

@@ -2,8 +2,9 @@
 
 A vector is described by its nearest reference vectors (pivots), in order of
 nearness.  Close vectors see much the same pivots, so partners are found in the
-inverted lists of a vector's pivots: a pair that shares enough of them is a
-candidate, and its cosine is then computed.
+inverted lists of a vector's pivots: the cosine of every pair in a list is
+computed.  Pivots lie well apart, so a dense group has one of its own at most and
+its members meet in that pivot's list, however many they are.
 """
 
 from __future__ import annotations
@@ -19,21 +20,41 @@ from tagloom.session import cut_lineage
 
 MIN_COSINE = 0.93
 NEAREST = 8
-SHARED = 2
 FEWEST_PIVOTS, MOST_PIVOTS = 32, 1024
+#: In groups whose members are more alike than this, several pivots would part near copies.
+MOST_ALIKE = 0.5
+CANDIDATES = 4
+BLOCK_ROWS = 5_000
 
 
 def _choose_pivots(vectors: DataFrame) -> np.ndarray:
-    """About as many pivots as the square root of the number of vectors, within bounds, by smallest hash."""
-    n = int(np.clip(2 ** np.ceil(np.log2(max(vectors.count(), 1)) / 2), FEWEST_PIVOTS, MOST_PIVOTS))
-    rows = [r["vector"] for r in vectors.orderBy("hash_a", "hash_b").limit(n).select("vector").collect()]
-    size = max(map(len, rows), default=1)
-    pivots = np.array([r + [0.0] * (size - len(r)) for r in rows]).reshape(len(rows), size)
-    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    """At most about the square root of the number of vectors, within bounds, by smallest hash.
 
+    Candidates whose cosine with a chosen pivot reaches ``MOST_ALIKE`` are passed over.
+    """
+    n = int(np.clip(2 ** np.ceil(np.log2(max(vectors.count(), 1)) / 2), FEWEST_PIVOTS, MOST_PIVOTS))
+    found = vectors.orderBy("hash_a", "hash_b").limit(CANDIDATES * n).select("vector").toArrow()["vector"]
+    rows = [v.values.to_numpy(zero_copy_only=False) for v in found]
+    x = np.zeros((len(rows), max(map(len, rows), default=1)))
+    for k, row in enumerate(rows):
+        x[k, :len(row)] = row
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    chosen, alike = [], np.zeros(len(x), bool)
+    while len(chosen) < n and not alike.all():
+        chosen.append(int(alike.argmin()))
+        alike |= x @ x[chosen[-1]] >= MOST_ALIKE
+        alike[chosen[-1]] = True
+    return x[chosen]
+
+
+def nearest_pivots(vector: Column, pivots: np.ndarray, min_cosine: float, nearest: int = NEAREST) -> Column:
+    """The numbers of the nearest pivots of each vector, the nearest first.
+
+    A partner's nearest pivot is farther than the vector's own by twice the
+    angle of ``min_cosine`` at most; the first number stands in for pivots beyond that.
+    """
+    reach = 2 * np.arccos(np.clip(min_cosine, -1, 1)) + 1e-6
 
-def nearest_pivots(vector: Column, pivots: np.ndarray, nearest: int = NEAREST) -> Column:
-    """The numbers of the nearest pivots of each vector, the nearest first."""
     @F.arrow_udf("array<int>")
     def permutation(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
@@ -44,43 +65,49 @@ def nearest_pivots(vector: Column, pivots: np.ndarray, nearest: int = NEAREST) -
             shared = min(size, pivots.shape[1])
             for at in range(0, len(rows), 2048):
                 part = rows[at:at + 2048]
-                x = values[starts[part][:, None] + np.arange(shared)].astype(np.float64)
-                found[part] = np.argsort(-(x @ pivots[:, :shared].T), axis=1, kind="stable")[:, :found.shape[1]]
+                x = values[starts[part][:, None] + np.arange(size)].astype(np.float64)
+                cosines = x[:, :shared] @ pivots[:, :shared].T / np.linalg.norm(x, axis=1, keepdims=True)
+                order = np.argsort(-cosines, axis=1, kind="stable")[:, :found.shape[1]]
+                angles = np.arccos(np.clip(np.take_along_axis(cosines, order, axis=1), -1, 1))
+                found[part] = np.where(angles <= angles[:, :1] + reach, order, order[:, :1])
         return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
 
     return permutation(vector)
 
 
-def _close_pairs(n_pivots: int, shared: int, min_cosine: float):
+def _close_pairs(min_cosine: float):
     """Compare two blocks of one pivot's list; a pair belongs to the list of the first pivot that it shares."""
     def compare(a: pd.DataFrame, b: pd.DataFrame | None) -> pd.DataFrame:
         rows = a if b is None else pd.concat([a, b])
-        pivot = int(rows["pivot"].iloc[0])
-        seen = np.zeros((len(rows), n_pivots), np.float32)
-        np.put_along_axis(seen, np.stack(rows["nearest"].to_numpy()).astype(np.int64), 1, axis=1)
+        nearest, pivot = np.stack(rows["nearest"].to_numpy()), int(rows["pivot"].iloc[0])
+        # One column for every earlier pivot, and a last one for this and all later ones.
+        earlier, column = np.unique(np.minimum(nearest, pivot), return_inverse=True)
+        seen = np.zeros((len(rows), len(earlier)), np.float32)
+        np.put_along_axis(seen, column.reshape(nearest.shape), 1, axis=1)
+        seen = seen[:, :-1]
         x = np.stack(rows["vector"].to_numpy()).astype(np.float64)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        times, links = rows["times"].to_numpy(), np.zeros(len(rows), np.int64)
+        times, links, root = rows["times"].to_numpy().astype(np.float64), np.zeros(len(rows)), np.arange(len(rows))
         right_from = 0 if b is None else len(a)
-        root, left, right = np.arange(len(rows)), [], []
         for at in range(0, len(a), 256):
-            mine, others = seen[at:min(at + 256, len(a))], seen[right_from:]
-            candidate = (mine @ others.T >= shared) & (mine[:, :pivot] @ others[:, :pivot].T == 0)
-            i, j = np.nonzero(candidate)
-            i, j = i + at, j + right_from
-            i, j = i[i < j], j[i < j]
-            close = np.concatenate([np.zeros(0, bool), *(
-                np.einsum("ij,ij->i", x[i[k:k + 65_536]], x[j[k:k + 65_536]]) >= min_cosine
-                for k in range(0, len(i), 65_536))])
-            i, j = i[close], j[close]
-            np.add.at(links, i, times[j])
-            np.add.at(links, j, times[i])
-            left.append(i)
-            right.append(j)
-        root = linking.gather(len(rows), np.concatenate(left), np.concatenate(right))
+            mine = slice(at, min(at + 256, len(a)))
+            close = x[mine] @ x[right_from:].T >= min_cosine
+            if b is None:
+                close = np.triu(close, at + 1)
+            some = np.flatnonzero(close.any(axis=0))
+            close = close[:, some] & (seen[mine] @ seen[right_from + some].T == 0)
+            some, close = some[close.any(axis=0)] + right_from, close[:, close.any(axis=0)]
+            if not len(some):
+                continue
+            links[mine] += close @ times[some]
+            links[some] += times[mine] @ close
+            # Once each vector is joined to its first partner, few pairs are left that join anything.
+            root = linking.gather(len(rows), root[at + close.argmax(axis=0)], root[some])[root]
+            i, j = np.nonzero(close & (root[mine][:, None] != root[some]))
+            root = linking.gather(len(rows), root[i + at], root[some[j]])[root]
         linked = np.flatnonzero(links)
         ids = rows["id"].to_numpy()
-        return pd.DataFrame({"id": ids[linked], "to": ids[root[linked]], "links": links[linked]})
+        return pd.DataFrame({"id": ids[linked], "to": ids[root[linked]], "links": links[linked].astype(np.int64)})
 
     return compare
 
@@ -108,11 +135,11 @@ def near_vectors(vectors: DataFrame, id_column: str, vector: str, label: str,
         F.first("vector").alias("vector")), "distinct-vectors")
     pivots = _choose_pivots(distinct)
     listed = cut_lineage(
-        distinct.withColumn("nearest", nearest_pivots(v, pivots)).withColumn("length", F.size("vector"))
-        .select("id", "times", "label", "length", "vector", "nearest", F.explode("nearest").alias("pivot")), "pivot-lists")
+        distinct.withColumn("nearest", nearest_pivots(v, pivots, min_cosine)).withColumn("length", F.size("vector"))
+        .select("id", "times", "label", "length", "vector", "nearest", F.explode(F.array_distinct("nearest")).alias("pivot")), "pivot-lists")
     found = cut_lineage(linking.compare_in_groups(
-        listed, ["label", "length", "pivot"], F.col("id"), _close_pairs(len(pivots), min(SHARED, len(pivots)), min_cosine),
-        "id long, to long, links long"), "found-links")
+        listed, ["label", "length", "pivot"], F.col("id"), _close_pairs(min_cosine),
+        "id long, to long, links long", BLOCK_ROWS), "found-links")
     groups = linking.components(found.select("id", "to"))
     result = cut_lineage(
         distinct.select("hash_a", "hash_b", "id", "times")

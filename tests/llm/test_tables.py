@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagloom.llm import archives, pivots, url_lists
@@ -28,6 +29,23 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["component_id"] == k for k in range(900, 905))
 
 
+@pytest.mark.parametrize("n", [12_000, 310_000])
+def test_large_groups_of_near_copies_keep_their_links(spark, n):
+    draw = np.random.default_rng(7)
+    x = draw.normal(size=(n, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:n // 3] = 0.96 ** 0.5 * x[-1] + 0.04 ** 0.5 * x[:n // 3]
+    x = x.astype(np.float32)
+    rows = pa.table({"i": np.arange(n), "v": pa.FixedSizeListArray.from_arrays(x.ravel(), 64).cast(pa.list_(pa.float32())),
+                     "l": np.zeros(n, np.int64)})
+    found = pivots.near_vectors(spark.createDataFrame(rows), "i", "v", "l") \
+        .where(f"id < {n // 3}").orderBy("id").toPandas()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit[:n // 3:n // 300] @ unit.T >= 0.93).sum(axis=1) - 1
+    assert found["n_links"][::n // 300].sum() >= 0.99 * links.sum()
+    assert (found["component_id"] == 0).all()
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a.org/é x", "<p>é</p>" * 50), (2, None, None), (3, "u", "<p>é</p>" * 50), (4, "u", "")]
     pages = spark.createDataFrame(pages + [(k, "u", f"<p>page {k}</p>" * 40) for k in range(5, 200)],
