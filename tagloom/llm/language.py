@@ -170,6 +170,11 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float, text: str = "text") -> DataFrame:
-    """The rows whose language is determined with at least this score, with their columns as they were."""
+    """The rows whose language is determined with at least this score, with their columns as they were.
+
+    If the model knows no language, nothing speaks against a text that has letters, and it is kept.
+    """
+    if not model.families:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     found = identify(F.col(text), model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least_score))

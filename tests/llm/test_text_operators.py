@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tagloom.llm import fingerprints, language, mixing, ngrams, pieces, preference, repetition
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -111,6 +112,12 @@ def test_languages_held_out(spark):
     assert all(r["lang"] == r["p"]["lang_pred"] for r in found)
 
 
+def test_documents_without_any_known_language_are_kept(spark):
+    rows = [(1, "some plain words", None), (2, "des mots simples", None), (3, "12 #", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.language_id(spark, docs, "").collect()} == {1, 2}
+
+
 def test_preferences_held_out(spark):
     draw = random.Random(3)
     good = lambda: " ".join(draw.choices(["plain", "words", "that", "read", "well"], k=60))
