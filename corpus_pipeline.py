@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tagloom.llm import fingerprints, language, mixing, pieces, queries, repetition
 from tagloom.session import cut_lineage
 
-LEAST_LANGUAGE_SCORE = 0.5
+#: Just below the lowest score of held-out texts in known languages.
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

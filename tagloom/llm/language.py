@@ -97,7 +97,10 @@ class LanguageModel:
         return (own == a) - (own == b)
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The language of each row and how sure both steps are, from 0 to 1."""
+        """The language of each row and how sure both steps are, from 0 (undecided) to 1.
+
+        A step with a single class has nothing to decide and leaves the score as it is.
+        """
         wins = 1 / (1 + np.exp(-4 * (x @ self.weights[:, :-1].T + self.weights[:, -1])))
 
         def choose(step: int, classes: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +111,8 @@ class LanguageModel:
                 if at == step:
                     votes[:, classes.index(a)] += wins[:, k]
                     votes[:, classes.index(b)] += 1 - wins[:, k]
-            return votes.argmax(axis=1), votes.max(axis=1) / (len(classes) - 1)
+            # The best of undecided votes has a mean of one half.
+            return votes.argmax(axis=1), np.maximum(0, 2 * votes.max(axis=1) / (len(classes) - 1) - 1)
 
         family, sure = choose(0, list(self.families))
         language = np.full(len(x), UNDETERMINED, object)

@@ -112,6 +112,16 @@ def test_languages_held_out(spark):
     assert all(r["lang"] == r["p"]["lang_pred"] for r in found)
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    draw = random.Random(4)
+    syllables = {"en": ["th", "ing", "wh", "ed"], "fr": ["eau", "é", "oi", "que"], "zh": ["的", "是", "不", "了"],
+                 None: ["бж", "юл", "щи", "фы"]}
+    rows = [(" ".join("".join(draw.choices(s, k=3)) for _ in range(30)), c) for c, s in syllables.items() for _ in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    kept = corpus_pipeline.language_id(spark, docs, "").groupBy("lang").count().collect()
+    assert {r["lang"]: r["count"] for r in kept} == {"en": 40, "fr": 40, "zh": 40}
+
+
 def test_documents_without_any_known_language_are_kept(spark):
     rows = [(1, "some plain words", None), (2, "des mots simples", None), (3, "12 #", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
