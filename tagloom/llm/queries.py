@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import archives, fingerprints, language, mixing, ngrams, pieces, pivots, preference, repetition
+from tagloom.llm import (archives, chats, compression, fingerprints, language, mixing, ngrams, pieces, pivots, preference,
+                         repetition, whitening)
 from tagloom.session import cut_lineage, fresh_dir
 
 
@@ -109,3 +110,26 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
                          "text-scores")
     ngrams.release(docs, model)
     return scored
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the eight leading principal components, each with a variance of one.
+
+    ``deviation`` is null where it doesn't fit into 64 bits.
+    """
+    found = whitening.whiten(_read(spark, folder, "embeddings"), "vec_id", "embedding")
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+                        "whitened", "explained", "identity_error")
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Write all chats as training text and report what it says when it is read back."""
+    return chats.chat_digests(cut_lineage(chats.format_turns(conversations), "chats"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, with its error and that of its label, and a digest of the codebooks."""
+    found, books = compression.compress(_read(spark, folder, "embeddings"), "vec_id", "embedding", "label")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return found.select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error",
+                        F.sha2(F.lit(compression.codebook_text(books)).cast("binary"), 256).alias("codebooks_sha256"))
