@@ -57,20 +57,21 @@ class Template:
         return [self.begin, self.end, *self.other, *(t.opening for t in self.roles.values())]
 
 
-def _inside(template: Template) -> tuple[str, str]:
-    """Patterns for what stands before and after the backslashes that take a control string apart."""
-    quoted = [(re.escape(c[0]), re.escape(c[1:])) for c in template.controls]
-    return "|".join(rf"(?<={a})(?=\\*{b})" for a, b in quoted), "|".join(rf"(?<={a})\\(?=\\*{b})" for a, b in quoted)
+def _broken(template: Template) -> tuple[str, str]:
+    """Patterns for the first character of a control string, and for what follows the backslashes that take it apart."""
+    return "".join(sorted({re.escape(c[0]) for c in template.controls})), "|".join(re.escape(c[1:]) for c in template.controls)
 
 
 def escape(text: Column, template: Template) -> Column:
     """The text with one more backslash inside every control string, also in those that hold backslashes already."""
-    return F.regexp_replace(text, _inside(template)[0], r"\\")
+    first, rest = _broken(template)
+    return F.regexp_replace(text, rf"([{first}])(?=\\*(?:{rest}))", r"$1\\")
 
 
 def unescape(text: Column, template: Template) -> Column:
     """What :func:`escape` was given."""
-    return F.regexp_replace(text, _inside(template)[1], "")
+    first, rest = _broken(template)
+    return F.regexp_replace(text, rf"([{first}])\\(?=\\*(?:{rest}))", "$1")
 
 
 def format_turns(rows: DataFrame, template: Template = Template()) -> DataFrame:
