@@ -40,14 +40,8 @@ def bit_of(member: Column) -> Column:
     return member.bitwiseAND(BUCKET_SIZE - 1)
 
 
-def canonical_value(value: Column, value_type: Column) -> Column:
-    """A tag value as the canonical text of its declared type.
-
-    long: integer text, decimal: two places, date: yyyy-MM-dd, string: unchanged.
-    """
-    return (
-        F.when(value_type == "1", value.cast("bigint").cast("string"))
-        .when(value_type == "2", value.cast("decimal(6,2)").cast("string"))
-        .when(value_type == "4", value.cast("date").cast("string"))
-        .otherwise(value)
-    )
+def cast_or_fail(value: Column, target: str) -> Column:
+    """``value`` as the type ``target``; one that the type can't hold fails the job, under any ANSI setting."""
+    typed = value.try_cast(target)
+    refused = F.raise_error(F.concat(F.lit(f"value can't be stored as {target}: "), value.cast("string")))
+    return F.when(value.isNotNull() & typed.isNull(), refused.cast(target)).otherwise(typed)

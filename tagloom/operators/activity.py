@@ -200,3 +200,38 @@ def identity_components(log: DataFrame) -> DataFrame:
     user_nodes = users.select(F.lit("user").alias("node_type"), F.col("user_id").cast("string").alias("node"),
                               F.col("label").alias("identity_id"))
     return mid_nodes.unionByName(user_nodes)
+
+
+def log_owners(log: DataFrame) -> DataFrame:
+    """Every row with ``owner_id``: its own user, or else the one who last logged in on the device up to then.
+
+    Rows before a device's first login belong to that login's user; the smallest user counts among
+    logins at the same time.  Rows without a device or a time have no owner but their own user.  A device's rows
+    are only put in order within an hour each.  What carries over is one row per hour.
+    """
+    hour = F.date_trunc("hour", "ts")
+    known = F.col("user_id").isNotNull() & F.col("mid").isNotNull() & F.col("ts").isNotNull()
+    # The complement turns the order of users round, so that the greatest pair holds the smallest user.
+    latest = F.when(known, F.struct(F.col("ts").alias("ts"), F.bitwise_not("user_id").alias("user")))
+    earliest = F.when(known, F.struct(F.col("ts").alias("ts"), F.col("user_id").alias("user")))
+    device = Window.partitionBy("mid")
+    hours = log.where("mid IS NOT NULL AND ts IS NOT NULL").groupBy("mid", hour.alias("_hour")) \
+        .agg(F.max(latest).alias("_last"), F.min(earliest).alias("_first"))
+    carried = hours.select(
+        F.col("mid").alias("_mid"), F.col("_hour").alias("_at"), F.min("_first").over(device).alias("_first"),
+        F.max("_last").over(device.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    up_to_now = Window.partitionBy("mid", "_hour").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = log.withColumn("_hour", hour).withColumn("_now", F.max(latest).over(up_to_now))
+    owner = F.coalesce("user_id", F.bitwise_not(F.coalesce("_now.user", "_before.user")), "_first.user")
+    return rows.join(carried, (rows["mid"] == carried["_mid"]) & (rows["_hour"] == carried["_at"]), "left") \
+        .select(*[rows[c] for c in log.columns], owner.alias("owner_id"))
+
+
+def user_retention(log: DataFrame) -> DataFrame:
+    """Of the users first active on a day (``cohort_users``), how many are active again so many days later."""
+    days = logged_in(log).where("ts IS NOT NULL").select("user_id", F.to_date("ts").alias("day")).distinct()
+    seen = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    counts = seen.groupBy("first_day", F.datediff("day", "first_day").alias("days_after")) \
+        .agg(F.count("*").alias("active_users"))
+    cohort = F.sum(F.when(F.col("days_after") == 0, F.col("active_users"))).over(Window.partitionBy("first_day"))
+    return counts.select("first_day", "days_after", cohort.alias("cohort_users"), "active_users")

@@ -22,6 +22,8 @@ VALUE_TYPES = {
     "3": ("string", "string", "user_tag_value_string"),
     "4": ("date", "date", "user_tag_value_date"),
 }
+# Digits and places of decimal tags that declare none.
+DECIMAL = (6, 2)
 ENABLED_STATUS = "1"
 RESERVED_CODES = ("uid", "dt")
 CODE_PATTERN = "^[A-Za-z0-9_]+$"
@@ -39,11 +41,17 @@ class TagDef:
     task_id: int
     task_sql: str | None
     task_status: str | None
+    precision: tuple[int, int] = DECIMAL
 
     @property
     def table_name(self) -> str:
         return self.tag_code.lower()
 
+    @property
+    def declared_type(self) -> str:
+        """The Spark type of the tag's values; its table keeps dates as text."""
+        return "decimal({},{})".format(*self.precision) if self.value_type == "2" else VALUE_TYPES[self.value_type][1]
+
 
 def enabled_tags(cat: Catalog) -> DataFrame:
     """Tags whose task has status '1'; the tag's own columns, never the task's."""
@@ -174,7 +182,8 @@ def enabled_defs(cat: Catalog) -> list[TagDef]:
     live = cat.tasks.where(F.col("task_status") == ENABLED_STATUS) \
         .groupBy(F.col("id").alias("task_id")).agg(F.min("task_sql").alias("task_sql"))
     rows = cat.tags.join(live, cat.tags["tag_task_id"] == live["task_id"]).orderBy("id").collect()
-    return [TagDef(r.id, r.tag_code, r.tag_name, r.tag_value_type, r.task_id, r.task_sql, ENABLED_STATUS) for r in rows]
+    return [TagDef(r.id, r.tag_code, r.tag_name, r.tag_value_type, r.task_id, r.task_sql, ENABLED_STATUS,
+                   cat.precision(r.tag_code)) for r in rows]
 
 
 def definition_for_task(cat: Catalog, task_id: int) -> TagDef:
@@ -192,7 +201,7 @@ def definition_for_task(cat: Catalog, task_id: int) -> TagDef:
     if tag.tag_code is None or not _plain_code(tag.tag_code):
         raise ValueError(f"tag {tag.id} has an invalid code {tag.tag_code!r}")
     return TagDef(tag.id, tag.tag_code, tag.tag_name, tag.tag_value_type, task.id, task.task_sql,
-                  task.task_status)
+                  task.task_status, cat.precision(tag.tag_code))
 
 
 def _plain_code(code: str) -> bool:

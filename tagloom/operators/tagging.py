@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.catalog import VALUE_TYPES, TagDef
+from tagloom.functions.values import cast_or_fail
+from tagloom.operators.catalog import DECIMAL, VALUE_TYPES, TagDef
 
 # Rule sets up to this many keys are broadcast to every task; larger ones are joined by shuffle.
 BROADCAST_RULES = 200_000
@@ -62,19 +63,18 @@ def tag_rule_map(source: DataFrame, rules: DataFrame, rule_count: int | None = N
     )
 
 
-def tag_typed_value(rows: DataFrame, value_type: str, lenient: bool = False) -> DataFrame:
+def tag_typed_value(rows: DataFrame, value_type: str, lenient: bool = False,
+                    precision: tuple[int, int] = DECIMAL) -> DataFrame:
     """Cast ``tag_value`` to the declared type.
 
-    '1' bigint, '2' decimal(6,2) rounded half up, '3' and '4' string.  In strict mode a value
+    '1' bigint, '2' decimal of the given precision rounded half up, '3' and '4' string.  In strict mode a value
     that cannot be represented fails the job; in lenient mode it becomes NULL.
     """
     if value_type not in VALUE_TYPES:
         raise ValueError(f"unknown tag value type {value_type!r}")
-    target = VALUE_TYPES[value_type][1]
-    if target == "date":
-        target = "string"
+    target = {"1": "bigint", "2": "decimal({},{})".format(*precision)}.get(value_type, "string")
     value = F.col("tag_value")
-    typed = value.try_cast(target) if lenient else value.cast(target)
+    typed = value.try_cast(target) if lenient else cast_or_fail(value, target)
     return rows.select(F.col("uid").cast("string").alias("uid"), typed.alias("tag_value"))
 
 
@@ -83,7 +83,7 @@ def compute_tag_rows(spark: SparkSession, tag: TagDef, rules: DataFrame, rule_co
     """One tag's typed rows for a day: SQL, then rules (if any), then the declared type."""
     source = tag_sql_source(spark, tag.task_sql, dt)
     mapped = tag_rule_map(source, rules, rule_count) if rule_count > 0 else tag_passthrough(source)
-    return tag_typed_value(mapped, tag.value_type, lenient)
+    return tag_typed_value(mapped, tag.value_type, lenient, tag.precision)
 
 
 def tag_long_form(rows: DataFrame, tag_code: str) -> DataFrame:

@@ -13,18 +13,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.values import canonical_value
+from tagloom.functions.values import cast_or_fail
 from tagloom.operators.catalog import (VALUE_TYPES, TagDef, check_catalog, definition_for_task,
                                        effective_rules, enabled_defs)
 from tagloom.operators.index import bitmap_index, with_member
 from tagloom.operators.profile import profile_pivot, profile_unpivot, tag_day, union_all
-from tagloom.operators.tagging import compute_tag_rows, tag_long_form
+from tagloom.operators.tagging import compute_tag_rows, tag_long_form, tag_sql_source
 from tagloom.plans.storage import INDEX_TYPES, INDEX_VALUE_TYPES, TagStore
 from tagloom.session import discard, stage
 from tagloom.sources.catalog import Catalog
 
 # Independent tag tasks run as concurrent Spark jobs from this many driver threads.
 TAG_JOB_THREADS = 8
+REPAIR_DAYS_AT_ONCE = 3
 
 
 def task_rules(cat: Catalog, task_id: int) -> tuple[DataFrame, int]:
@@ -52,17 +53,23 @@ def compute_tag(spark: SparkSession, cat: Catalog, store: TagStore, task_id: int
 
 def store_tag_day(spark: SparkSession, cat: Catalog, store: TagStore, tag: TagDef, dt: str,
                   lenient: bool = False) -> str:
-    """Compute one tag for ``dt`` and replace that day of its table."""
+    """Compute one tag for ``dt`` and replace that day of its table.
+
+    SQL that names an unknown table or column fails before any write.
+    """
+    rows = tag_rows_for_day(spark, cat, tag, dt, lenient)
     table = store.tag_table(tag)
-    store.replace_day(table, tag_rows_for_day(spark, cat, tag, dt, lenient), dt, ["uid", "tag_value"])
+    store.replace_day(table, rows, dt, ["uid", "tag_value"])
     return table
 
 
 def compute_all_tags(spark: SparkSession, cat: Catalog, store: TagStore, dt: str,
                      threads: int = TAG_JOB_THREADS) -> list[TagDef]:
-    """Compute every enabled tag for ``dt``; the catalog is validated before any write."""
+    """Compute every enabled tag for ``dt``; the catalog and all SQL are validated before any write."""
     check_catalog(cat)
     defs = enabled_defs(cat)
+    for tag in defs:
+        tag_sql_source(spark, tag.task_sql, dt)
     for tag in defs:
         store.tag_table(tag)
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
@@ -89,15 +96,17 @@ def build_profile(rows: DataFrame, codes: list[str], dt: str) -> DataFrame:
 
 def index_cells(wide: DataFrame, defs: list[TagDef]) -> DataFrame:
     """Non-NULL profile cells with their index type, canonical typed text and integer member."""
-    codes = [d.table_name for d in defs]
-    kind = F.create_map(*[x for d in defs for x in (F.lit(d.table_name), F.lit(VALUE_TYPES[d.value_type][0]))])
-    code = F.create_map(*[x for d in defs for x in (F.lit(d.table_name), F.lit(d.value_type))])
-    cells = profile_unpivot(wide, codes)
-    typed = cells.select(
-        "uid", "tag_code",
-        kind[F.col("tag_code")].alias("index_type"),
-        canonical_value(F.col("tag_value"), code[F.col("tag_code")]).alias("tag_value"),
-    )
+    cells = profile_unpivot(wide, [d.table_name for d in defs])
+    same_type: dict[tuple[str, str], list[str]] = {}
+    for d in defs:
+        same_type.setdefault((VALUE_TYPES[d.value_type][0], d.declared_type), []).append(d.table_name)
+    index_type, value = F.lit(None).cast("string"), F.col("tag_value")
+    for (name, declared), codes in same_type.items():
+        index_type = F.when(F.col("tag_code").isin(codes), name).otherwise(index_type)
+        if declared != "string":
+            typed_text = cast_or_fail(F.col("tag_value"), declared).cast("string")
+            value = F.when(F.col("tag_code").isin(codes), typed_text).otherwise(value)
+    typed = cells.select("uid", "tag_code", index_type.alias("index_type"), value.alias("tag_value"))
     return with_member(typed, strict=True)
 
 
@@ -112,11 +121,11 @@ def build_indexes(store: TagStore, wide: DataFrame, defs: list[TagDef], dt: str)
     staged, path = stage(rows.select("index_type", *columns), "index")
 
     def refresh(index_type: str) -> None:
-        table = store.index_table(index_type)
-        part = staged.where(F.col("index_type") == index_type).select(
-            "tag_code", F.col("tag_value").cast(INDEX_VALUE_TYPES[index_type]).alias("tag_value"),
-            "bucket", "users", "us", "members")
-        store.replace_day(table, part, dt, columns, materialize=False)
+        def part(spark: SparkSession) -> DataFrame:
+            found = spark.read.schema(staged.schema).parquet(path).where(F.col("index_type") == index_type)
+            return found.withColumn("tag_value", F.col("tag_value").cast(INDEX_VALUE_TYPES[index_type]))
+
+        store.swap_day(store.index_table(index_type), part, dt, columns)
 
     with ThreadPoolExecutor(max_workers=len(INDEX_TYPES)) as pool:
         for done in [pool.submit(refresh, t) for t in INDEX_TYPES]:
@@ -126,13 +135,18 @@ def build_indexes(store: TagStore, wide: DataFrame, defs: list[TagDef], dt: str)
 
 
 def read_indexes(store: TagStore, dt: str) -> DataFrame:
-    """All four typed indexes of a day as (index_type, tag_code, tag_value text, bucket, users, us, members)."""
+    """All four typed indexes of a day as (index_type, tag_code, tag_value text, bucket, users, us, members).
+
+    Decimals have two places, or as many more as their value needs.
+    """
     parts = []
     for index_type in INDEX_TYPES:
         table = store.index_table(index_type)
+        text = F.col("tag_value").cast("string")
+        if index_type == "decimal":
+            text = F.regexp_replace(text, r"(\.\d\d\d*?)0+$", "$1")
         parts.append(store.read_day(table, dt).select(
-            F.lit(index_type).alias("index_type"), "tag_code",
-            F.col("tag_value").cast("string").alias("tag_value"), "bucket", "users", "us", "members"))
+            F.lit(index_type).alias("index_type"), "tag_code", text.alias("tag_value"), "bucket", "users", "us", "members"))
     return union_all(parts)
 
 
@@ -192,6 +206,33 @@ def daily_run(spark: SparkSession, cat: Catalog, store: TagStore, dt: str,
     return profile
 
 
+def repair_days(spark: SparkSession, cat: Catalog, store: TagStore, task_id: int, days: list[str],
+                exports: str) -> None:
+    """Recompute one corrected tag for ``days`` and renew these days' profiles, exports and indexes.
+
+    All other tags keep their stored rows and their SQL isn't run.  Each day is exported to
+    its own folder below ``exports``.  A stopped repair is finished by running it again.
+    """
+    check_catalog(cat, runs_sql=False)
+    defs = enabled_defs(cat)
+    backfill(spark, cat, store, task_id, days)
+    for tag in defs:
+        store.tag_table(tag)
+    for index_type in INDEX_TYPES:
+        store.index_table(index_type)
+
+    def renew(day: str) -> None:
+        build_indexes(store, merge_profile(store, defs, day, export_folder(exports, day)), defs, day)
+
+    with ThreadPoolExecutor(max_workers=REPAIR_DAYS_AT_ONCE) as pool:
+        list(pool.map(renew, days))
+
+
+def export_folder(exports: str, dt: str) -> str:
+    """Where a day's profile files lie below the folder of all exports."""
+    return f"{exports.rstrip('/')}/{dt}"
+
+
 def backfill(spark: SparkSession, cat: Catalog, store: TagStore, task_id: int,
              days: list[str]) -> str:
     """Recompute one tag for each of ``days`` (its SQL sees the day as ``:dt``)."""

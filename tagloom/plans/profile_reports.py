@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import profile as P
 from tagloom.operators.index import with_member
-from tagloom.plans import jobs
+from tagloom.plans import history, jobs
 from tagloom.plans.context import enabled_codes, new_store, open_catalog, profile_codes, stored_tags
 from tagloom.session import cut_lineage, fresh_dir
 
@@ -115,6 +115,16 @@ def tag_value_trend(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def tag_history_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's tag values as spans of stored days without a change, merged day by day."""
+    cells = P.all_days_profile_long(stored_tags(spark, base), enabled_codes(spark, base))
+    store = new_store(spark, "history")
+    # One row for each stored day.
+    for day in [r[0] for r in stored_tags(spark, base).select("dt").distinct().orderBy("dt").collect()]:
+        spans = history.add_day(store, cells.where((F.col("dt") == day) & F.col("tag_value").isNotNull()), day)
+    return spans
+
+
 # Amount bands for decimal tags: lower bound inclusive, upper bound exclusive.
 AMOUNT_BANDS = ((0, "0-100"), (100, "100-500"), (500, "500-1000"), (1000, "1000-5000"), (5000, "5000+"))
 
@@ -317,3 +327,11 @@ pairs AS (
   LEFT JOIN shares b ON b.dt = k.prev_dt AND b.tag_code = k.tag_code AND b.tag_value = k.tag_value)
 SELECT dt, tag_code, sum((p - q) * ln(p / q)) AS psi, CAST(count(*) AS INTEGER) AS "values"
 FROM pairs GROUP BY dt, tag_code"""
+
+TAG_HISTORY_SPANS_SQL = "WITH " + ALL_DAYS_CELLS_CTE + """,
+days AS (SELECT dt, row_number() OVER (ORDER BY dt) AS place, max(dt) OVER () AS last FROM (SELECT DISTINCT dt FROM tag_rows)),
+runs AS (
+  SELECT c.*, last, place - row_number() OVER (PARTITION BY uid, tag_code, tag_value ORDER BY dt) AS run
+  FROM cells c JOIN days USING (dt) WHERE tag_value IS NOT NULL)
+SELECT uid, tag_code, tag_value, min(dt) AS start_date, CASE WHEN max(dt) = last THEN '9999-12-31' ELSE max(dt) END AS end_date
+FROM runs GROUP BY uid, tag_code, tag_value, run, last"""

@@ -3,26 +3,29 @@
 A :class:`TagStore` is one database in the session catalog whose tables live
 in folders below one root.  Every write of a day is a replacement: the rows
 are first materialised (so a failing cast or an invalid id stops the run
-before the table is touched), then a static ``INSERT OVERWRITE ... PARTITION
-(dt = ...)`` swaps exactly that day, leaving the other days intact and
-emptying the day when there are no rows.  Reruns are therefore idempotent and
-a stopped run is repaired by running it again.
+before the table is touched), then written beside the stored day and put in its
+place, leaving the other days intact and emptying the day when there are no
+rows.  Reruns are therefore idempotent and a stopped run is repaired by running it again.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators.catalog import VALUE_TYPES, TagDef
+from tagloom.operators.catalog import TagDef
 from tagloom.session import discard, stage
 
 INDEX_TYPES = ("string", "long", "decimal", "date")
-INDEX_VALUE_TYPES = {"string": "string", "long": "bigint", "decimal": "decimal(6,2)", "date": "date"}
+INDEX_VALUE_TYPES = {"string": "string", "long": "bigint", "decimal": "decimal(38,10)", "date": "date"}
+HISTORY_TABLES = ("tag_value_spans", "tag_value_span_days")
 _NAME = re.compile(r"^[A-Za-z0-9_]+$")
+_PROFILE = re.compile(r"^tg_merge_profile_(\d{4})(\d\d)(\d\d)(?:_next)?$")
 
 
 def profile_table_name(dt: str) -> str:
@@ -42,6 +45,10 @@ class TagStore:
             raise ValueError(f"not a plain database name: {database!r}")
         self.spark, self.root, self.database = spark, root.rstrip("/"), database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :loc", args={"loc": self.root})
+        # A session of its own, whose writes keep a stored day until the new one is complete.
+        self._swaps = spark.newSession()
+        self._turns: dict[str, Lock] = defaultdict(Lock)
+        self._swaps.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     def qualified(self, table: str) -> str:
         if not _NAME.match(table):
@@ -51,16 +58,39 @@ class TagStore:
     def location(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _has_files(self, path: str) -> bool:
+    def has_files(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def _tables(self) -> list[str]:
+        """All tables below the store's folder, also those of earlier sessions."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in found.listStatus(folder)] if found.exists(folder) else []
+        return sorted(n for n in names if _NAME.match(n))
+
+    def profile_days(self) -> list[str]:
+        """The days that have a stored profile."""
+        found = {m.groups() for m in (_PROFILE.match(n) for n in self._tables()) if m}
+        return ["-".join(parts) for parts in sorted(found)]
+
+    def tag_tables(self) -> list[str]:
+        """The tables of all tags that were ever stored, whether the catalog still has them or not."""
+        others = {index_table_name(t) for t in INDEX_TYPES} | set(HISTORY_TABLES)
+        tables = [n for n in self._tables() if n not in others and not _PROFILE.match(n)]
+        for table in tables:
+            if not self.exists(table):
+                files = self.spark.read.option("recursiveFileLookup", True).parquet(self.location(table))
+                self.partitioned_table(table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files.schema), table)
+        return tables
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def _create_partitioned(self, table: str, columns: str, comment: str) -> str:
+    def partitioned_table(self, table: str, columns: str, comment: str) -> str:
+        """Create a table of one partition ``dt`` for each day if it is absent."""
         name = self.qualified(table)
         if not self.exists(table):
             self.spark.sql(
@@ -69,42 +99,36 @@ class TagStore:
                 args={"c": comment, "loc": self.location(table)},
             )
             # The folder may already hold days written by an earlier session.
-            if self._has_files(self.location(table)):
+            if self.has_files(self.location(table)):
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return table
 
     def tag_table(self, tag: TagDef) -> str:
         """Create the tag's table (``uid``, typed ``tag_value``, partition ``dt``) if absent."""
-        value_type = VALUE_TYPES[tag.value_type][1]
-        if value_type == "date":
-            value_type = "string"
-        return self._create_partitioned(tag.table_name, f"uid STRING, tag_value {value_type}",
+        value_type = "string" if tag.declared_type == "date" else tag.declared_type
+        return self.partitioned_table(tag.table_name, f"uid STRING, tag_value {value_type}",
                                         tag.tag_name or tag.tag_code)
 
-    def replace_day(self, table: str, rows: DataFrame, dt: str, columns: list[str],
-                    materialize: bool = True) -> None:
-        """Replace partition ``dt`` of ``table`` with ``rows``.
+    def replace_day(self, table: str, rows: DataFrame, dt: str, columns: list[str]) -> None:
+        """Replace partition ``dt`` of ``table`` with ``rows``, which are computed in full first."""
+        staged, path = stage(rows.select(*columns), "day")
+        self.swap_day(table, lambda spark: spark.read.schema(staged.schema).parquet(path), dt, columns)
+        discard(self.spark, path)
+
+    def swap_day(self, table: str, rows: Callable[[SparkSession], DataFrame], dt: str, columns: list[str]) -> None:
+        """Replace partition ``dt`` of ``table`` with stored rows, which ``rows`` reads in a given session.
 
-        Unless ``rows`` is already materialised, it is computed in full first, so an
-        error in it leaves the stored day untouched.
+        Writers of one table would use the same temporary folder, so they take turns.
         """
-        staged_path = None
-        if materialize:
-            staged, staged_path = stage(rows.select(*columns), "day")
-        else:
-            staged = rows.select(*columns)
-        view = f"_staged_{uuid.uuid4().hex[:12]}"
-        staged.createOrReplaceTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.qualified(table)} PARTITION (dt = :d) "
-                f"SELECT {', '.join(columns)} FROM {view}",
-                args={"d": dt},
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
-        if staged_path is not None:
-            discard(self.spark, staged_path)
+        found = rows(self._swaps).select(*columns)
+        with self._turns[table]:
+            if found.isEmpty():
+                nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in found.schema.fields)
+                self._swaps.sql(f"INSERT OVERWRITE {self.qualified(table)} PARTITION (dt = :d) SELECT {nothing} WHERE false",
+                                args={"d": dt})
+            else:
+                found.withColumn("dt", F.lit(dt)).write.insertInto(self.qualified(table), overwrite=True)
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def read_day(self, table: str, dt: str) -> DataFrame:
         """One day of a partitioned table; the ``dt`` filter prunes partitions."""
@@ -115,26 +139,35 @@ class TagStore:
 
     # Profiles: one table per day, replaced with its schema.
     def write_profile(self, wide: DataFrame, dt: str) -> str:
-        """Replace the day's profile; it is computed in full before the stored one goes."""
+        """Replace the day's profile with its schema.
+
+        The new one is complete beside the old one before that goes, so a stop at any point leaves one to read.
+        """
         table = profile_table_name(dt)
-        name = self.qualified(table)
-        staged, path = stage(wide, "profile")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        staged.write.mode("overwrite").option("path", self.location(table)).format("parquet") \
-            .saveAsTable(f"{self.database}.{table}")
-        discard(self.spark, path)
+        following = self._following(table)
+        wide.write.mode("overwrite").parquet(following)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.spark.read.schema(wide.schema).parquet(following).write.mode("overwrite") \
+            .option("path", self.location(table)).format("parquet").saveAsTable(f"{self.database}.{table}")
+        discard(self.spark, following)
         return table
 
+    def _following(self, table: str) -> str:
+        return self.location(table) + "_next"
+
     def read_profile(self, dt: str) -> DataFrame:
-        """The day's profile, also when an earlier session stored it and this one's catalog lacks it."""
+        """The day's profile, also when an earlier session stored it or was stopped while it did."""
         table = profile_table_name(dt)
+        whole = [path for path in (self.location(table), self._following(table)) if self.has_files(f"{path}/_SUCCESS")]
+        if whole and whole[0] != self.location(table):
+            return self.spark.read.parquet(whole[0])
         return self.spark.table(self.qualified(table)) if self.exists(table) \
             else self.spark.read.parquet(self.location(table))
 
     # Typed indexes: four tables partitioned by day.
     def index_table(self, index_type: str) -> str:
         value_type = INDEX_VALUE_TYPES[index_type]
-        return self._create_partitioned(
+        return self.partitioned_table(
             index_table_name(index_type),
             f"tag_code STRING, tag_value {value_type}, bucket BIGINT, users BIGINT, us BINARY, "
             "members ARRAY<BIGINT>",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import tagging as TG
-from tagloom.operators.catalog import check_catalog, definition_for_task, enabled_defs
+from tagloom.operators.catalog import TagDef, check_catalog, definition_for_task, enabled_defs
 from tagloom.operators.profile import union_all
 from tagloom.plans import jobs
 from tagloom.plans.context import new_store, open_catalog, stored_tags, with_warehouse
@@ -27,7 +27,7 @@ def _task_sql(snap: Catalog, task_id: int) -> str:
 def tag_sql_source(spark: SparkSession, base: str, task_id: int, dt: str | None = None) -> DataFrame:
     """A task's SELECT over the warehouse, reduced to uid and query_value."""
     snap = open_catalog(spark, base)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     return TG.tag_sql_source(spark, _task_sql(snap, task_id), dt)
 
 
@@ -40,7 +40,7 @@ def tag_passthrough(spark: SparkSession, base: str, task_id: int) -> DataFrame:
 def tag_rule_map(spark: SparkSession, base: str, task_id: int) -> DataFrame:
     """A ruled task's raw values mapped to label names (NULL when no rule matches)."""
     snap = open_catalog(spark, base)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     rules, count = jobs.task_rules(snap, task_id)
     return TG.tag_rule_map(TG.tag_sql_source(spark, _task_sql(snap, task_id)), rules, count)
 
@@ -49,7 +49,7 @@ def catalog_tag(spark: SparkSession, base: str, task_id: int, dt: str | None = N
                 lenient: bool = False) -> DataFrame:
     """The typed rows of the tag computed by ``task_id``, as the catalog defines it, not stored."""
     snap = open_catalog(spark, base)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     tag = definition_for_task(snap, task_id)
     return jobs.tag_rows_for_day(spark, snap, tag, dt, lenient)
 
@@ -68,7 +68,7 @@ def compute_tag(spark: SparkSession, base: str, task_id: int, dt: str,
                 store: TagStore | None = None) -> DataFrame:
     """Compute one tag for one day into its table and return the stored day as text."""
     snap = open_catalog(spark, base)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     store = store or new_store(spark)
     table = jobs.compute_tag(spark, snap, store, task_id, dt)
     return _read_back(store, table, [dt])
@@ -77,7 +77,7 @@ def compute_tag(spark: SparkSession, base: str, task_id: int, dt: str,
 def compute_all_tags(spark: SparkSession, base: str, dt: str, store: TagStore | None = None) -> DataFrame:
     """Compute every enabled tag for the day; returns all stored rows in long text form."""
     snap = open_catalog(spark, base)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     store = store or new_store(spark)
     defs = jobs.compute_all_tags(spark, snap, store, dt)
     return jobs.stored_long_rows(store, defs, dt).select("uid", "tag_code", "tag_value", "dt")
@@ -92,7 +92,7 @@ def backfill_tag_days(spark: SparkSession, base: str, task_id: int, start: str,
                       store: TagStore | None = None) -> DataFrame:
     """Recompute one tag for every day of an inclusive range and return those stored days."""
     snap = open_catalog(spark, base)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     store = store or new_store(spark)
     days = day_range(start, end)
     table = jobs.backfill(spark, snap, store, task_id, days)
@@ -104,7 +104,7 @@ def daily_tag_run(spark: SparkSession, base: str, dt: str, store: TagStore | Non
     """The whole day: tags, profile, export and indexes; returns the stored profile."""
     snap = open_catalog(spark, base)
     check_catalog(snap)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     store = store or new_store(spark)
     return jobs.daily_run(spark, snap, store, dt, export_path or fresh_dir(spark, "profile-export"))
 
@@ -112,7 +112,7 @@ def daily_tag_run(spark: SparkSession, base: str, dt: str, store: TagStore | Non
 def unmatched_raw_values(spark: SparkSession, base: str) -> DataFrame:
     """For every enabled ruled task: raw values no rule maps, with row and user counts."""
     snap = open_catalog(spark, base)
-    with_warehouse(spark, base)
+    with_warehouse(spark, base, snap.tasks)
     parts = []
     for tag in {t.task_id: t for t in enabled_defs(snap)}.values():
         rules, count = jobs.task_rules(snap, tag.task_id)
@@ -283,3 +283,57 @@ COMPUTE_ALL_TAGS_SQL = " UNION ALL ".join(
 DAILY_PROFILE_SQL = "SELECT uid, " + ", ".join(
     f"max(CASE WHEN tag_code = '{code}' THEN tag_value END) AS {code}" for code, _ in EXAMPLE_TAGS
 ) + " FROM (" + COMPUTE_ALL_TAGS_SQL + ") GROUP BY uid"
+
+
+def computed_tag(spark: SparkSession, base: str, tag: TagDef, dt: str, store: TagStore | None = None,
+                 lenient: bool = False) -> DataFrame:
+    """Compute a tag that no catalog holds yet, store it for one day and return the stored rows."""
+    snap = open_catalog(spark, base)
+    with_warehouse(spark, base, spark.createDataFrame([(tag.task_sql,)], "task_sql string"))
+    store = store or new_store(spark)
+    return store.read_day(jobs.store_tag_day(spark, snap, store, tag, dt, lenient), dt)
+
+
+# Paid and shipped totals outgrow four digits before the point.
+TOTAL_SPEND = TagDef(tag_id=0, tag_code="TG_TRADE_TOTAL_SPEND", tag_name="total spend", value_type="2", task_id=0, task_sql="""
+SELECT current.user_id AS uid, sum(current.total_amount) AS query_value
+FROM (SELECT max_by(struct(user_id, order_status, total_amount),
+                    struct(coalesce(operate_time, create_time), dt, order_status, total_amount, user_id)) AS current
+      FROM order_info GROUP BY id)
+WHERE current.user_id IS NOT NULL AND current.order_status IN ('1002', '1004') GROUP BY current.user_id""",
+                     task_status="1", precision=(26, 2))
+
+
+def total_spend_tag(spark: SparkSession, base: str, dt: str, store: TagStore | None = None) -> DataFrame:
+    """Each buyer's total spend, taken through the tag table, a profile and the decimal index without rounding."""
+    store = store or new_store(spark)
+    rows = computed_tag(spark, base, TOTAL_SPEND, dt, store)
+    jobs.build_indexes(store, jobs.merge_profile(store, [TOTAL_SPEND], dt), [TOTAL_SPEND], dt)
+    return rows.select("uid", "tag_value")
+
+
+QUIET_DAYS = TagDef(tag_id=0, tag_code="TG_TRADE_QUIET_DAYS", tag_name="days since the last order", value_type="1", task_id=0,
+                    task_sql="""
+SELECT u.member AS uid, datediff(:dt, max(o.day)) AS query_value
+FROM (SELECT DISTINCT try_cast(uid AS bigint) AS member FROM tag_rows
+      WHERE dt = :dt AND tag_code = 'tg_trade_consume_level' AND tag_value = 'high' AND uid RLIKE '^[0-9]+$') u
+LEFT JOIN (SELECT DISTINCT user_id, to_date(create_time) AS day FROM order_info) o ON o.user_id = u.member AND o.day <= :dt
+WHERE u.member IS NOT NULL GROUP BY u.member""", task_status="1")
+
+
+def tag_over_any_table(spark: SparkSession, base: str, dt: str) -> DataFrame:
+    """Days since the last order of high spenders, a tag whose SQL reads stored tag values too."""
+    return computed_tag(spark, base, QUIET_DAYS, dt).select("uid", "tag_value", "dt")
+
+
+TOTAL_SPEND_TAG_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS uid, CAST(sum(total_amount) AS DECIMAL(26, 2)) AS tag_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce(operate_time, create_time) DESC, dt DESC,
+    order_status DESC NULLS LAST, total_amount DESC NULLS LAST, user_id DESC NULLS LAST) AS place FROM order_info)
+WHERE place = 1 AND user_id IS NOT NULL AND order_status IN ('1002', '1004') GROUP BY user_id"""
+
+QUIET_DAYS_TAG_SQL = """
+WITH users AS (SELECT DISTINCT CAST(uid AS BIGINT) AS member FROM tag_rows
+  WHERE dt = '{dt}' AND tag_code = 'tg_trade_consume_level' AND tag_value = 'high' AND regexp_full_match(uid, '[0-9]+'))
+SELECT CAST(member AS VARCHAR) AS uid, DATE '{dt}' - max(CAST(create_time AS DATE)) AS tag_value, '{dt}' AS dt
+FROM users LEFT JOIN order_info ON user_id = member AND CAST(create_time AS DATE) <= DATE '{dt}' GROUP BY member"""

@@ -108,6 +108,17 @@ def identity_stitch(spark: SparkSession, base: str) -> DataFrame:
     return ACT.identity_components(read_table(spark, base, "action_log"))
 
 
+def anonymous_log_owner(spark: SparkSession, base: str) -> DataFrame:
+    """The log with an owner for every row whose device has a login."""
+    log = read_table(spark, base, "action_log").select("mid", "user_id", "page_id", "action_id", "ts", "dt")
+    return ACT.log_owners(log)
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Users active again, by their first active day and the days since."""
+    return ACT.user_retention(read_table(spark, base, "action_log"))
+
+
 # Expected results as SQL (DuckDB dialect, tables as views under their own names) stating
 # what the jobs above return; the tests compare each job with it.
 
@@ -282,3 +293,17 @@ SELECT 'mid' AS node_type, m.mid AS node, (SELECT min(ul.identity_id) FROM e JOI
 FROM (SELECT DISTINCT mid FROM action_log) m
 UNION ALL
 SELECT 'user', CAST(user_id AS VARCHAR), identity_id FROM ul"""
+
+ANONYMOUS_LOG_OWNER_SQL = """
+WITH logins AS (
+  SELECT mid, ts, min(user_id) AS who FROM action_log WHERE user_id IS NOT NULL GROUP BY mid, ts),
+earliest AS (SELECT mid, arg_min(who, ts) AS who FROM logins GROUP BY mid)
+SELECT a.mid, a.user_id, a.page_id, a.action_id, a.ts, a.dt, coalesce(a.user_id, l.who, e.who) AS owner_id
+FROM action_log a ASOF LEFT JOIN logins l ON a.mid = l.mid AND a.ts >= l.ts LEFT JOIN earliest e ON a.mid = e.mid"""
+
+USER_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT user_id, CAST(ts AS DATE) AS day FROM action_log WHERE user_id IS NOT NULL),
+seen AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM days),
+cohorts AS (SELECT first_day, count(DISTINCT user_id) AS cohort_users FROM seen GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, cohort_users, count(*) AS active_users
+FROM seen JOIN cohorts USING (first_day) GROUP BY ALL"""

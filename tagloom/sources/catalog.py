@@ -8,18 +8,25 @@ enabled tags, as many as the profile has columns, reach the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.session import cut_lineage
 from tagloom.sources.warehouse import TAG_INFO, TASK_INFO, TASK_TAG_RULE, read_table
 
+
 @dataclass(frozen=True)
 class Catalog:
+    """The three tables, and the digits and places of decimal tags that need others than the default."""
+
     tasks: DataFrame
     tags: DataFrame
     rules: DataFrame
+    precisions: dict[str, tuple[int, int]] = field(default_factory=dict)
+
+    def precision(self, tag_code: str | None) -> tuple[int, int]:
+        return {code.lower(): p for code, p in self.precisions.items()}.get((tag_code or "").lower(), (6, 2))
 
     @property
     def spark(self) -> SparkSession:
@@ -49,5 +56,6 @@ def catalog_from_jdbc(spark: SparkSession, url: str, properties: dict[str, str]
 
 def snapshot(catalog: Catalog) -> Catalog:
     """Copy the catalog once; all later stages of a run use this copy only."""
-    return Catalog(*(cut_lineage(table.select(schema.fieldNames()), "catalog") for table, schema in (
-        (catalog.tasks, TASK_INFO), (catalog.tags, TAG_INFO), (catalog.rules, TASK_TAG_RULE))))
+    tasks, tags, rules = (cut_lineage(table.select(schema.fieldNames()), "catalog") for table, schema in (
+        (catalog.tasks, TASK_INFO), (catalog.tags, TAG_INFO), (catalog.rules, TASK_TAG_RULE)))
+    return replace(catalog, tasks=tasks, tags=tags, rules=rules)
