@@ -117,18 +117,40 @@ def test_identity_components_by_union_find(spark, sf01):
     assert all(got[("mid", m)] is None for m in lonely)
 
 
-def test_gender_model_beats_the_majority_label_on_held_out_users(spark, sf01):
+def _tables(spark, sf01):
+    return read_table(spark, sf01, "action_log"), read_table(spark, sf01, "order_info")
+
+
+def _held_out(scores):
+    return scores.where("held_out AND gender IN ('M', 'F')").toPandas()
+
+
+def test_gender_scores_are_no_worse_than_the_share_of_men(spark, sf01):
+    current = DIM.dim_user_current(read_table(spark, sf01, "dim_user_zip"))
+    scores = M.gender_scores(current, *_tables(spark, sf01)).cache()
+    share = scores.where("NOT held_out AND gender IN ('M', 'F')").agg(F.avg((F.col("gender") == "M").cast("double"))).first()[0]
+    users = _held_out(scores)
+    men = users["gender"] == "M"
+    assert ((users["prob_male"] - men) ** 2).mean() <= 1.1 * ((share - men) ** 2).mean()
+    found = model_runs.predict_gender(spark, sf01)
+    assert found.count() == current.where("gender IS NULL OR gender = 'U'").count()
+    assert found.where("prob_male < 0 OR prob_male > 1 OR predicted <> if(prob_male >= 0.5, 'M', 'F')").isEmpty()
+
+
+@pytest.mark.parametrize("column, one_in", [("brand", 1), ("category", 10)])
+def test_gender_is_learned_where_behaviour_shows_it(spark, sf01, column, one_in):
+    """The stored log, but men and women (or a tenth of them) see brands or categories of their own."""
     current = DIM.dim_user_current(read_table(spark, sf01, "dim_user_zip"))
-    _, _, _, acc, majority, _ = M.gender_model(current, read_table(spark, sf01, "action_log"),
-                                               read_table(spark, sf01, "order_info"))
-    assert acc >= majority
-    pred = model_runs.predict_gender(spark, sf01)
-    unknown = current.where("gender is null or gender = 'U'").count()
-    assert pred.count() == unknown
-    assert pred.where("prob_male < 0 or prob_male > 1").isEmpty()
+    log, orders = _tables(spark, sf01)
+    marked = F.col("gender").isin("M", "F") & F.col(column).isNotNull() & (F.pmod(F.xxhash64("user_id"), F.lit(one_in)) == 0)
+    log = log.join(current.select(F.col("id").alias("user_id"), "gender"), "user_id", "left") \
+        .withColumn("marked", marked).withColumn(column, F.when(marked, F.concat("gender", F.lit(" only"))).otherwise(F.col(column)))
+    shown = log.where("marked").select(F.col("user_id").alias("id")).distinct()
+    users = _held_out(M.gender_scores(current, log.drop("gender", "marked"), orders).join(shown, "id", "left_semi"))
+    assert len(users) > 5 and ((users["prob_male"] >= 0.5) == (users["gender"] == "M")).mean() >= 0.9
 
 
-def test_gender_model_learns_a_planted_signal(spark):
+def test_gender_is_learned_from_habits_with_exceptions(spark):
     """Made-up users: most men use one device system, most women the other."""
     men = [k % 5 < 2 for k in range(600)]
     system = ["ios" if man != (k % 17 == 0) else "android" for k, man in enumerate(men)]
@@ -138,21 +160,40 @@ def test_gender_model_learns_a_planted_signal(spark):
         "mid string, user_id bigint, page_id string, action_id string, os string, ts timestamp_ntz, "
         "during_time bigint, category string")
     orders = spark.createDataFrame([], "id bigint, user_id bigint, total_amount decimal(16,2)")
-    _, _, model, accuracy, majority, _ = M.gender_model(current, log, orders)
-    assert model is not None and accuracy > majority + 0.2
-    unknown = current.where("id < 100").withColumn("gender", F.lit(None).cast("string"))
-    both = current.where("id >= 100").unionByName(unknown)
-    assert {r.predicted for r in M.predict_gender(both, log, orders).collect()} == {"M", "F"}
-
-
-def test_purchase_propensity_held_out_auc(spark, sf01):
-    auc = model_runs.purchase_propensity_auc(spark, sf01, "2026-11-24", DAY)
-    assert auc >= 0.55
+    users = _held_out(M.gender_scores(current, log, orders))
+    accuracy = ((users["prob_male"] >= 0.5) == (users["gender"] == "M")).mean()
+    assert accuracy > max((users["gender"] == "M").mean(), (users["gender"] == "F").mean()) + 0.2
+    unknown = current.withColumn("gender", F.when(F.col("id") >= 100, F.col("gender")))
+    assert {r.predicted for r in M.predict_gender(unknown, log, orders).collect()} == {"M", "F"}
+
+
+def test_purchase_scores_rank_about_as_well_as_past_orders(spark, sf01):
+    scored = M.purchase_propensity(*_tables(spark, sf01), "2026-11-24", DAY).where("held_out").cache()
+    by_orders = M.area_under_roc(scored.withColumn("score", F.col("past_orders").cast("double")))
+    assert M.area_under_roc(scored) >= by_orders - 0.1
+    assert scored.where("score < 0 OR score > 1").isEmpty()
     scores = model_runs.purchase_propensity(spark, sf01, "2026-11-24", DAY)
     users = read_table(spark, sf01, "action_log").where("user_id is not null").select("user_id").distinct()
     assert scores.count() == users.count()
-    again = model_runs.purchase_propensity(spark, sf01, "2026-11-24", DAY)
-    assert scores.exceptAll(again).isEmpty()
+    assert scores.exceptAll(model_runs.purchase_propensity(spark, sf01, "2026-11-24", DAY)).isEmpty()
+
+
+def test_purchases_are_foreseen_where_behaviour_decides_them(spark, sf01):
+    """The stored log, but in the last week exactly the users order who had put something into a cart."""
+    log, orders = _tables(spark, sf01)
+    first = F.lit("2026-11-24").cast("timestamp_ntz")
+    carts = log.where((F.col("action_id") == "cart_add") & (F.col("ts") < first) & F.col("user_id").isNotNull())
+    bought = carts.select("user_id").distinct().select(
+        (F.col("user_id") + 10 ** 12).alias("id"), "user_id", (first + F.expr("INTERVAL 1 DAY")).alias("create_time"))
+    orders = orders.where(F.col("create_time") < first).unionByName(bought, allowMissingColumns=True)
+    assert M.area_under_roc(M.purchase_propensity(log, orders, "2026-11-24", DAY).where("held_out")) >= 0.9
+
+
+def test_tables_without_labels_give_even_scores(spark, sf01):
+    log, orders = (table.limit(0) for table in _tables(spark, sf01))
+    current = spark.createDataFrame([(1, "U"), (2, None)], "id bigint, gender string")
+    assert {r["prob_male"] for r in M.predict_gender(current, log, orders).collect()} == {0.5}
+    assert M.purchase_propensity(log, orders, "2026-11-24", DAY).count() == 0
 
 
 def test_value_clusters_cover_every_buyer_once(spark, sf01):
