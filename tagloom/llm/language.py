@@ -7,27 +7,39 @@ by machines that saw nothing but those languages.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm import scan
+from tagloom.session import cut_lineage
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 SAMPLE_PER_LANGUAGE = 1_000
 ROUNDS = 300
 PENALTY = 1e-3
+#: Classes whose texts one task gets at a time, or twice as many where it tells two such groups apart.
+CLASSES_AT_ONCE = 8
 
 #: Families of common languages; a language that isn't listed is a family of its own.
 FAMILIES = {
+    "baltic": ("lt", "lv"),
+    "dravidian": ("kn", "ml", "ta", "te"),
     "germanic": ("af", "da", "de", "en", "is", "nl", "no", "sv"),
+    "indic": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
+    "iranian": ("fa", "ku", "ps", "tg"),
+    "malayic": ("id", "jv", "ms", "su", "tl"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
+    "semitic": ("ar", "he", "mt"),
     "slavic": ("be", "bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
+    "turkic": ("az", "kk", "tr", "uz"),
+    "uralic": ("et", "fi", "hu"),
 }
 
 _letter = np.full(256, 32, np.uint8)
@@ -86,15 +98,14 @@ class LanguageModel:
         self.families: dict[str, list[str]] = {}
         for code in sorted(languages):
             self.families.setdefault(known.get(code, code), []).append(code)
-        steps = [list(self.families), *self.families.values()]
-        self.pairs = [(step, a, b) for step, classes in enumerate(steps) for a, b in combinations(classes, 2)]
+        self.steps = [list(self.families), *self.families.values()]
+        self.pairs = [(step, a, b) for step, classes in enumerate(self.steps) for a, b in combinations(range(len(classes)), 2)]
         self.weights = np.zeros((len(self.pairs), DIMENSIONS + 1), np.float32)
 
-    def side(self, pair: int, language: str) -> int:
-        """1 or -1 for the class of the pair that the language belongs to, else 0."""
-        step, a, b = self.pairs[pair]
-        own = language if step else next(f for f, codes in self.families.items() if language in codes)
-        return (own == a) - (own == b)
+    def places(self) -> list[tuple[str, int, int, int]]:
+        """Every language's class in the step between families and in that within its own, and how many languages share it."""
+        return [row for family, (name, codes) in enumerate(self.families.items()) for k, code in enumerate(codes)
+                for row in ((code, 0, family, len(codes)), (code, family + 1, k, 1))]
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The language of each row and how sure both steps are, from 0 (undecided) to 1.
@@ -107,10 +118,10 @@ class LanguageModel:
             if len(classes) == 1:
                 return np.zeros(len(x), int), np.ones(len(x))
             votes = np.zeros((len(x), len(classes)))
-            for k, (at, a, b) in enumerate(self.pairs):
-                if at == step:
-                    votes[:, classes.index(a)] += wins[:, k]
-                    votes[:, classes.index(b)] += 1 - wins[:, k]
+            for k in range(bisect_left(self.pairs, (step,)), bisect_left(self.pairs, (step + 1,))):
+                _, a, b = self.pairs[k]
+                votes[:, a] += wins[:, k]
+                votes[:, b] += 1 - wins[:, k]
             # The best of undecided votes has a mean of one half.
             return votes.argmax(axis=1), np.maximum(0, 2 * votes.max(axis=1) / (len(classes) - 1) - 1)
 
@@ -126,30 +137,43 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang",
                     sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on about ``sample`` texts of every language that ``labelled`` has.
+    """Fit a model on ``sample`` different texts of every language that ``labelled`` has, or on all if there are fewer.
 
     Rows without a language or text teach nothing.  Texts are chosen by their
-    hash, so repeated texts count alike.  Each machine is fitted in a task of
-    its own; only its weights reach the driver.
+    hash, each once however often it occurs.  Families are told apart by as many texts as single languages are.  A task
+    gets the texts of a few classes and fits the machines between them; only their weights reach the driver.
     """
-    rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
-    model = LanguageModel(list(counts))
+    rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna() \
+        .withColumn("hash", F.xxhash64("text"))
+    by_hash = Window.partitionBy("language").orderBy("hash")
+    chosen = cut_lineage(rows.select("language", "hash").distinct()
+                         .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample), "chosen-texts")
+    # One row for each language.
+    model = LanguageModel([r[0] for r in chosen.select("language").distinct().collect()])
     if not model.pairs:
         return model
-    share = F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, min(1.0, sample / n))])
-    sides = F.create_map(*[x for c in counts for x in (F.lit(c), F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.lit(float(model.side(k, c))).alias("side"))
-        for k in range(len(model.pairs))]))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * share[F.col("language")]) \
-        .select("language", letter_features(F.col("text")).alias("x")) \
-        .select("x", F.inline(sides[F.col("language")])).where("side != 0")
+    spark = labelled.sparkSession
+    places = spark.createDataFrame(model.places(), "language string, step int, class int, languages int")
+    groups = spark.createDataFrame([(step, (len(classes) - 1) // CLASSES_AT_ONCE) for step, classes in enumerate(model.steps)
+                                    if len(classes) > 1], "step int, last int")
+    texts = rows.join(chosen, ["language", "hash"]).groupBy("language", "hash").agg(F.first("text").alias("text"), F.first("place").alias("place"))
+    group, other = F.floor(F.col("class") / CLASSES_AT_ONCE).cast("int"), F.explode(F.sequence(F.lit(0), "last"))
+    dealt = cut_lineage(texts.select("language", "place", letter_features(F.col("text")).alias("x")), "text-features") \
+        .join(F.broadcast(places), "language").where(F.col("place") <= F.ceil(F.lit(sample) / F.col("languages"))) \
+        .join(F.broadcast(groups), "step").select("step", "class", "x", group.alias("group"), other.alias("other")) \
+        .select("step", "class", "x", F.least("group", "other").alias("low"), F.greatest("group", "other").alias("high"))
+    number = {pair: k for k, pair in enumerate(model.pairs)}
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        weights = _separate(np.stack(rows["x"].to_numpy()), rows["side"].to_numpy())
-        return pd.DataFrame({"pair": rows["pair"][:1], "weights": [weights]})
-
-    for row in chosen.groupBy("pair").applyInPandas(fit, "pair int, weights array<double>").collect():
+        step, low, high = (int(rows[c].iloc[0]) for c in ("step", "low", "high"))
+        x, classes, found = np.stack(rows["x"].to_numpy()), rows["class"].to_numpy(), []
+        for a, b in combinations(np.unique(classes).tolist(), 2):
+            if (a // CLASSES_AT_ONCE, b // CLASSES_AT_ONCE) == (low, high):
+                mine = (classes == a) | (classes == b)
+                found.append((number[step, a, b], _separate(x[mine], np.where(classes[mine] == a, 1, -1))))
+        return pd.DataFrame(found, columns=["pair", "weights"])
+
+    for row in dealt.groupBy("step", "low", "high").applyInPandas(fit, "pair int, weights array<float>").collect():
         model.weights[row["pair"]] = row["weights"]
     return model
 

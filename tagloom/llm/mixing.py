@@ -122,7 +122,8 @@ def _settle(copied: DataFrame, most: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text",
-                weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most: int = MOST_COPIES) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, total: float = TOTAL, most: int = MOST_COPIES,
+                row: str | None = None) -> DataFrame:
     """How often the mix takes each document: one row per document with its ``copies``.
 
     Returns ``id``, ``source``, ``size``, ``source_size``, ``target`` and
@@ -130,16 +131,18 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source: str = "sourc
     their rates summed; a document gets a copy for every whole number that the
     sum passes, and one document per source settles what is still missing.
     Reruns agree.  Documents without a word have size 0 and
-    the copies that their rate gives them.
+    the copies that their rate gives them.  Rows that repeat an id are documents of their own; the column
+    ``row``, if given, comes along to tell them apart.
     """
+    place = F.col(f"`{row}`") if row else F.lit(None).cast("long")
     sized = cut_lineage(docs.select(
         F.col(id_column).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"),
-        F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("key")), "sized")
+        F.coalesce(F.concat(F.lit("0"), source), F.lit("1")).alias("key"), place.alias("row")), "sized")
     targets = cut_lineage(balance(sized, source_targets(sized, weights, total, most), most), "targets")
     rated = sized.join(targets, "key").withColumn(
         "units", F.coalesce(F.round(_rate(most) * _UNIT), F.lit(0.0)).cast("long")) \
-        .select("id", "source", "key", "size", "source_size", "target", "units", F.xxhash64("id").alias("lot"))
-    order = ["key", "size", "lot", "id"]
+        .select("id", "source", "key", "size", "source_size", "target", "units", F.xxhash64("id").alias("lot"), "row")
+    order = ["key", "size", "lot", "id", "row"]
     lined = rated.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in lined.schema) + ", part int, place long, running long"
     lined = cut_lineage(lined.mapInArrow(_running_total, schema), "running")
@@ -150,15 +153,18 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", source: str = "sourc
     copied = lined.join(before, "part").withColumn(
         "copies", (F.floor(upto / _UNIT) - F.floor((upto - F.col("units")) / _UNIT)).cast("int"))
     return _settle(cut_lineage(copied, "copies"), most) \
-        .select("id", "source", "size", "source_size", "target", "copies")
+        .select("id", "source", "size", "source_size", "target", "copies", *(["row"] if row else []))
 
 
 def repeat_by_mix(docs: DataFrame, id_column: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with their columns as they were.
 
-    Rows that repeat an id share its largest number of copies.
+    Rows are numbered first, so those that repeat an id, or have none, are taken each by itself.
     """
-    copies = mix_sources(docs, id_column, source, text).groupBy(F.col("id").alias("_id")) \
-        .agg(F.max("copies").alias("copies")).where("copies > 0") \
-        .select("_id", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return docs.join(copies, docs[id_column].eqNullSafe(copies["_id"])).select(*[docs[c] for c in docs.columns])
+    row = "_row"
+    while any(c.lower().startswith(row) for c in docs.columns):
+        row += "_"
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    copies = mix_sources(numbered, id_column, source, text, row=row).where("copies > 0") \
+        .select(F.col("row").alias(row), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(f"{row}copy"))
+    return numbered.join(copies, row).drop(row, f"{row}copy")

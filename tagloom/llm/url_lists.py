@@ -40,17 +40,20 @@ def listed_when_fetched(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Join every capture with the entries that were active when it was fetched.
 
     ``captures`` has ``page_id``, ``url`` and ``fetched_at``.  An entry covers its domain
-    and all hosts below.  Returns one row per different capture with its
+    and all hosts below.  Returns one row per capture with its
     ``host``, ``blocked``, ``lists`` (sorted names of the lists) and ``domain`` (the
-    longest one listed).  Captures without a host or time match nothing.
+    longest one listed).  Captures without a host or time match nothing.  Captures that repeat are
+    judged once for each partition of the input and returned as often as they occur.
     """
-    capture = ["page_id", "url", "fetched_at", "host"]
+    capture = ["page_id", "url", "fetched_at", "host", "input", "times"]
     intervals = validity_intervals(entries)
-    parts = captures.select("page_id", "url", "fetched_at").withColumn("host", url_host(F.col("url")))
+    parts = captures.select("page_id", "url", "fetched_at", F.spark_partition_id().alias("input")) \
+        .groupBy("page_id", "url", "fetched_at", "input").agg(F.count("*").alias("times")).withColumn("host", url_host(F.col("url")))
     asked = parts.select(*capture, F.explode_outer(_domains(F.col("host"))).alias("part"))
     active = (asked["part"] == intervals["domain"]) & (asked["fetched_at"] >= intervals["since"]) \
         & (intervals["until"].isNull() | (asked["fetched_at"] < intervals["until"]))
     return asked.join(intervals, active, "left").groupBy(*capture).agg(
         F.count("domain").alias("entries"), F.array_sort(F.collect_set("list_name")).alias("lists"),
         F.max(F.when(F.col("domain").isNotNull(), F.struct(F.length("domain").alias("length"), "domain"))).alias("longest")) \
-        .select(*capture, (F.col("entries") > 0).alias("blocked"), "lists", F.col("longest.domain").alias("domain"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))) \
+        .select("page_id", "url", "fetched_at", "host", (F.col("entries") > 0).alias("blocked"), "lists", F.col("longest.domain").alias("domain"))

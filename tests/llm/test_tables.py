@@ -83,3 +83,13 @@ def test_entries_hold_between_their_changes(spark):
     found = url_lists.listed_when_fetched(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), entries).collect()
     assert {r["page_id"]: r["blocked"] for r in found} == {1: False, 2: True, 3: True, 4: False, 5: False, 6: False}
+
+
+def test_captures_that_repeat_are_all_returned(spark):
+    when = datetime(2026, 1, 3)
+    entries = spark.createDataFrame([("bad", "evil.org", datetime(2026, 1, 2), True)],
+                                    "list_name string, domain string, at timestamp, listed boolean")
+    captures = [(1, "http://evil.org", when)] * 30 + [(None, None, None)] * 2 + [(2, "http://good.org", when)]
+    found = url_lists.listed_when_fetched(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), entries).collect()
+    assert sorted(((r["page_id"] or 0, r["blocked"]) for r in found)) == [(0, False)] * 2 + [(1, True)] * 30 + [(2, False)]

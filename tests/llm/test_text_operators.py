@@ -158,3 +158,40 @@ def test_repeated_rows_keep_their_columns(spark):
     found = mixing.repeat_by_mix(docs)
     assert found.columns == docs.columns
     assert sorted(map(tuple, found.collect())) == sorted(r for r in rows for _ in range(copies[r[0]]))
+
+
+def test_repeated_texts_do_not_unlearn_a_language(spark):
+    draw = random.Random(6)
+    syllables = {"en": ["th", "ing", "wh", "ed"], "fr": ["eau", "é", "oi", "que"]}
+    make = lambda code: " ".join("".join(draw.choices(syllables[code], k=3)) for _ in range(30))
+    for copied in range(3):
+        # Made-up table: one text fills nearly all rows of a language.
+        rows = [(make(c), c) for c in syllables for _ in range(40)] + [(f"the wh{copied} inged", "en")] * 6_000
+        model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample=50)
+        test = spark.createDataFrame([(make(c), c) for c in syllables for _ in range(20)], "text string, lang string")
+        found = test.select("lang", language.identify(F.col("text"), model).alias("p")).collect()
+        assert all(r["lang"] == r["p"]["lang_pred"] for r in found)
+
+
+def test_many_languages_are_told_apart(spark):
+    draw = random.Random(7)
+    words = {f"l{k}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(30)] for k in range(30)}
+    words |= {code: ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(30)] for code in ("en", "de", "fr", "es")}
+    make = lambda code: " ".join(draw.choices(words[code], k=50))
+    model = language.learn_languages(spark.createDataFrame([(make(c), c) for c in words for _ in range(3)], "text string, lang string"))
+    found = spark.createDataFrame([(make(c), c) for c in words for _ in range(2)], "text string, lang string") \
+        .select("lang", language.identify(F.col("text"), model).alias("p")).collect()
+    assert all(r["lang"] == r["p"]["lang_pred"] for r in found)
+
+
+def test_rows_that_share_an_id_are_mixed_one_by_one(spark):
+    draw = random.Random(8)
+    rows = [(k % 40 if k % 3 else None, "x " * draw.randint(1, 60), "ab"[k % 2], k) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row long")
+    target = {r["source"]: r["target"] for r in mixing.mix_sources(docs).collect()}
+    found = mixing.repeat_by_mix(docs)
+    assert found.columns == docs.columns
+    found = found.collect()
+    for source, words in target.items():
+        assert sum(len(r["text"].split()) for r in found if r["source"] == source) == pytest.approx(words, rel=0.01)
+    assert max(Counter(r["_row"] for r in found).values()) <= 2
