@@ -52,10 +52,12 @@ def checked(rows: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
 
 
 def load_by_day(rows: DataFrame, path: str, partition: str = "dt") -> DataFrame:
-    """Store checked rows by day and return the whole table, types kept.
+    """Store checked rows by day and return the whole table, types and values kept.
 
     Valid and quarantined rows of a day share its partition, so loading a day
-    again replaces both and leaves all other days as they were.
+    again replaces both and leaves all other days as they were.  The partition has a column of its own
+    (``load_day``), as a folder name can't tell an empty day from a missing one.
     """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.withColumn("load_day", F.col(partition))
+    stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(path)
+    return rows.sparkSession.read.schema(stored.schema).parquet(path).drop("load_day")

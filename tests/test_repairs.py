@@ -80,6 +80,13 @@ def test_loading_a_day_keeps_the_quarantine_of_others(spark, tmp_path):
     assert dict(table.dtypes)["dt"] == "string"
 
 
+def test_quarantined_rows_keep_an_empty_day(spark, tmp_path):
+    rows = _log(spark, [_row(datetime(2026, 11, 1), dt=day) for day in ("", None, "2026-11-01", "no day")])
+    table = ingest.load_by_day(ingest.checked(rows, ingest.action_log_rules()), f"file://{tmp_path}/loaded")
+    assert {(r["dt"], r["reason"]) for r in table.collect()} == \
+        {("", "bad_dt"), (None, "missing_dt"), ("2026-11-01", None), ("no day", "bad_dt")}
+
+
 def test_text_tables_keep_every_value(spark, tmp_path):
     values = ["a\rb", "a\r\nb", "\t", "\\", "\\t", "\\\\n", "\\N", "", None, " x ", '"q"', "\n"]
     path = f"file://{tmp_path}/text"
