@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -25,9 +26,11 @@ ARCHIVE_BYTES = 256 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES, SAMPLE_CHARS = 500, 16_000
 LEVEL = 3
+#: More pages than this with one payload are joined with their first page by a broadcast, and never meet in a task.
+MANY_COPIES = 100_000
 
 _RECORD_TYPE = "page_id long, url string, record_type string, refers_to long, payload_bytes long, " \
-               "payload_digest string, payload binary"
+               "payload_digest string, payload binary, record_id string"
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
@@ -73,10 +76,14 @@ def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     The digest tells apart pages that share an id.
     """
     digests = cut_lineage(pages.where("page_id IS NOT NULL").where(F.octet_length(_payload()) >= least_bytes)
-                          .select("page_id", F.sha1(_payload()).alias("digest")), "digests")
-    shared = cut_lineage(digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-                         .where("last > refers_to").drop("last"), "shared")
-    return digests.join(shared, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
+                          .select("page_id", F.sha1(_payload()).alias("digest")).distinct(), "digests")
+    shared = cut_lineage(digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
+                         .where("pages > 1"), "shared")
+    # Payloads with this many pages are few.
+    many = F.broadcast(shared.where(F.col("pages") > MANY_COPIES))
+    found = digests.join(many, "digest").unionByName(
+        digests.join(many, "digest", "left_anti").join(shared.where(F.col("pages") <= MANY_COPIES), "digest"))
+    return found.where("page_id > refers_to").select("page_id", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, revisits: DataFrame, folder: str, dictionary: bytes = b"") -> DataFrame:
@@ -155,39 +162,69 @@ class _Frames:
 
 
 def _number(urn: str | None) -> int | None:
-    digits = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(found[1]) if found else None
+
+
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name; a line that starts with a space goes on with the one before."""
+    fields, name = {}, ""
+    for line in lines:
+        text = line.decode("utf-8", "replace")
+        if text[:1] in (" ", "\t") and name:
+            fields[name] += " " + text.strip()
+            continue
+        name, colon, value = text.partition(":")
+        name = name.strip().lower()
+        if not colon or not name:
+            raise ValueError(f"not a header field: {text[:60]!r}")
+        fields[name] = value.strip()
+    return fields
 
 
 def parse_record(record: bytes) -> dict:
-    """Split a record and check its version, lengths and payload digest; raises ValueError if one is wrong."""
+    """Split a record of any type and check what its header says of it; raises ValueError if something is wrong.
+
+    The version and the block's length are always checked, and the payload's length and SHA-1 digest where they are given and
+    the payload isn't sent in chunks.  A record that holds an HTTP message has its body as payload, others have
+    their block, and revisits none.  ``page_id`` and ``refers_to`` are null unless the ids are numbers of pages.
+    """
     head, gap, rest = record.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines if ": " in line)
-    if not gap or not version.startswith("WARC/1.") or len(fields) != len(lines):
+    version, *lines = head.split(b"\r\n")
+    if not gap or not re.match(rb"WARC/\d", version):
         raise ValueError(f"not a record: {record[:60]!r}")
-    length = int(fields.get("Content-Length", -1))
-    if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"{fields.get('WARC-Record-ID')}: the block has another length than its header says")
-    http, _, payload = rest[:length].partition(b"\r\n\r\n")
-    size = int(http.rpartition(b"Content-Length: ")[2])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    kind = fields["WARC-Type"]
-    if kind == "response" and (len(payload) != size or _digest(payload) != digest):
-        raise ValueError(f"{fields.get('WARC-Record-ID')}: the payload doesn't fit its length and digest")
-    return {"page_id": _number(fields.get("WARC-Record-ID")), "url": fields.get("WARC-Target-URI"), "record_type": kind,
-            "refers_to": _number(fields.get("WARC-Refers-To")), "payload_bytes": size, "payload_digest": digest,
-            "payload": payload if kind == "response" else None}
+    fields = _fields(lines)
+    name, length = fields.get("warc-record-id"), fields.get("content-length", "")
+    if not length.isdecimal() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
+        raise ValueError(f"{name}: the block has another length than its header says")
+    kind, payload, http = fields.get("warc-type", "").lower(), rest[:-4], {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        message, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(message.split(b"\r\n")[1:])
+    size, digest = http.get("content-length", ""), fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if kind == "revisit":
+        payload = None
+    elif "transfer-encoding" not in http and "warc-truncated" not in fields:
+        if size.isdecimal() and kind == "response" and len(payload) != int(size):
+            raise ValueError(f"{name}: the payload has another length than its header says")
+        if re.fullmatch("[A-Z2-7]{32}", digest) and _digest(payload) != digest:
+            raise ValueError(f"{name}: the payload doesn't fit its digest")
+    return {"page_id": _number(name), "url": fields.get("warc-target-uri", "").strip("<>") or None, "record_type": kind,
+            "refers_to": _number(fields.get("warc-refers-to")),
+            "payload_bytes": len(payload) if payload is not None else int(size) if size.isdecimal() else None,
+            "payload_digest": digest or (_digest(payload) if payload is not None else None), "payload": payload, "record_id": name}
 
 
 def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """Every record of the archives whose ``path`` is given, validated; revisits have a null payload.
 
+    The archives may come from elsewhere and hold records of any type.
+
     ``payloads=False`` leaves that column null, once the payload has been checked.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
-                        ("payload", pa.binary())])
+                        ("payload", pa.binary()), ("record_id", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch["path"].to_pylist()):

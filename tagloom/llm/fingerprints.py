@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,6 +19,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 REFERENCES = 16
 SEED = 42
+#: A copy of a row costs about as much as comparing it with so many others.
+COPY_WORK = 500
 
 #: Fixed fingerprints to measure distances from; about half of the bits differ between any two.
 _references = scan.mix(np.arange(1, REFERENCES + 1, dtype=np.uint64))
@@ -55,12 +59,40 @@ def fingerprint(text: Column, words_each: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
+def reference_distances(prints: Column) -> Column:
+    """How many bits each fingerprint differs in from every reference, one byte for each."""
+    @F.arrow_udf("binary")
+    def distances(found: pa.Array) -> pa.Array:
+        table = np.bitwise_count(found.to_numpy().view(np.uint64)[:, None] ^ _references).astype(np.int8)
+        return pa.array([row.tobytes() for row in table], pa.binary())
+
+    return distances(prints)
+
+
+def block_masks(n: int, max_distance: int) -> list[int]:
+    """Bit masks such that any two of ``n`` fingerprints this close agree under one of them at least.
+
+    The bits are cut into blocks, of which ``max_distance`` differing bits touch as many at most, and a mask is
+    all other blocks.  More blocks make longer masks, under which fewer strangers agree, but more copies of
+    every row; the number of blocks keeps the sum of both low, and grows with the table.
+    """
+    def cut(blocks: int) -> list[int]:
+        edges = [BITS * k // blocks for k in range(blocks + 1)]
+        parts = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+        return [sum(kept) for kept in combinations(parts, blocks - max_distance)]
+
+    def work(masks: list[int]) -> float:
+        return sum(COPY_WORK + n / 2 ** mask.bit_count() for mask in masks)
+
+    return min((cut(max_distance + extra) for extra in range(1, 5)), key=work)
+
+
 def _close_pairs(max_distance: int):
     """Compare two blocks of fingerprints and return links as stars."""
     def compare(a: pd.DataFrame, b: pd.DataFrame | None) -> pd.DataFrame:
         rows = a if b is None else pd.concat([a, b])
         prints = rows["print"].to_numpy().view(np.uint64)
-        table = np.bitwise_count(prints[None, :] ^ _references[:, None]).astype(np.int8)
+        table = np.frombuffer(b"".join(rows["distances"]), np.int8).reshape(-1, REFERENCES).T
         right_from = 0 if b is None else len(a)
         left, right = [], []
         for at in range(0, len(a), 512):
@@ -90,19 +122,17 @@ def near_copies(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     table.  Returns (``print``, ``component_id``), one row for each distinct
     fingerprint, with the smallest id of its group.
 
-    Two fingerprints this close agree on one of ``max_distance + 1`` bands of
-    bits at least, so only rows that share a band are compared.  Rows with a
+    Only fingerprints that agree under one of the :func:`block_masks` are compared, which are all that
+    are close, and most of these comparisons end at the stored distances to the references.  Rows with a
     null id link with nothing and their fingerprint may be missing here.
     """
-    distinct = cut_lineage(prints.where(F.col("id").isNotNull()).groupBy("print").agg(F.min("id").alias("id")),
-                           "fingerprints")
-    edges = [BITS * k // (max_distance + 1) for k in range(max_distance + 2)]
-    bands = F.array(*[
-        F.struct(F.lit(k).alias("band"),
-                 F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-        for k, (low, high) in enumerate(zip(edges, edges[1:]))])
-    banded = cut_lineage(distinct.select("id", "print", F.explode(bands).alias("b")).select("id", "print", "b.*"),
-                         "bands")
+    distinct = cut_lineage(prints.where(F.col("id").isNotNull()).groupBy("print").agg(F.min("id").alias("id"))
+                           .withColumn("distances", reference_distances(F.col("print"))), "fingerprints")
+    masks = np.array(block_masks(distinct.count(), max_distance), np.uint64).view(np.int64).tolist()
+    bands = F.array(*[F.struct(F.lit(k).alias("band"), F.col("print").bitwiseAND(F.lit(mask).cast("long")).alias("bits"))
+                      for k, mask in enumerate(masks)])
+    banded = cut_lineage(distinct.select("id", "print", "distances", F.explode(bands).alias("b"))
+                         .select("id", "print", "distances", "b.*"), "bands")
     links = linking.compare_in_groups(banded, ["band", "bits"], F.col("id"), _close_pairs(max_distance),
                                       "a long, b long")
     groups = linking.components(links)

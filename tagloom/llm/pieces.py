@@ -23,6 +23,8 @@ from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
 TABLE_WORDS = 400_000
+#: Longer words, such as whole sentences of scripts without spaces, aren't kept, so the table has a size in bytes.
+LONGEST_KEPT = 32
 TEXTS_AT_ONCE = 256
 
 #: Spaces and what follows them up to the next space.
@@ -64,6 +66,9 @@ class WordTable:
             self.ids[""] = array("i", [self.model.piece_to_id(MARK)]).tobytes()
         for w in words:
             yield b"".join(map(self.ids.__getitem__, w))
+        for w in new:
+            if len(w) > LONGEST_KEPT:
+                del self.ids[w]
 
 
 @lru_cache(maxsize=2)

@@ -7,6 +7,7 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from tagloom.llm import archives, pivots, url_lists
 
@@ -93,3 +94,39 @@ def test_captures_that_repeat_are_all_returned(spark):
     found = url_lists.listed_when_fetched(
         spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp"), entries).collect()
     assert sorted(((r["page_id"] or 0, r["blocked"]) for r in found)) == [(0, False)] * 2 + [(1, True)] * 30 + [(2, False)]
+
+
+def test_archives_of_others_are_read(spark, tmp_path):
+    """Made-up records as other crawlers write them."""
+    body = b"<p>hi</p>"
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Type: application/warc-fields\r\n"
+        b"Content-Length: 15\r\n\r\nsoftware: x/1\r\n\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type: request\r\nwarc-record-id: <urn:uuid:2>\r\nwarc-target-uri: <http://a.org/>\r\n"
+        b"content-type: application/http;msgtype=request\r\ncontent-length: 18\r\n\r\nGET / HTTP/1.1\r\n\r\n\r\n\r\n",
+        b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:3>\r\nWARC-Concurrent-To: <urn:uuid:2>\r\n"
+        b"WARC-Concurrent-To: <urn:uuid:1>\r\nWARC-Target-URI: http://a.org/\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        b"Content-Length: 28\r\n\r\nHTTP/1.1 200 OK\r\n\r\n" + body + b"\r\n\r\n",
+    ]
+    path = f"{tmp_path}/other.warc.zst"
+    with open(path, "wb") as out:
+        out.writelines(map(zstandard.compress, records))
+    rows = archives.read_archives(spark.createDataFrame([(path,)], "path string")).collect()
+    assert [(r["record_type"], r["record_id"], r["page_id"], r["url"]) for r in rows] == [
+        ("warcinfo", "<urn:uuid:1>", None, None), ("request", "<urn:uuid:2>", None, "http://a.org/"),
+        ("response", "<urn:uuid:3>", None, "http://a.org/")]
+    assert [bytes(r["payload"]) for r in rows] == [b"software: x/1\r\n", b"", body]
+    assert rows[2]["payload_digest"] == archives._digest(body) and rows[2]["payload_bytes"] == 9
+    for damaged in (records[2].replace(b"28", b"27"), records[2].replace(b"200 OK\r\n", b"200 OK\r\nContent-Length: 8\r\n").replace(b": 28", b": 47")):
+        with pytest.raises(ValueError):
+            archives.parse_record(damaged)
+
+
+def test_revisits_of_hot_payloads_equal_those_of_others(spark, monkeypatch):
+    pages = [(k, "u", "same" if k % 3 else f"page {k % 5}") for k in range(60)] + [(7, "u", "same"), (None, "u", "same")]
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = []
+    for many in (100_000, 10):
+        monkeypatch.setattr(archives, "MANY_COPIES", many)
+        found.append(sorted(map(tuple, archives.find_revisits(pages).collect())))
+    assert found[0] == found[1] and len(found[0]) == 39 + 15

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tagloom.llm import fingerprints, language, mixing, ngrams, pieces, preference, repetition
+from tagloom.llm import fingerprints, language, mixing, ngrams, pieces, preference, queries, repetition
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "a", "A a\va", "é漢 #1\n\nx x x x x x x\nx x x x x x x", "b " * 3000, "one two\none two\n one two"]
@@ -195,3 +195,32 @@ def test_rows_that_share_an_id_are_mixed_one_by_one(spark):
     for source, words in target.items():
         assert sum(len(r["text"].split()) for r in found if r["source"] == source) == pytest.approx(words, rel=0.01)
     assert max(Counter(r["_row"] for r in found).values()) <= 2
+
+
+@pytest.mark.parametrize("n", [1_000, 10 ** 7, 10 ** 10])
+def test_close_fingerprints_share_a_mask(spark, monkeypatch, n):
+    draw = np.random.default_rng(n)
+    masks = fingerprints.block_masks(n, 4)
+    assert len(masks) == {1_000: 5, 10 ** 7: 15, 10 ** 10: 35}[n]
+    prints = draw.integers(0, 2 ** 63, 700)
+    for k in range(300):  # made-up near copies, most of them close
+        prints[400 + k] = prints[k] ^ sum(1 << int(b) for b in draw.choice(62, k % 6, replace=False))
+    monkeypatch.setattr(fingerprints, "block_masks", lambda *_: masks)
+    found = {r["print"]: r["component_id"] for r in fingerprints.near_copies(
+        spark.createDataFrame(list(enumerate(prints.tolist())), "id long, print long")).collect()}
+    label = np.arange(700)
+    close = np.bitwise_count(prints[:, None] ^ prints) <= 4
+    for _ in range(700):
+        least = np.where(close, label, 700).min(axis=1)
+        if (least == label).all():
+            break
+        label = least
+    assert [found[p] for p in prints.tolist()] == label.tolist()
+
+
+def test_long_words_are_not_kept(spark):
+    table = pieces.WordTable(queries.piece_model())
+    texts = ["短い" * 40_000, "plain words", "短い" * 40_000 + " plain"]
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in table.encode(texts)]
+    assert found == [table.model.encode(t) for t in texts]
+    assert sum(map(len, table.ids)) < 40
