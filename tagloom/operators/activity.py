@@ -235,3 +235,24 @@ def user_retention(log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_users"))
     cohort = F.sum(F.when(F.col("days_after") == 0, F.col("active_users"))).over(Window.partitionBy("first_day"))
     return counts.select("first_day", "days_after", cohort.alias("cohort_users"), "active_users")
+
+
+def last_week_tags(log: DataFrame, days: int = 7) -> DataFrame:
+    """For every day of the log, what each user did in the ``days`` days that end with it.
+
+    Returns ``user_id``, ``day``, ``active_days``, ``devices``, ``categories`` and ``items``, each a number of different values.  A
+    value counts from each day it was seen on until it would leave the window or is seen again, so every
+    day is covered once and nothing has to be told apart twice, however active a user is.
+    """
+    rows = logged_in(log).where("ts IS NOT NULL").withColumn("seen", F.to_date("ts"))
+    last = rows.agg(F.max("seen")).first()[0]
+    values = rows.select("user_id", "seen", F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (
+        ("day", F.col("seen").cast("string")), ("device", F.col("mid")), ("category", F.col("category")),
+        ("item", F.when(F.col("item_type") == "sku_id", F.col("item"))))))).alias("v")) \
+        .select("user_id", "seen", "v.*").where("value IS NOT NULL").distinct()
+    again = F.lead("seen").over(Window.partitionBy("user_id", "kind", "value").orderBy("seen"))
+    until = F.least(F.date_add("seen", days - 1), F.date_sub(again, 1), F.lit(last))
+    covered = values.withColumn("until", until).select("user_id", "kind", F.explode(F.sequence("seen", "until")).alias("day"))
+    return covered.groupBy("user_id", "day").agg(*(
+        F.count_if(F.col("kind") == kind).alias(name) for kind, name in (
+            ("day", "active_days"), ("device", "devices"), ("category", "categories"), ("item", "items"))))

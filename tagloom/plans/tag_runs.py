@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -285,6 +286,25 @@ DAILY_PROFILE_SQL = "SELECT uid, " + ", ".join(
 ) + " FROM (" + COMPUTE_ALL_TAGS_SQL + ") GROUP BY uid"
 
 
+def tag_change_preview(spark: SparkSession, base: str, task_id: int, dt: str, more_rules: tuple[tuple[str, int], ...] = (),
+                       task_sql: str | None = None) -> DataFrame:
+    """How many users would move from which value of a tag to which, if its rules or SQL changed; nothing is written.
+
+    ``more_rules`` are pairs of a raw value and a label's tag id, and come after all stored rules.
+    """
+    snap = open_catalog(spark, base)
+    tag = definition_for_task(snap, task_id)
+    changed = replace(tag, task_sql=task_sql or tag.task_sql)
+    with_warehouse(spark, base, spark.createDataFrame([(tag.task_sql,), (changed.task_sql,)], "task_sql string"))
+    last = snap.rules.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    added = spark.createDataFrame([(last + 1 + k, tag.tag_id, task_id, value, label) for k, (value, label) in enumerate(more_rules)],
+                                  snap.rules.schema)
+    values = [jobs.tag_rows_for_day(spark, cat, definition, dt).groupBy("uid")
+              .agg(F.max(F.col("tag_value").cast("string")).alias(name))
+              for cat, definition, name in ((snap, tag, "old_value"), (replace(snap, rules=snap.rules.unionByName(added)), changed, "new_value"))]
+    return values[0].join(values[1], "uid", "full").groupBy("old_value", "new_value").agg(F.count("*").alias("users"))
+
+
 def computed_tag(spark: SparkSession, base: str, tag: TagDef, dt: str, store: TagStore | None = None,
                  lenient: bool = False) -> DataFrame:
     """Compute a tag that no catalog holds yet, store it for one day and return the stored rows."""
@@ -337,3 +357,11 @@ WITH users AS (SELECT DISTINCT CAST(uid AS BIGINT) AS member FROM tag_rows
   WHERE dt = '{dt}' AND tag_code = 'tg_trade_consume_level' AND tag_value = 'high' AND regexp_full_match(uid, '[0-9]+'))
 SELECT CAST(member AS VARCHAR) AS uid, DATE '{dt}' - max(CAST(create_time AS DATE)) AS tag_value, '{dt}' AS dt
 FROM users LEFT JOIN order_info ON user_id = member AND CAST(create_time AS DATE) <= DATE '{dt}' GROUP BY member"""
+
+# For the gender task and rules that map 'm' and 'X' too.
+GENDER_CHANGE_PREVIEW_SQL = """
+WITH stored AS (SELECT uid, max(tag_value) AS v FROM (""" + GENDER_TAG_SQL + """) GROUP BY uid),
+raw AS (SELECT CAST(id AS VARCHAR) AS uid, gender FROM dim_user_zip WHERE dt = '9999-12-31'),
+changed AS (SELECT s.uid, greatest(v, (SELECT max(g.tag_name) FROM raw r JOIN tag_info g
+    ON g.id = CASE r.gender WHEN 'm' THEN {m} WHEN 'X' THEN {x} END WHERE r.uid = s.uid)) AS v FROM stored s)
+SELECT s.v AS old_value, c.v AS new_value, count(*) AS users FROM stored s JOIN changed c USING (uid) GROUP BY ALL"""

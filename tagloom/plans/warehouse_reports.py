@@ -114,6 +114,11 @@ def anonymous_log_owner(spark: SparkSession, base: str) -> DataFrame:
     return ACT.log_owners(log)
 
 
+def last_week_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Behaviour tags over the last seven days, for every day of the log at once."""
+    return ACT.last_week_tags(read_table(spark, base, "action_log"))
+
+
 def user_retention(spark: SparkSession, base: str) -> DataFrame:
     """Users active again, by their first active day and the days since."""
     return ACT.user_retention(read_table(spark, base, "action_log"))
@@ -307,3 +312,10 @@ seen AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM days),
 cohorts AS (SELECT first_day, count(DISTINCT user_id) AS cohort_users FROM seen GROUP BY first_day)
 SELECT first_day, CAST(day - first_day AS INTEGER) AS days_after, cohort_users, count(*) AS active_users
 FROM seen JOIN cohorts USING (first_day) GROUP BY ALL"""
+
+LAST_WEEK_TAGS_SQL = """
+WITH l AS (SELECT *, CAST(ts AS DATE) AS seen FROM action_log WHERE user_id IS NOT NULL),
+days AS (SELECT CAST(x AS DATE) AS day FROM generate_series((SELECT min(seen) FROM l), (SELECT max(seen) FROM l), INTERVAL 1 DAY) t(x))
+SELECT user_id, day, count(DISTINCT seen) AS active_days, count(DISTINCT mid) AS devices, count(DISTINCT category) AS categories,
+       count(DISTINCT item) FILTER (item_type = 'sku_id') AS items
+FROM l JOIN days ON seen BETWEEN day - 6 AND day GROUP BY user_id, day"""
