@@ -9,6 +9,10 @@ Examples::
         --task-id 501 --start 2026-11-01 --end 2026-11-30
     python -m tagloom merge --warehouse /data/wh --store /data/tags --database tags --dt 2026-11-30
     python -m tagloom index --warehouse /data/wh --store /data/tags --database tags --dt 2026-11-30
+    python -m tagloom repair --warehouse /data/wh --store /data/tags --database tags \\
+        --task-id 501 --start 2026-11-01 --end 2026-11-30 --exports /data/serving
+    python -m tagloom erase --warehouse /data/wh --store /data/tags --database tags \\
+        --users 17,29 --exports /data/serving
     python -m tagloom validate --warehouse /data/wh
 
 The session is taken from ``spark-submit`` when there is one; otherwise a local
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         if store:
             p.add_argument("--store", required=True, help="folder of the tag, profile and index tables")
             p.add_argument("--database", required=True, help="catalog database for those tables")
+            p.add_argument("--decimal", action="append", default=[], metavar="CODE=DIGITS,PLACES",
+                           help="a decimal tag that needs another precision than 6,2")
         return p
 
     daily = job("daily", "compute all enabled tags, merge, export and index one day")
@@ -60,12 +67,21 @@ def main(argv: list[str] | None = None) -> int:
     merge.add_argument("--export", help="folder for the uid-sorted profile files")
     index = job("index", "rebuild one day's indexes from its stored profile")
     index.add_argument("--dt", required=True)
+    repair = job("repair", "recompute one tag for a range of days and renew their profiles, exports and indexes")
+    repair.add_argument("--task-id", type=int, required=True)
+    repair.add_argument("--start", required=True)
+    repair.add_argument("--end", required=True)
+    repair.add_argument("--exports", required=True, help="folder that holds one export for each day")
+    erase = job("erase", "remove users from all stored days")
+    erase.add_argument("--users", required=True, help="integer user ids with commas between")
+    erase.add_argument("--exports", help="folder that holds one export for each day")
     job("validate", "list catalog defects", store=False)
     args = parser.parse_args(argv)
 
     from tagloom.operators.catalog import check_catalog, enabled_defs, validate_catalog
     from tagloom.plans import jobs
     from tagloom.plans.context import open_catalog
+    from tagloom.plans.erasure import erase_users
     from tagloom.plans.storage import TagStore
     from tagloom.plans.tag_runs import day_range
     from tagloom.sources.warehouse import register_warehouse, stored_tables
@@ -77,7 +93,14 @@ def main(argv: list[str] | None = None) -> int:
         for row in problems:
             print(f"{row.problem}\ttag={row.tag_id}\trule={row.rule_id}")
         return 1 if problems else 0
+    precisions = {code: tuple(map(int, p.split(","))) for code, p in (d.split("=") for d in args.decimal)}
+    snap = replace(snap, precisions=precisions)
     store = TagStore(spark, args.store, args.database)
+    if args.command == "erase":
+        users = spark.createDataFrame([(int(u),) for u in args.users.split(",")], "member long")
+        for row in erase_users(store, users, args.exports).orderBy("store", "dt").collect():
+            print(f"{row.store}\t{row.dt}\tremoved={row.removed}\tremaining={row.remaining}")
+        return 0
     if args.command in ("merge", "index"):
         check_catalog(snap, runs_sql=False)
         if args.command == "merge":
@@ -92,6 +115,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.compute_tag(spark, snap, store, args.task_id, args.dt, lenient=args.lenient)
     elif args.command == "backfill":
         jobs.backfill(spark, snap, store, args.task_id, day_range(args.start, args.end))
+    elif args.command == "repair":
+        jobs.repair_days(spark, snap, store, args.task_id, day_range(args.start, args.end), args.exports)
     return 0
 
 

@@ -37,3 +37,20 @@ def test_a_repaired_tag_reaches_profile_and_indexes(spark, sf01):
     indexed = spark.table(f"{database}.user_tag_value_string").agg(F.sum("users")).first()[0]
     assert profile.where("tg_base_gender IS NOT NULL").count() == indexed > 0
     assert profile.where("tg_trade_pay_way IS NOT NULL").isEmpty()
+
+
+def test_repair_and_erase(spark, sf01, capsys):
+    """A later session, which knows none of the tables, erases what an earlier one stored."""
+    store, exports = fresh_dir(spark, "cli-store"), fresh_dir(spark, "cli-exports")
+    args = ["--warehouse", sf01, "--store", store, "--database"]
+    first, second = (f"cli_{uuid.uuid4().hex[:8]}" for _ in range(2))
+    assert main(["repair", *args, first, "--decimal", "TG_TRADE_AVG_AMOUNT=12,3", "--task-id", "505", "--start", "2026-11-30",
+                 "--end", "2026-11-30", "--exports", exports]) == 0
+    amounts = spark.table(f"{first}.tg_trade_avg_amount")
+    assert dict(amounts.dtypes)["tag_value"] == "decimal(12,3)"
+    user, users = amounts.orderBy("uid").first()["uid"], amounts.count()
+    capsys.readouterr()
+    assert main(["erase", *args, second, "--users", user, "--exports", exports]) == 0
+    out = capsys.readouterr().out.splitlines()
+    assert len(out) == 4 and all("removed=1" in line for line in out)
+    assert f"profile\t2026-11-30\tremoved=1\tremaining={users - 1}" in out
