@@ -44,7 +44,8 @@ def _order_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
             if version is not None and version[4] is not None:
                 paid = version[3] or 0 if version[2] in PAID_OR_SHIPPED else 0
                 found.append((version[4], version[5], sign, sign * paid))
-        yield pd.DataFrame(found, columns=["user_id", "created", "orders", "paid_cents"])
+        if found:
+            yield pd.DataFrame(found, columns=["user_id", "created", "orders", "paid_cents"])
 
 
 def user_order_tags(changes: DataFrame) -> DataFrame:
