@@ -52,6 +52,11 @@ class TagDef:
         """The Spark type of the tag's values; its table keeps dates as text."""
         return "decimal({},{})".format(*self.precision) if self.value_type == "2" else VALUE_TYPES[self.value_type][1]
 
+    @property
+    def stored_type(self) -> str:
+        """The Spark type of the values in the tag's table."""
+        return "string" if self.declared_type == "date" else self.declared_type
+
 
 def enabled_tags(cat: Catalog) -> DataFrame:
     """Tags whose task has status '1'; the tag's own columns, never the task's."""

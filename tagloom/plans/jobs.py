@@ -7,8 +7,9 @@ resumed after a failure at any stage and ends in the same tables.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import replace
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from tagloom.operators.catalog import (VALUE_TYPES, TagDef, check_catalog, defin
                                        effective_rules, enabled_defs)
 from tagloom.operators.index import bitmap_index, with_member
 from tagloom.operators.profile import profile_pivot, profile_unpivot, tag_day, union_all
-from tagloom.operators.tagging import compute_tag_rows, tag_long_form, tag_sql_source
-from tagloom.plans.storage import INDEX_TYPES, INDEX_VALUE_TYPES, TagStore
+from tagloom.operators.roaring import roaring_bitmaps
+from tagloom.operators.tagging import compute_tag_rows, tag_long_form
+from tagloom.plans.chains import reading_order, show, views
+from tagloom.plans.storage import INDEX_TYPES, INDEX_VALUE_TYPES, TagStore, index_table_name
 from tagloom.session import discard, stage
 from tagloom.sources.catalog import Catalog
 
@@ -68,17 +71,35 @@ def compute_all_tags(spark: SparkSession, cat: Catalog, store: TagStore, dt: str
     """Compute every enabled tag for ``dt``; the catalog and all SQL are validated before any write."""
     check_catalog(cat)
     defs = enabled_defs(cat)
-    for tag in defs:
-        tag_sql_source(spark, tag.task_sql, dt)
-    for tag in defs:
-        store.tag_table(tag)
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        futures = [pool.submit(store_tag_day, spark, cat, store, tag, dt) for tag in defs]
-        for f in futures:
-            f.result()
+    compute_tags(spark, cat, store, defs, defs, dt, threads)
     return defs
 
 
+def compute_tags(spark: SparkSession, cat: Catalog, store: TagStore, tags: list[TagDef], known: list[TagDef], dt: str,
+                 threads: int = TAG_JOB_THREADS) -> None:
+    """Compute ``tags`` for ``dt``, and before them all ``known`` tags whose tables their SQL reads.
+
+    SQL sees such a table, named by the lower-cased code, as ``uid`` and ``tag_value`` of the day just computed.
+    All SQL is validated, and circles are refused, before any write.
+    """
+    needed, reads = reading_order(spark, tags, known, dt)
+    read_by_others = set().union(*reads.values())
+    for tag in needed.values():
+        store.tag_table(tag)
+    order = TopologicalSorter(reads)
+    order.prepare()
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool, views(spark) as shown:
+        running: dict[Future, str] = {}
+        while order.is_active():
+            for code in order.get_ready():
+                running[pool.submit(store_tag_day, spark, cat, store, needed[code], dt)] = code
+            for done in wait(running, return_when=FIRST_COMPLETED).done:
+                code, table = running.pop(done), done.result()
+                if code in read_by_others:
+                    show(shown, code, store.read_day(table, dt).select("uid", "tag_value"))
+                order.done(code)
+
+
 def stored_long_rows(store: TagStore, defs: list[TagDef], dt: str) -> DataFrame:
     """The day's stored rows of the given tags in long text form (uid, tag_value, tag_code, dt)."""
     parts = []
@@ -94,8 +115,11 @@ def build_profile(rows: DataFrame, codes: list[str], dt: str) -> DataFrame:
     return wide.select("uid", *codes)
 
 
-def index_cells(wide: DataFrame, defs: list[TagDef]) -> DataFrame:
-    """Non-NULL profile cells with their index type, canonical typed text and integer member."""
+def index_cells(wide: DataFrame, defs: list[TagDef], strict: bool = True) -> DataFrame:
+    """Non-NULL profile cells with their index type, canonical typed text and integer member.
+
+    A user id that can't be a member fails the job when ``strict``, or else its cells are left out.
+    """
     cells = profile_unpivot(wide, [d.table_name for d in defs])
     same_type: dict[tuple[str, str], list[str]] = {}
     for d in defs:
@@ -107,7 +131,7 @@ def index_cells(wide: DataFrame, defs: list[TagDef]) -> DataFrame:
             typed_text = cast_or_fail(F.col("tag_value"), declared).cast("string")
             value = F.when(F.col("tag_code").isin(codes), typed_text).otherwise(value)
     typed = cells.select("uid", "tag_code", index_type.alias("index_type"), value.alias("tag_value"))
-    return with_member(typed, strict=True)
+    return with_member(typed, strict)
 
 
 def build_indexes(store: TagStore, wide: DataFrame, defs: list[TagDef], dt: str) -> DataFrame:
@@ -150,6 +174,23 @@ def read_indexes(store: TagStore, dt: str) -> DataFrame:
     return union_all(parts)
 
 
+BITMAP_EXPORT = "index_name string, tag_code string, tag_value string, users bigint, us binary, dt string"
+
+
+def export_bitmaps(store: TagStore, path: str, dt: str) -> DataFrame:
+    """Publish a day's four indexes below ``path``, one Roaring bitmap of all users for each tag value.
+
+    The day's rows are complete before they replace those of an earlier run; other days stay.
+    Returns all published days, so that a reader can pick one by ``dt``.
+    """
+    entries = roaring_bitmaps(read_indexes(store, dt), ("index_type", "tag_code", "tag_value"))
+    rows, staged = stage(entries.select(F.concat(F.lit(index_table_name("")), "index_type").alias("index_name"),
+                                        "tag_code", "tag_value", "users", "us"), "bitmaps")
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/dt={dt}")
+    discard(store.spark, staged)
+    return store.spark.read.schema(BITMAP_EXPORT).parquet(path)
+
+
 def export_profile_files(wide: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write the profile as Parquet files range-partitioned and sorted by uid text.
 

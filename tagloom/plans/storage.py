@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators.catalog import TagDef
-from tagloom.session import discard, stage
+from tagloom.session import discard, has_files, stage
 
 INDEX_TYPES = ("string", "long", "decimal", "date")
 INDEX_VALUE_TYPES = {"string": "string", "long": "bigint", "decimal": "decimal(38,10)", "date": "date"}
@@ -59,10 +59,7 @@ class TagStore:
         return f"{self.root}/{table}"
 
     def has_files(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return has_files(self.spark, path)
 
     def _tables(self) -> list[str]:
         """All tables below the store's folder, also those of earlier sessions."""
@@ -105,8 +102,7 @@ class TagStore:
 
     def tag_table(self, tag: TagDef) -> str:
         """Create the tag's table (``uid``, typed ``tag_value``, partition ``dt``) if absent."""
-        value_type = "string" if tag.declared_type == "date" else tag.declared_type
-        return self.partitioned_table(tag.table_name, f"uid STRING, tag_value {value_type}",
+        return self.partitioned_table(tag.table_name, f"uid STRING, tag_value {tag.stored_type}",
                                         tag.tag_name or tag.tag_code)
 
     def replace_day(self, table: str, rows: DataFrame, dt: str, columns: list[str]) -> None:

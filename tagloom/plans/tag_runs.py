@@ -346,6 +346,24 @@ def tag_over_any_table(spark: SparkSession, base: str, dt: str) -> DataFrame:
     return computed_tag(spark, base, QUIET_DAYS, dt).select("uid", "tag_value", "dt")
 
 
+VIP = TagDef(tag_id=0, tag_code="TG_MIX_VIP", tag_name="loyal buyer with spend", value_type="3", task_id=0, task_sql="""
+SELECT DISTINCT l.uid, 'vip' AS query_value FROM tg_mix_loyal l JOIN tg_trade_consume_level s ON s.uid = l.uid
+WHERE l.tag_value = 'yes' AND s.tag_value IN ('mid', 'high')""", task_status="1")
+LOYAL = TagDef(tag_id=0, tag_code="TG_MIX_LOYAL", tag_name="loyal buyer", value_type="3", task_id=0, task_sql="""
+SELECT DISTINCT o.uid, 'yes' AS query_value FROM tg_trade_order_count o JOIN tg_behavior_active_days a ON a.uid = o.uid
+WHERE o.tag_value >= 5 AND a.tag_value >= 10""", task_status="1")
+
+
+def chained_tags(spark: SparkSession, base: str, dt: str, tags: tuple[TagDef, ...] = (VIP, LOYAL),
+                 store: TagStore | None = None) -> DataFrame:
+    """Compute tags that combine others, each after the tags it reads, and return their stored rows in long form."""
+    snap, store = open_catalog(spark, base), store or new_store(spark)
+    with_warehouse(spark, base, snap.tasks.select("task_sql").unionByName(
+        spark.createDataFrame([(t.task_sql,) for t in tags], "task_sql string")))
+    jobs.compute_tags(spark, snap, store, list(tags), enabled_defs(snap), dt)
+    return jobs.stored_long_rows(store, list(tags), dt).select("uid", "tag_code", "tag_value", "dt")
+
+
 TOTAL_SPEND_TAG_SQL = """
 SELECT CAST(user_id AS VARCHAR) AS uid, CAST(sum(total_amount) AS DECIMAL(26, 2)) AS tag_value FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY coalesce(operate_time, create_time) DESC, dt DESC,
@@ -358,6 +376,13 @@ WITH users AS (SELECT DISTINCT CAST(uid AS BIGINT) AS member FROM tag_rows
 SELECT CAST(member AS VARCHAR) AS uid, DATE '{dt}' - max(CAST(create_time AS DATE)) AS tag_value, '{dt}' AS dt
 FROM users LEFT JOIN order_info ON user_id = member AND CAST(create_time AS DATE) <= DATE '{dt}' GROUP BY member"""
 
+CHAINED_TAGS_SQL = """
+WITH loyal AS (SELECT DISTINCT o.uid FROM (""" + ORDER_COUNT_TAG_SQL + """) o JOIN (""" + ACTIVE_DAYS_TAG_SQL + """) a USING (uid)
+  WHERE o.tag_value >= 5 AND a.tag_value >= 10)
+SELECT uid, 'tg_mix_loyal' AS tag_code, 'yes' AS tag_value, '{dt}' AS dt FROM loyal
+UNION ALL SELECT DISTINCT uid, 'tg_mix_vip', 'vip', '{dt}' FROM loyal JOIN (""" + CONSUME_LEVEL_TAG_SQL + """) s USING (uid)
+WHERE s.tag_value IN ('mid', 'high')"""
+
 # For the gender task and rules that map 'm' and 'X' too.
 GENDER_CHANGE_PREVIEW_SQL = """
 WITH stored AS (SELECT uid, max(tag_value) AS v FROM (""" + GENDER_TAG_SQL + """) GROUP BY uid),

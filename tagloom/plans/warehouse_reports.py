@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import activity as ACT
 from tagloom.operators import dimension as DIM
 from tagloom.operators import orders as ORD
+from tagloom.plans.user_history import merge_user_records, user_dimension
 from tagloom.session import fresh_dir
 from tagloom.sources.warehouse import read_table
 
@@ -43,6 +44,17 @@ def ingest_dim_user_zip(spark: SparkSession, base: str) -> DataFrame:
     return DIM.dim_user_problems(read_table(spark, base, "dim_user_zip"))
 
 
+def merge_user_changes(spark: SparkSession, base: str, first_load: str, output: str | None = None) -> DataFrame:
+    """Build the user dimension from changed records: all until a day in one load, then each later day in its own."""
+    changes = read_table(spark, base, "dim_user_zip").drop("end_date", "dt")
+    path, day = output or fresh_dir(spark, "users"), F.col("start_date")
+    merge_user_records(changes.where(day <= first_load), path)
+    later = [r[0] for r in changes.where(day > first_load).select(day).distinct().orderBy(day).collect()]
+    for load in later:
+        merge_user_records(changes.where(day == load), path)
+    return user_dimension(spark, path).select("id", "gender", "user_level", "birthday", "start_date", "end_date", "dt")
+
+
 def signup_to_first_order(spark: SparkSession, base: str) -> DataFrame:
     """Days from signup to first order per user."""
     dim = DIM.current_rows(read_table(spark, base, "dim_user_zip")) \
@@ -133,6 +145,15 @@ SELECT id, gender, user_level, birthday, dt FROM dim_user_zip WHERE dt = '9999-1
 DEFAULT_IF_BLANK_SQL = """
 SELECT id, coalesce(nullif(gender, ''), 'U') AS gender_value FROM dim_user_zip WHERE dt = '9999-12-31'"""
 
+MERGE_USER_CHANGES_SQL = """
+SELECT id, gender, user_level, birthday, start_date, coalesce(before_next, '9999-12-31') AS end_date,
+       coalesce(before_next, '9999-12-31') AS dt
+FROM (SELECT *, strftime(CAST(lead(start_date) OVER (PARTITION BY id ORDER BY start_date) AS DATE) - 1, '%Y-%m-%d') AS before_next
+      FROM (SELECT *, row_number() OVER (PARTITION BY id, start_date ORDER BY operate_time DESC NULLS LAST,
+              gender DESC NULLS LAST, user_level DESC NULLS LAST, birthday DESC NULLS LAST) AS place FROM dim_user_zip
+            WHERE regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(start_date AS DATE) IS NOT NULL)
+      WHERE place = 1)"""
+
 DIM_USER_CURRENT_SQL = """
 SELECT id, login_name,
        CASE WHEN g IN ('M', 'F', 'U') THEN g END AS gender,

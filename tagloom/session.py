@@ -39,6 +39,12 @@ def stage(df: DataFrame, label: str = "stage") -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created with :func:`stage` once nothing reads it any more."""
     jvm = spark.sparkContext._jvm
