@@ -13,6 +13,7 @@ from tagloom.operators.catalog import check_catalog, enabled_defs
 from tagloom.plans import jobs
 from tagloom.plans.context import enabled_codes, new_store, open_catalog, stored_tags
 from tagloom.plans.profile_reports import ALL_DAYS_CELLS_CTE, DAY_CELLS_CTE, value_counts
+from tagloom.plans.storage import TagStore
 from tagloom.session import cut_lineage, fresh_dir
 
 # HyperLogLog sketch size (log2 of registers): about 1.6% relative standard error.
@@ -68,8 +69,8 @@ def uid_to_integer(spark: SparkSession, base: str) -> DataFrame:
         .withColumn("valid", F.col("member").isNotNull())
 
 
-def build_indexes(spark: SparkSession, base: str, dt: str) -> DataFrame:
-    """Build and store the day's four typed indexes, then read them back."""
+def _indexed_day(spark: SparkSession, base: str, dt: str) -> TagStore:
+    """A new store with the day's profile and its four typed indexes."""
     snap = open_catalog(spark, base)
     check_catalog(snap, runs_sql=False)
     defs = enabled_defs(snap)
@@ -77,7 +78,18 @@ def build_indexes(spark: SparkSession, base: str, dt: str) -> DataFrame:
     store = new_store(spark, "indexes")
     store.write_profile(jobs.build_profile(stored_tags(spark, base), codes, dt), dt)
     jobs.build_indexes(store, store.read_profile(dt), defs, dt)
-    return jobs.read_indexes(store, dt).select("index_type", "tag_code", "tag_value", "bucket", "users")
+    return store
+
+
+def build_indexes(spark: SparkSession, base: str, dt: str) -> DataFrame:
+    """Build and store the day's four typed indexes, then read them back."""
+    return jobs.read_indexes(_indexed_day(spark, base, dt), dt).select("index_type", "tag_code", "tag_value", "bucket", "users")
+
+
+def export_bitmaps(spark: SparkSession, base: str, dt: str, output: str | None = None) -> DataFrame:
+    """Publish the day's indexes as one portable Roaring bitmap for each tag value, and read the day back."""
+    published = jobs.export_bitmaps(_indexed_day(spark, base, dt), output or fresh_dir(spark, "bitmaps"), dt)
+    return published.where(F.col("dt") == dt)
 
 
 def audience_select(spark: SparkSession, base: str, dt: str, cond: A.Condition) -> DataFrame:

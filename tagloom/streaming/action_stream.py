@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.session import has_files
 from tagloom.sources.warehouse import ACTION_LOG
 
 EVENT_KEY = ("mid", "user_id", "page_id", "action_id", "item", "ts")
@@ -30,7 +31,7 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
     """Replace exactly the partitions present in ``df`` (others are untouched)."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
@@ -43,18 +44,52 @@ def add_ingest_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     """Store one micro-batch in partitions of its own, by event day, however late its rows are."""
     rows = batch.select(*EVENT_KEY, "dt", F.to_date("ts").alias("event_day"),
                         F.lit(batch_id).cast("bigint").alias("batch"))
-    _replace_partitions(rows, path, "event_day", "batch")
+    replace_partitions(rows, path, "event_day", "batch")
 
 
-def ingested_log(spark: SparkSession, path: str) -> DataFrame:
-    """The deduplicated log: one row per event key with its smallest ``dt``, over all stored batches.
+def stored_log(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
+    """The rows of all stored batches, or of the given files, as they lie in the table."""
+    reader = spark.read.schema(INGEST_SCHEMA).option("basePath", path)
+    return reader.parquet(path) if files is None else reader.parquet(*files)
 
-    A filter on ``event_day`` reads only the partitions of those days.
-    """
-    stored = spark.read.schema(INGEST_SCHEMA).parquet(path)
+
+def without_repeats(stored: DataFrame) -> DataFrame:
+    """One row per event key with its smallest ``dt``; a filter on ``event_day`` reads only the files of those days."""
     return stored.groupBy(*EVENT_KEY, "event_day").agg(F.min("dt").alias("dt")).select(*EVENT_KEY, "dt", "event_day")
 
 
+def replaced_list(path: str) -> str:
+    """Where the list of replaced files lies, hidden from readers of the table."""
+    return f"{path.rstrip('/')}/_replaced"
+
+
+def replaced_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files (``file``) of the log at ``path`` that no reader opens any more."""
+    if not has_files(spark, f"{replaced_list(path)}/_SUCCESS"):
+        return spark.createDataFrame([], "file string")
+    return spark.read.schema("file string").parquet(replaced_list(path))
+
+
+def log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that a reader opens, with their day, batch and size; none of them is opened for it."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    return found.select(F.col("path").alias("file"), F.col("event_day").cast("date").alias("event_day"),
+                        F.col("batch").cast("long").alias("batch"), "length") \
+        .join(replaced_files(spark, path), "file", "left_anti")
+
+
+def open_files(spark: SparkSession, path: str) -> list[str] | None:
+    """The names of the files to read, or None where they are all that there are."""
+    if not has_files(spark, f"{replaced_list(path)}/_SUCCESS"):
+        return None
+    return [r["file"] for r in log_files(spark, path).select("file").collect()]
+
+
+def ingested_log(spark: SparkSession, path: str) -> DataFrame:
+    """The deduplicated log over all stored batches, read from compacted files where it has any."""
+    return without_repeats(stored_log(spark, path, open_files(spark, path)))
+
+
 def streaming_action_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
                             files_per_batch: int | None = None) -> DataFrame:
     """Ingest the log stream into a table partitioned by event day; returns its deduplicated rows."""
@@ -71,7 +106,7 @@ COUNTS_SCHEMA = "active_users bigint, events bigint, event_day date"
 def add_activity_batch(batch: DataFrame, batch_id: int, rows_path: str, counts_path: str) -> None:
     """Store a micro-batch's rows in partitions of their own, then recount the event days that it touches."""
     rows = batch.distinct().withColumns({"event_day": F.to_date("ts"), "batch": F.lit(batch_id).cast("bigint")})
-    _replace_partitions(rows, rows_path, "event_day", "batch")
+    replace_partitions(rows, rows_path, "event_day", "batch")
     stored = batch.sparkSession.read.schema(ACTIVITY_SCHEMA).parquet(rows_path)
     days = [r[0] for r in stored.where(F.col("batch") == batch_id).select("event_day").distinct().collect()]
     touched = F.col("event_day").isin([d for d in days if d is not None])
@@ -79,7 +114,7 @@ def add_activity_batch(batch: DataFrame, batch_id: int, rows_path: str, counts_p
         touched = F.col("event_day").isNull() | touched
     counts = stored.where(touched).drop("batch").distinct().groupBy("event_day").agg(
         F.count_distinct("user_id").alias("active_users"), F.count("*").alias("events"))
-    _replace_partitions(counts, counts_path, "event_day")
+    replace_partitions(counts, counts_path, "event_day")
 
 
 def streaming_active_users(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -113,7 +148,7 @@ def streaming_last_seen_tag(spark: SparkSession, source: str, output: str, check
     def write(df: DataFrame, batch_id: int) -> None:
         out = df.select("user_id", F.col("s.ts").alias("last_seen"), F.col("s.os").alias("os"),
                         F.lit(batch_id).cast("bigint").alias("batch"))
-        _replace_partitions(out, output, "batch")
+        replace_partitions(out, output, "batch")
 
     _run(state.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     changes = spark.read.schema(LAST_SEEN_SCHEMA).parquet(output)
