@@ -6,12 +6,25 @@ All rows are made up for the test.
 from __future__ import annotations
 
 import struct
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.operators.catalog import TagDef
 from tagloom.operators.index import bitmap_index
 from tagloom.operators.roaring import roaring_bitmaps
+from tagloom.plans import jobs, user_history
+from tagloom.plans.context import new_store
+from tagloom.plans.user_history import merge_user_records, user_dimension
+from tagloom.plans.verification import verify_stores
+from tagloom.session import fresh_dir
+from tagloom.sources.catalog import Catalog
+from tagloom.sources.warehouse import TAG_INFO, TASK_INFO, TASK_TAG_RULE
+from tagloom.streaming import compaction
+from tagloom.streaming.action_stream import add_ingest_batch, ingested_log
+
+DAYS = ("2026-11-28", "2026-11-29", "2026-11-30")
 
 
 def _decoded(data: bytes) -> list[int]:
@@ -49,3 +62,120 @@ def test_roaring_bitmaps_hold_exactly_the_users(spark):
     rows = roaring_bitmaps(bitmap_index(cells.unionByName(cells.limit(50))), ("tag_code", "tag_value")).collect()
     assert {r["tag_value"]: _decoded(r["us"]) for r in rows} == sets
     assert {r["tag_value"]: r["users"] for r in rows} == {k: len(v) for k, v in sets.items()}
+
+
+def _tags(spark, **sql: str) -> list[TagDef]:
+    return [TagDef(0, code, code, "3", 0, text, "1") for code, text in sql.items()]
+
+
+def test_tags_are_computed_after_those_they_read(spark):
+    """Whatever the order they are given in, and from the day just computed, not from an older table."""
+    tags = _tags(spark, T_LAST="SELECT uid, concat(tag_value, '!') AS query_value FROM T_Middle",
+                 T_MIDDLE="WITH t_last AS (SELECT 1) SELECT uid, 't_last' AS query_value FROM t_first WHERE tag_value = :dt",
+                 T_FIRST="SELECT id AS uid, :dt AS query_value FROM range(3)")
+    empty = Catalog(spark.createDataFrame([], TASK_INFO), spark.createDataFrame([], TAG_INFO), spark.createDataFrame([], TASK_TAG_RULE))
+    store = new_store(spark, "chains")
+    for day in DAYS[:2]:
+        jobs.compute_tags(spark, empty, store, tags[:1], tags, day)
+        assert sorted(tuple(r) for r in store.read_day("t_last", day).collect()) == [(str(k), "t_last!", day) for k in range(3)]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("t_")]
+
+
+def test_tags_in_a_circle_stop_before_any_write(spark):
+    tags = _tags(spark, T_A="SELECT uid, 'a' AS query_value FROM t_b", T_B="SELECT uid, 'b' AS query_value FROM t_a",
+                 T_C="SELECT 1 AS uid, 'c' AS query_value")
+    store = new_store(spark, "chains")
+    with pytest.raises(ValueError, match="circle"):
+        jobs.compute_tags(spark, None, store, tags, tags, DAYS[0])
+    assert store.tag_tables() == []
+
+
+RECORDS = "id long, gender string, user_level string, birthday string, operate_time string, start_date string"
+
+
+def _versions(spark, path):
+    return sorted((r["id"], r["start_date"], r["end_date"], r["gender"]) for r in user_dimension(spark, path).collect())
+
+
+def test_user_records_merge_in_any_order(spark, monkeypatch):
+    loads = [
+        [(1, "M", "a", None, "1", "2026-01-05"), (2, None, "a", None, None, "2026-01-05"), (2, "F", None, None, None, "2026-01-05")],
+        [(1, "F", "a", None, "1", "2026-03-01"), (3, "F", "a", None, "1", "2026-02-30"), (None, "F", "a", None, "1", "2026-02-03")],
+        [(1, "U", "a", None, "1", "2026-02-01"), (1, "M", "a", None, "0", "2026-03-01")],
+    ]
+    want = [(1, "2026-01-05", "2026-01-31", "M"), (1, "2026-02-01", "2026-02-28", "U"), (1, "2026-03-01", "9999-12-31", "F"),
+            (2, "2026-01-05", "9999-12-31", "F")]
+    for order in ((0, 1, 2), (2, 1, 0, 1)):
+        path = fresh_dir(spark, "users")
+        for k in order:
+            merge_user_records(spark.createDataFrame(loads[k], RECORDS), path)
+        assert _versions(spark, path) == want
+    late = spark.createDataFrame([(2, "M", "a", None, "1", "2026-02-01")], RECORDS)
+    with monkeypatch.context() as stop:
+        stop.setattr(user_history, "_put_in_place", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            merge_user_records(late, path)
+    want[-1:] = [(2, "2026-01-05", "2026-01-31", "F"), (2, "2026-02-01", "9999-12-31", "M")]
+    assert _versions(spark, path) == want
+    merge_user_records(late, path)
+    assert _versions(spark, path) == want
+    assert sorted(spark.read.parquet(path).groupBy("id").count().collect()) == [(1, 3), (2, 2)]
+
+
+def _log(spark, rows):
+    return spark.createDataFrame([(m, u, "home", None, None, datetime(2026, 11, day, 12), dt) for m, u, day, dt in rows],
+                                 "mid string, user_id long, page_id string, action_id string, item string, ts timestamp_ntz, dt string")
+
+
+def test_compaction_keeps_every_row_and_the_stream_goes_on(spark, monkeypatch):
+    path = fresh_dir(spark, "log") + "/with space"
+    for batch in range(4):
+        add_ingest_batch(_log(spark, [(f"m{batch}", 1, 28, "b"), ("same", 2, 28, "cdab"[batch]), (f"m{batch}", None, 29, "b")]), batch, path)
+    rows = sorted(map(str, ingested_log(spark, path).collect()))
+    with monkeypatch.context() as stop:
+        stop.setattr(compaction, "replaced_list", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            compaction.compact_log(spark, path)
+    assert sorted(map(str, ingested_log(spark, path).collect())) == rows
+    for _ in range(2):
+        report = {r["event_day"].day: (r["rows"], r["files"]) for r in compaction.compact_log(spark, path).collect()}
+        assert report == {28: (5, 1), 29: (4, 1)}
+        assert sorted(map(str, ingested_log(spark, path).collect())) == rows
+    stored = len(spark.read.parquet(path).inputFiles())
+    compaction.compact_log(spark, path)
+    assert len(spark.read.parquet(path).inputFiles()) == stored
+    # A batch that is written once more after the compaction, and a new one.
+    add_ingest_batch(_log(spark, [("m3", 1, 28, "b"), ("late", 1, 28, "b")]), 3, path)
+    add_ingest_batch(_log(spark, [("new", 1, 29, "b")]), 4, path)
+    assert ingested_log(spark, path).count() == len(rows) + 2
+    large = {r["event_day"].day: r["files"] for r in compaction.compact_log(spark, path, file_bytes=2000).collect()}
+    assert large[28] > 1 and ingested_log(spark, path).count() == len(rows) + 2
+
+
+def test_differences_of_stores_are_counted(spark):
+    tags = _tags(spark, T_NAME="SELECT id AS uid, concat('v', id % 3) AS query_value FROM range(40)")
+    empty = Catalog(spark.createDataFrame([], TASK_INFO), spark.createDataFrame([], TAG_INFO), spark.createDataFrame([], TASK_TAG_RULE))
+    store, exports = new_store(spark, "verified"), fresh_dir(spark, "exports")
+    for day in DAYS[:2]:
+        jobs.compute_tags(spark, empty, store, tags, tags, day)
+        jobs.build_indexes(store, jobs.merge_profile(store, tags, day, jobs.export_folder(exports, day)), tags, day)
+    assert verify_stores(store, tags, exports).collect() == []
+    profile = store.read_profile(DAYS[1])
+    jobs.export_profile_files(profile.where("uid <> '7'").unionByName(profile.where("uid = '8'")), jobs.export_folder(exports, DAYS[1]))
+    store.write_profile(profile.withColumn("t_name", F.when(F.col("uid") != "3", F.col("t_name"))).withColumn("t_old", F.lit("x")), DAYS[1])
+    jobs.compute_tags(spark, empty, store, tags, tags, DAYS[2])
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in verify_stores(store, tags, exports).collect()}
+    lacking = {(DAYS[2], s, c): (40, 0) for s, c in (("profile", "uid"), ("profile", "t_name"), ("export", "uid"), ("export", "t_name"), ("index", "t_name"))}
+    assert found == lacking | {
+        (DAYS[1], "export", "uid"): (1, 1), (DAYS[1], "export", "t_name"): (1, 1),
+        (DAYS[1], "profile", "t_name"): (1, 0), (DAYS[1], "profile", "t_old"): (0, 40)}
+
+
+def test_published_days_are_replaced_one_by_one(spark):
+    store, path = new_store(spark, "published"), fresh_dir(spark, "bitmaps")
+    tags = _tags(spark, T_NAME="SELECT 1")
+    for day, user in ((DAYS[0], "1"), (DAYS[1], "2"), (DAYS[1], "3")):
+        jobs.build_indexes(store, spark.createDataFrame([(user, "v")], "uid string, t_name string"), tags, day)
+        rows = jobs.export_bitmaps(store, path, day).orderBy("dt").collect()
+    assert [(r["index_name"], r["dt"], _decoded(r["us"])) for r in rows] == [
+        ("user_tag_value_string", DAYS[0], [1]), ("user_tag_value_string", DAYS[1], [3])]
