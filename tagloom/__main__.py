@@ -13,7 +13,12 @@ Examples::
         --task-id 501 --start 2026-11-01 --end 2026-11-30 --exports /data/serving
     python -m tagloom erase --warehouse /data/wh --store /data/tags --database tags \\
         --users 17,29 --exports /data/serving
+    python -m tagloom bitmaps --warehouse /data/wh --store /data/tags --database tags \\
+        --dt 2026-11-30 --output /data/bitmaps
+    python -m tagloom verify --warehouse /data/wh --store /data/tags --database tags --exports /data/serving
     python -m tagloom validate --warehouse /data/wh
+    python -m tagloom merge-users --changes /data/changed-users/2026-11-30 --users /data/users
+    python -m tagloom compact-log --log /data/log
 
 The session is taken from ``spark-submit`` when there is one; otherwise a local
 session is started.  Intermediate data goes below ``spark.checkpoint.dir``.
@@ -75,7 +80,17 @@ def main(argv: list[str] | None = None) -> int:
     erase = job("erase", "remove users from all stored days")
     erase.add_argument("--users", required=True, help="integer user ids with commas between")
     erase.add_argument("--exports", help="folder that holds one export for each day")
+    bitmaps = job("bitmaps", "publish one day's indexes as a Roaring bitmap for each tag value")
+    bitmaps.add_argument("--dt", required=True)
+    bitmaps.add_argument("--output", required=True, help="folder of all published days")
+    verify = job("verify", "compare all stored days with their tag tables")
+    verify.add_argument("--exports", help="folder that holds one export for each day")
     job("validate", "list catalog defects", store=False)
+    users = sub.add_parser("merge-users", help="merge changed user records into the versioned user dimension")
+    users.add_argument("--changes", required=True, help="Parquet files of changed records with id and start_date")
+    users.add_argument("--users", required=True, help="folder of the dimension")
+    compact = sub.add_parser("compact-log", help="merge the small files of the ingested log")
+    compact.add_argument("--log", required=True, help="folder of the ingested log")
     args = parser.parse_args(argv)
 
     from tagloom.operators.catalog import check_catalog, enabled_defs, validate_catalog
@@ -84,9 +99,19 @@ def main(argv: list[str] | None = None) -> int:
     from tagloom.plans.erasure import erase_users
     from tagloom.plans.storage import TagStore
     from tagloom.plans.tag_runs import day_range
+    from tagloom.plans.user_history import merge_user_records
+    from tagloom.plans.verification import verify_stores
     from tagloom.sources.warehouse import register_warehouse, stored_tables
+    from tagloom.streaming.compaction import compact_log
 
     spark = _session()
+    if args.command == "merge-users":
+        merge_user_records(spark.read.parquet(args.changes), args.users)
+        return 0
+    if args.command == "compact-log":
+        for row in compact_log(spark, args.log).orderBy("event_day").collect():
+            print(f"{row.event_day}\trows={row.rows}\tfiles={row.files}")
+        return 0
     snap = open_catalog(spark, args.warehouse)
     if args.command == "validate":
         problems = validate_catalog(snap).collect()
@@ -101,6 +126,14 @@ def main(argv: list[str] | None = None) -> int:
         for row in erase_users(store, users, args.exports).orderBy("store", "dt").collect():
             print(f"{row.store}\t{row.dt}\tremoved={row.removed}\tremaining={row.remaining}")
         return 0
+    if args.command == "verify":
+        differences = verify_stores(store, enabled_defs(snap), args.exports).orderBy("dt", "store", "tag_code").collect()
+        for row in differences:
+            print(f"{row.dt}\t{row.store}\t{row.tag_code}\tmissing={row.missing}\textra={row.extra}")
+        return 1 if differences else 0
+    if args.command == "bitmaps":
+        jobs.export_bitmaps(store, args.output, args.dt)
+        return 0
     if args.command in ("merge", "index"):
         check_catalog(snap, runs_sql=False)
         if args.command == "merge":
