@@ -1,83 +1,65 @@
 """Tags of each user's orders, kept current from the order stream.
 
-The state of the stream is one current row for each order.  When a load changes it, the micro-batch writes what
-the former row had counted with its sign turned, and what the new one counts.  These changes only ever add up,
-so an order that is refunded, or moves to another user, takes back exactly what it gave.
+The stream keeps one current row for each order.  When a load changes it, the micro-batch stores the former row
+beside the new one: the former is taken back and the new one counts.  These changes only ever add up, so an order
+that is refunded, or moves to another user, takes back exactly what it gave.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagloom.operators.orders import PAID_OR_SHIPPED
 from tagloom.sources.warehouse import ORDER_INFO
+from tagloom.streaming.action_stream import replace_partitions
 
-#: The order's version: later loads are greater, and NULL is the least.  Times are text, which sorts as they do.
-_VERSION = ("cast(coalesce(operate_time, create_time) AS string)", "dt", "order_status",
-            "cast(total_amount * 100 AS bigint)", "user_id", "cast(create_time AS string)")
-_STATE = "changed string, dt string, order_status string, cents bigint, user_id bigint, created string"
-_CHANGES = "user_id bigint, created string, orders int, paid_cents bigint"
-
+#: The order's version: later loads are greater, and NULL is the least.
+_VERSION = ("coalesce(operate_time, create_time) AS changed", "dt", "order_status", "total_amount", "user_id", "create_time")
+_FIELDS = "struct<changed: timestamp_ntz, dt: string, order_status: string, total_amount: decimal(16,2), " \
+          "user_id: bigint, create_time: timestamp_ntz>"
+_STORED = f"id bigint, before {_FIELDS}, after {_FIELDS}, batch bigint"
 
-def _order_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the newest of an order's rows adds, and what the one before it takes back."""
-    def rank(version: tuple) -> tuple:
-        return tuple((value is not None, value) for value in version)
 
-    before = state.get if state.exists else None
-    best = before
-    for frame in batches:
-        for row in frame["version"]:
-            version = tuple(row[name] for name in ("changed", "dt", "order_status", "cents", "user_id", "created"))
-            if best is None or rank(version) > rank(best):
-                best = version
-    if best != before:
-        state.update(best)
-        found: list[tuple[Any, ...]] = []
-        for version, sign in ((before, -1), (best, 1)):
-            if version is not None and version[4] is not None:
-                paid = version[3] or 0 if version[2] in PAID_OR_SHIPPED else 0
-                found.append((version[4], version[5], sign, sign * paid))
-        if found:
-            yield pd.DataFrame(found, columns=["user_id", "created", "orders", "paid_cents"])
+def newer_orders(loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The orders (``id``) whose current row changes by ``loads``: the row ``before``, if any, and the one ``after``."""
+    rows = loads.select("id", F.lit(None).cast(_FIELDS).alias("before"), F.struct(*map(F.expr, _VERSION)).alias("after"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select("id", F.col("after").alias("before"), "after"))
+    return rows.groupBy("id").agg(F.max("before").alias("before"), F.max("after").alias("after")) \
+        .where(~F.col("after").eqNullSafe(F.col("before")))
 
 
 def user_order_tags(changes: DataFrame) -> DataFrame:
     """Every user's ``orders``, ``paid_amount`` and ``last_order_time`` from all changes so far."""
-    times = changes.groupBy("user_id", "created").agg(F.sum("orders").alias("orders"), F.sum("paid_cents").alias("paid"))
+    counted = changes.select(F.explode(F.array(F.struct(F.lit(-1).alias("orders"), F.col("before").alias("row")),
+                                               F.struct(F.lit(1).alias("orders"), F.col("after").alias("row")))).alias("c")) \
+        .select("c.orders", "c.row.*").where("user_id IS NOT NULL")
+    paid = F.when(F.col("order_status").isin(*PAID_OR_SHIPPED), F.col("total_amount") * F.col("orders"))
+    times = counted.groupBy("user_id", "create_time").agg(F.sum("orders").alias("orders"), F.sum(paid).alias("paid"))
     tags = times.groupBy("user_id").agg(
-        F.sum("orders").alias("orders"), (F.sum("paid") / F.lit(100).cast("decimal(3,0)")).cast("decimal(26,2)").alias("paid_amount"),
-        F.max(F.when(F.col("orders") > 0, F.col("created"))).alias("last"))
-    return tags.where("orders > 0").select("user_id", "orders", "paid_amount",
-                                           F.col("last").cast("timestamp_ntz").alias("last_order_time"))
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(26,2)").alias("paid_amount"),
+        F.max(F.when(F.col("orders") > 0, F.col("create_time"))).alias("last_order_time"))
+    return tags.where("orders > 0")
 
 
 def streaming_order_tags(spark: SparkSession, source: str, output: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Read the orders that have arrived since the last run and return the current tags of all users.
 
-    Rows may come in any order and repeatedly.  Progress and the orders' current rows are kept below ``checkpoint``;
-    a micro-batch that is replayed after a stop replaces only what it wrote itself.
+    Rows may come in any order and repeatedly.  Progress is kept below ``checkpoint`` and the orders' rows below
+    ``output``; a micro-batch that is replayed after a stop replaces only what it wrote itself.
     """
     reader = spark.readStream.schema(ORDER_INFO)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    names = [column.split()[0] for column in _STATE.split(", ")]
-    version = F.struct(*(F.expr(e).alias(n) for e, n in zip(_VERSION, names)))
-    changes = reader.parquet(source).select("id", version.alias("version")).groupBy("id").applyInPandasWithState(
-        _order_changes, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, number: int) -> None:
-        batch.withColumn("batch", F.lit(number).cast("bigint")).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output)
+        # The first batch has nothing before it.
+        stored = batch.sparkSession.read.schema(_STORED).parquet(output).where(F.col("batch") < number) if number else None
+        replace_partitions(newer_orders(batch, stored).withColumn("batch", F.lit(number).cast("bigint")), output, "batch")
 
-    query = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint) \
+    query = reader.parquet(source).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     query.awaitTermination()
-    return user_order_tags(spark.read.schema(_CHANGES + ", batch bigint").parquet(output))
+    return user_order_tags(spark.read.schema(_STORED).parquet(output))

@@ -194,3 +194,20 @@ def test_order_tags_take_back_what_later_changes_undo(spark, tmp_path):
             # Every call is a restart from the saved progress.
             tags = streaming_order_tags(spark, source, out, f"{out}_progress", files_per_batch=1)
         assert {r["user_id"]: (r["orders"], r["paid_amount"], r["last_order_time"]) for r in tags.collect()} == expected
+
+
+def test_order_stream_stores_changed_orders_only_and_holds_none_in_memory(spark, tmp_path):
+    day = lambda d: datetime(2026, 11, d, 9)
+    first = [_order(n, n % 3, "1002", "2.50", day(2), day(3), "2026-11-03") for n in range(20)]
+    older = [_order(n, 9, "1001", "2.50", day(2), None, "2026-11-02") for n in range(20)]
+    refund = [_order(4, 1, "1006", "2.50", day(2), day(4), "2026-11-04")]
+    source, out = f"{tmp_path}/in", f"file://{tmp_path}/out"
+    for rows in (first, first[:5] + older + refund):
+        spark.createDataFrame(rows, ORDER_INFO).write.mode("append").parquet(source)
+        tags = streaming_order_tags(spark, source, out, f"{out}_progress")
+    assert {r["user_id"]: (r["orders"], r["paid_amount"]) for r in tags.collect()} == {
+        0: (7, Decimal("17.50")), 1: (7, Decimal("15.00")), 2: (6, Decimal("15.00"))}
+    stored = spark.read.parquet(out)
+    assert [r["id"] for r in stored.where("batch = 1").collect()] == [4] and stored.count() == 21
+    # Orders kept as stream state would fill the executors' memory as their number grows.
+    assert not (tmp_path / "out_progress" / "state").exists()
