@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.session import cut_lineage, discard, stage
+from tagloom.session import cut_lineage, discard, spread, stage
 
 SESSION_GAP_SECONDS = 30 * 60
 FUNNEL_PARTS = 8
@@ -20,7 +20,7 @@ FUNNEL_PAGES = ("home", "good_detail", "cart", "trade", "payment")
 
 def dedup(log: DataFrame) -> DataFrame:
     """Exact repeated rows removed (a late copy differing in ``dt`` is kept)."""
-    return log.distinct()
+    return spread(log, log.count(), *log.columns).distinct()
 
 
 def logged_in(log: DataFrame) -> DataFrame:

@@ -195,3 +195,17 @@ def test_keyword_normalisation(spark):
     df = spark.createDataFrame([("  Red　SHOES\t ",), ("red shoes",), (" ",)], "item string")
     got = [r.k for r in df.select(ACT.normalized_keyword(F.col("item")).alias("k")).collect()]
     assert got == ["red shoes", "red shoes", ""]
+
+
+def _log_rows(n):
+    row = {"page_id": "home", "item_type": "sku_id", "dt": "2026-01-01"}
+    return [tuple((row | {"mid": f"m{k % 7}", "user_id": k % 40, "item": str(k % 11), "ts": TS + dt.timedelta(hours=k % 300)}).get(f.name)
+                  for f in ACTION_LOG.fields) for k in range(n)]
+
+
+def test_a_longer_log_is_deduplicated_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tagloom.session.ROWS_PER_TASK", 100, raising=False)
+    rows = _log_rows(2000)
+    found = ACT.dedup(spark.createDataFrame(rows + rows[:500], ACTION_LOG))
+    assert found.rdd.getNumPartitions() == 25
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
