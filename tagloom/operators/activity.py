@@ -15,6 +15,7 @@ from tagloom.session import cut_lineage, discard, spread, stage
 
 SESSION_GAP_SECONDS = 30 * 60
 FUNNEL_PARTS = 8
+WEEK_PARTS = 32
 FUNNEL_PAGES = ("home", "good_detail", "cart", "trade", "payment")
 
 
@@ -245,14 +246,19 @@ def last_week_tags(log: DataFrame, days: int = 7) -> DataFrame:
     day is covered once and nothing has to be told apart twice, however active a user is.
     """
     rows = logged_in(log).where("ts IS NOT NULL").withColumn("seen", F.to_date("ts"))
-    last = rows.agg(F.max("seen")).first()[0]
+    size, last = rows.agg(F.count("*"), F.max("seen")).first()
     values = rows.select("user_id", "seen", F.explode(F.array(*(F.struct(F.lit(kind).alias("kind"), value.alias("value")) for kind, value in (
         ("day", F.col("seen").cast("string")), ("device", F.col("mid")), ("category", F.col("category")),
         ("item", F.when(F.col("item_type") == "sku_id", F.col("item"))))))).alias("v")) \
-        .select("user_id", "seen", "v.*").where("value IS NOT NULL").distinct()
-    again = F.lead("seen").over(Window.partitionBy("user_id", "kind", "value").orderBy("seen"))
+        .select("user_id", "seen", "v.*").where("value IS NOT NULL") \
+        .withColumn("part", F.pmod(F.xxhash64("kind", "value"), F.lit(WEEK_PARTS)))
+    # A row has up to four values.  A part of a user's values stays in one task until it is counted.
+    values = spread(values, 4 * size, "user_id", "part")
+    again = F.lead("seen").over(Window.partitionBy("user_id", "part", "kind", "value").orderBy("seen"))
     until = F.least(F.date_add("seen", days - 1), F.date_sub(again, 1), F.lit(last))
-    covered = values.withColumn("until", until).select("user_id", "kind", F.explode(F.sequence("seen", "until")).alias("day"))
-    return covered.groupBy("user_id", "day").agg(*(
-        F.count_if(F.col("kind") == kind).alias(name) for kind, name in (
-            ("day", "active_days"), ("device", "devices"), ("category", "categories"), ("item", "items"))))
+    # Of a day's repeats only the last lasts until that day or longer.
+    covered = values.withColumn("until", until).where("until >= seen") \
+        .select("user_id", "part", "kind", F.explode(F.sequence("seen", "until")).alias("day"))
+    names = (("day", "active_days"), ("device", "devices"), ("category", "categories"), ("item", "items"))
+    parts = covered.groupBy("user_id", "part", "day").agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in names))
+    return spread(parts, size, "user_id", "day").groupBy("user_id", "day").agg(*(F.sum(name).alias(name) for _, name in names))

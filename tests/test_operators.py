@@ -209,3 +209,19 @@ def test_a_longer_log_is_deduplicated_by_more_tasks(spark, monkeypatch):
     found = ACT.dedup(spark.createDataFrame(rows + rows[:500], ACTION_LOG))
     assert found.rdd.getNumPartitions() == 25
     assert sorted(map(tuple, found.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_a_longer_log_gets_its_weekly_tags_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tagloom.session.ROWS_PER_TASK", 100, raising=False)
+    rows = _log_rows(2000)
+    found = ACT.last_week_tags(spark.createDataFrame(rows + rows[:500], ACTION_LOG))
+    assert found.rdd.getNumPartitions() == 25
+    at = {f.name: k for k, f in enumerate(ACTION_LOG.fields)}
+    seen = {(r[at["user_id"]], r[at["ts"]].date(), r[at["mid"]], r[at["item"]]) for r in rows}
+    expected = set()
+    for day in (TS.date() + dt.timedelta(days=k) for k in range(13)):
+        week = [r for r in seen if 0 <= (day - r[1]).days < 7]
+        for user in {r[0] for r in week}:
+            own = [r for r in week if r[0] == user]
+            expected.add((user, day, len({r[1] for r in own}), len({r[2] for r in own}), 0, len({r[3] for r in own})))
+    assert set(map(tuple, found.collect())) == expected
