@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -224,3 +225,23 @@ def test_long_words_are_not_kept(spark):
     found = [np.frombuffer(ids, np.int32).tolist() for ids in table.encode(texts)]
     assert found == [table.model.encode(t) for t in texts]
     assert sum(map(len, table.ids)) < 40
+
+
+def test_word_tables_end_with_their_tasks(spark):
+    @F.udf("int")
+    def tables_left(_):
+        import gc
+        return sum(isinstance(x, pieces.WordTable) for x in gc.get_objects())
+
+    texts = spark.range(64).select(F.concat(F.lit("some made-up words "), "id").alias("text"))
+    assert texts.select(pieces.encode_pieces(F.col("text"), queries.piece_model()).alias("ids")).where("size(ids) < 2").isEmpty()
+    assert spark.range(64).select(tables_left("id").alias("n")).agg(F.max("n")).first()[0] == 0
+
+
+def test_features_leave_in_small_batches(spark):
+    texts = [f"made-up text {k}" for k in range(1100)] + [None, ""]
+    parts = list(language._feature_lists(iter([pa.array(texts)])))
+    assert max(p.nbytes for p in parts) < 5_000_000
+    found = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string").coalesce(1) \
+        .select("k", language.letter_features(F.col("text")).alias("x")).orderBy("k").toPandas()["x"]
+    assert np.array_equal(np.stack(found), language._features(pa.array(texts)))
