@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import audience as A
 from tagloom.operators.catalog import enabled_defs
-from tagloom.operators.index import bitmap_index, bitmap_members, with_member
+from tagloom.operators.index import bitmap_index, bitmap_members, index_from_lists, member_lists, with_member
 from tagloom.operators.profile import profile_unpivot
 from tagloom.plans import jobs
 from tagloom.plans.storage import TagStore
@@ -140,6 +140,18 @@ def test_round_trip_of_members_across_buckets(spark):
         got = sorted(r.member for r in bitmap_members(index).collect())
         assert got == sorted(set(ids))
         assert index.agg(F.sum("users")).first()[0] == len(set(ids))
+        stored = index_from_lists(member_lists(with_member(cells)), sparse_limit=limit)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, index.select(stored.columns).collect()))
+
+
+def test_stored_indexes_build_bitmaps_for_dense_groups_only(golden, monkeypatch):
+    _, store, defs, wide, _ = golden
+    staged = []
+    stage = jobs.stage
+    monkeypatch.setattr(jobs, "stage", lambda df, label: staged.append(df) or stage(df, label))
+    jobs.build_indexes(store, wide, defs, DAY)
+    # A bitmap takes 4 KiB, so one for each of the many small groups would outgrow the users themselves.
+    assert len(staged) == 1 and "bitmap_construct_agg" not in staged[0]._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("bad", ["abc", "-1", "9223372036854775808", " 7", "1.5"])
