verify_stores: merge a day's tags once and compare whole rows first

Symptom: Checking a day read all of its tag tables twice, listing the stored days read every row of every tag and index table, and all values of the profile went through the shuffle once for the profile and once more for the export.
Evidence: At sf0.1 the event log shows 205,833 rows read to list three days and 442,037 to compare them, with 31 MB shuffled. the profiler stopped the query on its first input of that size at 1528 MB of driver memory (limit 1500).
Fix: Days are listed from the tables' partitions. The expected profile is merged once and stored; profile and export rows that equal it cancel out whole, and only the others are taken apart into values. Index members are compared in one aggregation without removing repeats first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2075 -> 1679 s, shuffle 4.09 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.35 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 269 MB; at 6 GB of input CPU 8107 -> 5091 s, shuffle 22.02 -> 16.18 GB, spill 5.67 -> 0.00 GB, read 19.91 -> 18.58 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 1745 -> 671 MB.

@@ -14,6 +14,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,11 @@ class TagStore:
         """One day of a partitioned table; the ``dt`` filter prunes partitions."""
         return self.spark.table(self.qualified(table)).where(F.col("dt") == F.lit(dt))
 
+    def partition_days(self, table: str) -> set[str]:
+        """The days that have a partition, which may be empty; no row is read."""
+        found = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return {unquote(r["partition"].removeprefix("dt=")) for r in found}
+
     def read_table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 

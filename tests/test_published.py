@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagloom.operators.catalog import TagDef
 from tagloom.operators.index import bitmap_index
 from tagloom.operators.roaring import roaring_bitmaps
-from tagloom.plans import jobs, user_history
+from tagloom.plans import jobs, user_history, verification
 from tagloom.plans.context import new_store
 from tagloom.plans.user_history import merge_user_records, user_dimension
 from tagloom.plans.verification import verify_stores
@@ -171,6 +171,25 @@ def test_differences_of_stores_are_counted(spark):
         (DAYS[1], "profile", "t_name"): (1, 0), (DAYS[1], "profile", "t_old"): (0, 40)}
 
 
+def test_a_day_is_compared_with_tags_that_are_read_once(spark, monkeypatch):
+    tags = _tags(spark, T_NAME="SELECT * FROM VALUES ('7', 'a'), ('007', 'a'), ('8', NULL), ('9', ''), ('9', '') AS t(uid, query_value)")
+    empty = Catalog(spark.createDataFrame([], TASK_INFO), spark.createDataFrame([], TAG_INFO), spark.createDataFrame([], TASK_TAG_RULE))
+    store, exports = new_store(spark, "verified"), fresh_dir(spark, "exports")
+    jobs.compute_tags(spark, empty, store, tags, tags, DAYS[0])
+    jobs.build_indexes(store, jobs.merge_profile(store, tags, DAYS[0], jobs.export_folder(exports, DAYS[0])), tags, DAYS[0])
+    # A day that was emptied, and one that only an index has.
+    store.replace_day("t_name", store.read_day("t_name", DAYS[0]).limit(0), DAYS[1], ["uid", "tag_value"])
+    columns = ["tag_code", "tag_value", "bucket", "users", "us", "members"]
+    twice = store.read_day(store.index_table("string"), DAYS[0]).where("tag_value = 'a'")
+    store.replace_day("user_tag_value_string", twice.unionByName(twice), DAYS[2], columns)
+    assert verification.stored_days(store, tags) == [DAYS[0], DAYS[2]]
+
+    compared, cut = [], verification.cut_lineage
+    monkeypatch.setattr(verification, "cut_lineage", lambda rows, label: compared.extend(rows.inputFiles()) or cut(rows, label))
+    assert [tuple(r) for r in verify_stores(store, tags, exports).collect()] == [(DAYS[2], "index", "t_name", 0, 2)]
+    assert compared and not [name for name in compared if "/t_name/" in name]
+
+
 def test_published_days_are_replaced_one_by_one(spark):
     store, path = new_store(spark, "published"), fresh_dir(spark, "bitmaps")
     tags = _tags(spark, T_NAME="SELECT 1")
