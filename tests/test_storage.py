@@ -42,6 +42,30 @@ def test_replacing_a_day_keeps_the_others(spark, store):
     assert store.read_day(table, "d1").count() == 2
 
 
+def _jobs(spark, write) -> int:
+    """How many Spark jobs ``write`` runs."""
+    group = fresh_dir(spark, "jobs")
+    spark.sparkContext.setJobGroup(group, "")
+    write()
+    spark.sparkContext.setJobGroup("", "")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_days_and_new_profiles_are_written_once(spark, store):
+    table = store.tag_table(TagDef(1, "T_ONCE", "once", "3", 1, None, "1"))
+    columns = ["uid", "tag_value"]
+    rows = spark.createDataFrame([("1", None), ("1", None), (None, ""), ("2", "b")], "uid string, tag_value string")
+    for day in ("d1", "d2"):
+        assert _jobs(spark, lambda: store.replace_day(table, rows, day, columns)) == 1
+    assert _jobs(spark, lambda: store.write_profile(rows, "2026-11-30")) == 1
+    for found in (store.read_day(table, "d1"), store.read_profile("2026-11-30")):
+        assert sorted(map(str, found.select(*columns).collect())) == sorted(map(str, rows.collect()))
+    # Rows may come from the day that they replace, and a day that never had any stays without.
+    store.replace_day(table, store.read_day(table, "d1").where("uid = '1'"), "d1", columns)
+    store.replace_day(table, rows.limit(0), "d3", columns)
+    assert {r["dt"]: r["count"] for r in store.read_table(table).groupBy("dt").count().collect()} == {"d1": 2, "d2": 4}
+
+
 def test_a_new_session_sees_stored_days(spark, store):
     tag = TagDef(1, "T_TEXT", "text", "3", 1, None, "1")
     table = store.tag_table(tag)
