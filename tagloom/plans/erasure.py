erase_users: count in one pass and rebuild only index rows that change

Symptom: Rows of the erased users were counted by one join and one grouping for each tag table, and by two more jobs for each profile and export. In the indexes every member near an erased id was decoded, stored, read several times and indexed anew.
Evidence: At sf0.1 the event log shows 960,512 rows read and 486,694 written by the job itself in 160 queries of Spark, and 575 MB for the largest task.
Fix: All tag tables are counted in one grouping, a day's profile and export in one job. Index rows that hold none of the users stay as they are; only the others are decoded and built anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 934 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.78 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 575 -> 117 MB; at 6 GB of input CPU 4308 -> 3084 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 22.03 -> 20.95 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -12,7 +12,7 @@ from tagloom.operators.index import bitmap_index, bitmap_members
 from tagloom.operators.profile import union_all
 from tagloom.plans.jobs import TAG_JOB_THREADS, export_folder, export_profile_files
 from tagloom.plans.storage import INDEX_TYPES, TagStore
-from tagloom.session import cut_lineage
+from tagloom.session import cut_lineage, discard, stage
 
 
 def _flagged(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -46,8 +46,8 @@ def erase_users(store: TagStore, members: DataFrame, exports: str | None = None)
 
     if tables:
         # One row for each stored day of each tag.
-        counts = cut_lineage(union_all([_counts(_flagged(store.read_table(t).select("uid", "dt"), users), "dt")
-                                        .withColumn("name", F.lit(t)) for t in tables]), "erasure-counts")
+        rows = union_all([store.read_table(t).select("uid", "dt", F.lit(t).alias("name")) for t in tables])
+        counts = cut_lineage(_counts(_flagged(rows, users), "name", "dt"), "erasure-counts")
         reports.append(counts.groupBy("dt").agg(F.sum("removed").alias("removed"), F.sum("remaining").alias("remaining"))
                        .withColumn("store", F.lit("tags")))
 
@@ -62,12 +62,14 @@ def erase_users(store: TagStore, members: DataFrame, exports: str | None = None)
         held = {"profile": store.read_profile(dt)}
         if files and store.has_files(f"{files}/_SUCCESS"):
             held["export"] = spark.read.parquet(files)
-        clean = {}
-        for name, rows in held.items():
-            report = cut_lineage(_counts(_flagged(rows.select("uid"), users)).select(
-                F.lit(name).alias("store"), F.lit(dt).alias("dt"), "removed", "remaining"), "erasure-counts")
-            reports.append(report)
-            clean[name] = report.where("removed > 0").isEmpty()
+        rows = _flagged(union_all([found.select("uid", F.lit(name).alias("store")) for name, found in held.items()]), users)
+        # One row for each store, also for one that is empty.
+        report = cut_lineage(rows.agg(*(F.struct(
+            F.lit(name).alias("store"), F.lit(dt).alias("dt"), F.count_if((F.col("store") == name) & F.col("_gone")).alias("removed"),
+            F.count_if((F.col("store") == name) & ~F.col("_gone")).alias("remaining")).alias(name) for name in held))
+            .select(F.inline(F.array(*held))), "erasure-counts")
+        reports.append(report)
+        clean = {r["store"]: r["removed"] == 0 for r in report.collect()}
         if not clean["profile"]:
             store.write_profile(_flagged(store.read_profile(dt), users).where("NOT _gone").drop("_gone"), dt)
         if files and not clean.get("export"):
@@ -81,15 +83,25 @@ def erase_users(store: TagStore, members: DataFrame, exports: str | None = None)
 
     def index(index_type: str) -> None:
         table = store.index_table(index_type)
-        stored = store.read_table(table)
-        touched = cut_lineage(bitmap_members(stored.join(buckets, "bucket", "left_semi"), ("dt", "tag_code", "tag_value")), "touched")
-        removed = touched.join(users, "member", "left_semi").groupBy("dt").agg(F.count("*").alias("removed"))
+        stored, keys = store.read_table(table), ("dt", "tag_code", "tag_value")
+        members = bitmap_members(stored.join(buckets, "bucket", "left_semi"), keys)
+        found = cut_lineage(members.join(users, "member", "left_semi").withColumn("bucket", bucket_of(F.col("member"))), "erased-members")
+        removed = found.groupBy("dt").agg(F.count("*").alias("removed"))
         size = cut_lineage(stored.groupBy("dt").agg(F.sum("users").alias("all")).join(removed, "dt", "left").select(
             "dt", F.coalesce("removed", F.lit(0)).alias("removed"), "all"), "erasure-counts")
-        rebuilt = bitmap_index(touched.join(users, "member", "left_anti"), ("dt", "tag_code", "tag_value"))
-        kept = stored.join(buckets, "bucket", "left_anti").select("dt", *columns).unionByName(rebuilt.select("dt", *columns))
+
+        def touched(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(found, [rows[c].eqNullSafe(found[c]) for c in (*keys, "bucket")], how)
+
+        # Only the index rows that hold one of the users are built anew.
+        rebuilt = cut_lineage(bitmap_index(
+            bitmap_members(touched(stored, "left_semi"), keys).join(users, "member", "left_anti"), keys), "rebuilt")
         for row in size.where("removed > 0").collect():
-            store.replace_day(table, kept.where(F.col("dt") == row["dt"]), row["dt"], columns)
+            kept = touched(store.read_day(table, row["dt"]), "left_anti").select(*columns)
+            # Complete before the write, which would have to sort a union by its day.
+            day, path = stage(kept.unionByName(rebuilt.where(F.col("dt") == row["dt"]).select(*columns)), "index")
+            store.replace_day(table, day, row["dt"], columns)
+            discard(spark, path)
         sizes.append(size)
 
     run(index, [(t,) for t in INDEX_TYPES])

@@ -92,6 +92,28 @@ def test_erasure_finds_every_copy_and_a_stopped_run_is_finished(spark, filled, m
     assert {r["removed"] for r in again} == {0} and len(again) == 12
 
 
+def test_erasure_builds_only_index_rows_of_the_erased_anew(spark, monkeypatch):
+    store = new_store(spark, "erased")
+    tags = [TagDef(0, "T_NAME", "name", "3", 0, None, "1")]
+    wide = spark.createDataFrame([("7", "a"), ("007", "a"), ("8", "a"), ("9", "b"), ("7", "c"), ("10", None)], "uid string, t_name string")
+    store.replace_day(store.tag_table(tags[0]), spark.createDataFrame([(None, "a"), ("x", None), ("07", "a"), ("7", "a")],
+                                                                    "uid string, tag_value string"), DAYS[0], ["uid", "tag_value"])
+    jobs.build_indexes(store, wide, tags, DAYS[0])
+    # An index row without a value, and a profile without users.
+    table, columns = store.index_table("string"), ["tag_code", "tag_value", "bucket", "users", "us", "members"]
+    odd = store.read_day(table, DAYS[0]).where("tag_value = 'a'").withColumn("tag_value", F.lit(None).cast("string"))
+    store.replace_day(table, store.read_day(table, DAYS[0]).unionByName(odd), DAYS[0], columns)
+    store.write_profile(wide.limit(0), DAYS[1])
+
+    built, build = [], erasure.bitmap_index
+    monkeypatch.setattr(erasure, "bitmap_index", lambda cells, *keys: built.extend(cells.collect()) or build(cells, *keys))
+    report = erasure.erase_users(store, spark.createDataFrame([(7,), (None,)], "member long"))
+    assert {tuple(r) for r in report.collect()} == {("tags", DAYS[0], 2, 2), ("profile", DAYS[1], 0, 0), ("index", DAYS[0], 3, 3)}
+    assert {(r["tag_value"], r["member"]) for r in built} == {("a", 8), (None, 8)}
+    left = store.read_day(table, DAYS[0]).select("tag_value", "users", "us", "members").collect()
+    assert sorted(map(tuple, left), key=str) == [("a", 1, None, [8]), ("b", 1, None, [9]), (None, 1, None, [8])]
+
+
 def test_a_stopped_profile_write_leaves_one_to_read(spark, filled):
     _, store, _ = filled
     old = store.read_profile(DAYS[0]).count()
